@@ -1,0 +1,104 @@
+"""Snapshot tables: replaced as a whole, never seen half-written.
+
+A Parquet overwrite deletes the old files before the new ones are complete, so
+a reader (or a failed run) can see a partial table. A snapshot table instead
+writes every version into its own new folder and then publishes it by
+creating a small commit file ``_commits/<sequence>`` whose content names the
+folder. The commit file is written under a temporary name and renamed, which is
+a single atomic step on HDFS and on local file systems, and a single object
+write on object stores. Readers take the highest committed sequence. A failed
+or abandoned write leaves the previous version current.
+
+Writers must not run concurrently on one table; a second writer that races for
+the same sequence number fails at the rename instead of overwriting.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_SEQ_WIDTH = 20
+
+
+class SnapshotTable:
+    """A table at ``root`` that readers always see as one complete version."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # Hadoop FileSystem access, the same layer Spark's own writers use.
+    def _path(self, suffix: str = ""):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.root + suffix)
+
+    def _fs(self):
+        return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _commits(self) -> list[str]:
+        fs, commits = self._fs(), self._path("/_commits")
+        if not fs.exists(commits):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(commits)]
+        return sorted(n for n in names if n.isdigit())
+
+    def current_version(self) -> str | None:
+        """Folder name of the current version, or None before the first commit."""
+        commits = self._commits()
+        if not commits:
+            return None
+        stream = self._fs().open(self._path(f"/_commits/{commits[-1]}"))
+        try:
+            reader = self.spark._jvm.java.io.BufferedReader(
+                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine().strip()
+        finally:
+            stream.close()
+
+    def exists(self) -> bool:
+        return self.current_version() is not None
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        """The current version. Raises when nothing was ever committed."""
+        version = self.current_version()
+        if version is None:
+            raise FileNotFoundError(f"no committed version of {self.root}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.root}/{version}")
+
+    def write_version(self, df: DataFrame) -> str:
+        """Write ``df`` into a new, not yet visible version folder and return its name."""
+        version = f"v-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        return version
+
+    def commit(self, version: str) -> int:
+        """Make ``version`` current; returns its sequence number."""
+        commits = self._commits()
+        seq = int(commits[-1]) + 1 if commits else 1
+        fs = self._fs()
+        tmp = self._path(f"/_commits/.tmp-{uuid.uuid4().hex}")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray((version + "\n").encode("utf-8")))
+        finally:
+            out.close()
+        final = self._path(f"/_commits/{seq:0{_SEQ_WIDTH}d}")
+        if not fs.rename(tmp, final):
+            fs.delete(tmp, False)
+            raise RuntimeError(f"another writer committed {self.root} concurrently")
+        return seq
+
+    def discard(self, version: str) -> None:
+        """Delete an uncommitted version folder written by this process."""
+        if version == self.current_version():
+            raise ValueError("refusing to delete the current version")
+        self._fs().delete(self._path(f"/{version}"), True)
+
+    def replace(self, df: DataFrame) -> str:
+        """Write and publish ``df`` as the new current version."""
+        version = self.write_version(df)
+        self.commit(version)
+        return version
