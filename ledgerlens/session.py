@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The JVM's own case mapping is the full, locale-independent Unicode
+    # mapping too, and several times faster than the ICU one on long texts.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
