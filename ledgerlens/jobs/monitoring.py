@@ -11,7 +11,7 @@ from ledgerlens import schemas
 from ledgerlens.operators.rolling import TrailingFeature
 from ledgerlens.plans import monitoring as mon
 from ledgerlens.plans import review
-from ledgerlens.sources.snapshots import SnapshotTable
+from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import read_table
 
 # Run time used by the read-only queries that stamp alerts: midnight of the
@@ -148,54 +148,53 @@ def monitoring_run_audit(spark: SparkSession, data_dir: str, run_ts: datetime =
     )
 
 
-def run_monitoring(spark: SparkSession, data_dir: str, store_dir: str, run_ts: datetime,
+def run_monitoring(spark: SparkSession, store: TableStore, run_ts: datetime,
                    rule: mon.Rule | None = None, retries: int = 1) -> mon.RunCounts:
-    """The daily monitoring run: score, replace the alert table, append the audit row.
-
-    The alert table is a :class:`SnapshotTable` at ``store_dir/<output_table>``:
-    the new alerts become visible in one step, also when there are none. When
-    no transaction joins to a user the run writes nothing and the previous
-    alerts stay current. The counts come from observations on the same write,
-    so the data is scanned once. A failed attempt is retried ``retries`` times;
+    """The daily monitoring run: score, replace the alert table, record the audit row.
+
+    Transactions and users are read from ``store``. The alerts and the audit
+    row are published in one commit, so readers never see a partly written
+    alert table, and a table with no alerts is published too. When no
+    transaction joins to a user nothing is committed and the previous alerts
+    stay current. Counts come from observations on the alert write itself, so
+    the data is read once. A failed attempt is retried ``retries`` times;
     every attempt with the same ``run_ts`` produces the same table.
     """
     rule = rule or mon.rolling_volume_rule()
     attempt = 0
     while True:
         try:
-            return _run_once(spark, data_dir, store_dir, run_ts, rule)
+            return _run_once(spark, store, run_ts, rule)
         except Exception:
             attempt += 1
             if attempt > retries:
                 raise
 
 
-def _run_once(spark, data_dir, store_dir, run_ts, rule) -> mon.RunCounts:
-    txns, users = load(spark, data_dir)
+def _run_once(spark: SparkSession, store: TableStore, run_ts: datetime, rule: mon.Rule) -> mon.RunCounts:
+    txns = store.read("transactions", schemas.TRANSACTIONS)
+    users = store.read("users", schemas.USERS)
     processed, flagged_obs = Observation("processed"), Observation("flagged")
     scored = mon.score(txns, users, rule).observe(processed, F.count(F.lit(1)).alias("n"))
     flagged = scored.where(rule.predicate).select(*mon.JOINED_COLUMNS, *rule.outputs)
     flagged = flagged.observe(flagged_obs, F.count(F.lit(1)).alias("n"))
     alerts = flagged.withColumn("flagged_at", F.lit(run_ts).cast("timestamp_ntz"))
 
-    table = SnapshotTable(spark, f"{store_dir.rstrip('/')}/{rule.output_table or rule.name}")
-    version = table.write_version(alerts)
+    table = rule.output_table or rule.name
+    folder = store.stage(table, alerts)
     counts = mon.RunCounts(int(processed.get["n"]), int(flagged_obs.get["n"]))
     if counts.rows_processed == 0:
-        table.discard(version)
+        store.discard(folder)
         return counts
-    table.commit(version)
     window = next((f.window for f in rule.trailing), None)
-    record_audit(spark, store_dir, audit_row(
-        spark, run_ts, rule.name, window.days if window else 0,
-        rule.threshold, counts.rows_processed, counts.rows_flagged))
+    row = audit_row(spark, run_ts, rule.name, window.days if window else 0, rule.threshold,
+                    counts.rows_processed, counts.rows_flagged)
+    if store.has(AUDIT_TABLE):
+        kept = store.read(AUDIT_TABLE).join(row.select("run_ts", "rule_name"), ["run_ts", "rule_name"], "left_anti")
+        row = kept.unionByName(row)
+    audit_folder = store.stage(AUDIT_TABLE, row.coalesce(1))
+    store.commit(replace={table: folder, AUDIT_TABLE: audit_folder})
     return counts
 
 
-def record_audit(spark: SparkSession, store_dir: str, row: DataFrame) -> None:
-    """Add a run's audit row, replacing an earlier row of the same run and rule."""
-    audit = SnapshotTable(spark, f"{store_dir.rstrip('/')}/monitoring_audit")
-    if audit.exists():
-        kept = audit.read().join(row.select("run_ts", "rule_name"), ["run_ts", "rule_name"], "left_anti")
-        row = kept.unionByName(row)
-    audit.replace(row.coalesce(1))
+AUDIT_TABLE = "monitoring_audit"
