@@ -169,7 +169,7 @@ def tally_pairs(entries: DataFrame, col: str = "entry", sep: str = ":") -> DataF
     pos = F.instr(raw, sep)
     name = F.lower(strip_ws(F.when(pos > 0, F.substring(raw, F.lit(1), pos - 1)).otherwise(raw)))
     qty = lenient_int(F.when(pos > 0, F.expr(f"substring({col}, instr({col}, '{sep}') + {len(sep)})")))
-    return entries.where(raw.isNotNull()).select(name.alias("name"), qty.alias("qty")).groupBy("name").agg(
+    return entries.select(name.alias("name"), qty.alias("qty")).groupBy("name").agg(
         F.sum("qty").cast("long").alias("total_quantity"), F.count(F.lit(1)).alias("occurrences"))
 
 
