@@ -1,6 +1,8 @@
 -- The user with the highest rounded mean amount, ties to the smallest id.
-WITH m AS (
-    SELECT user_id, CAST(ROUND(SUM(txn_amount) / CAST(COUNT(txn_amount) AS DECIMAL(20,0)), 1) AS DOUBLE) AS mean_amount
+WITH c AS (
+    SELECT user_id, CAST(SUM(txn_amount) * 100 AS HUGEINT) AS s, COUNT(txn_amount) AS n, COUNT(*) AS rows_n
     FROM transactions GROUP BY user_id
+), m AS (
+    SELECT user_id, CAST(sign(s) * ((2 * abs(s) + 10 * n) // (20 * n)) AS DOUBLE) / 10 AS mean_amount, rows_n FROM c
 )
 SELECT user_id, mean_amount FROM m ORDER BY mean_amount DESC, user_id LIMIT 1
