@@ -18,9 +18,17 @@ def _col(c: Column | str) -> Column:
 
 
 def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, independent of the session zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, _col(ts))
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, as written.
+
+    Built from the date and the time-of-day fields, which read the value as
+    written; converting to an instant would apply the session time zone and
+    shift window edges around daylight-saving changes.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.hour(t).cast("long") * 3600 + F.minute(t).cast("long") * 60
+    micros = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return days * 86_400_000_000 + seconds * 1_000_000 + micros
 
 
 def lenient_int(c: Column | str) -> Column:

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.quantile import exact_quantiles
+
 GENDER, INCOME_TYPE, TARGET = "CODE_GENDER", "NAME_INCOME_TYPE", "TARGET"
 TWO_YEARS_DAYS = 730
 
@@ -95,13 +97,14 @@ def credit_quantile(app: DataFrame, q: float = 0.75, approx: bool = False,
                     accuracy: int = 100_000) -> DataFrame:
     """One row, column ``q``: the quantile of non-null credit amounts.
 
-    Exact mode interpolates linearly between order statistics; its buffer
-    holds one entry per distinct amount. Approximate mode returns a value
-    whose rank is within ``1/accuracy`` of ``q`` and uses fixed memory.
+    Exact mode interpolates linearly between order statistics and works on
+    value ranges in parallel (``exact_quantiles``). Approximate mode returns a
+    value whose rank is within ``1/accuracy`` of ``q`` in one fixed-size pass.
     """
     credit = F.col("credit_amount")
-    value = (F.percentile_approx(credit, q, accuracy) if approx else F.percentile(credit, q))
-    return app.where(credit.isNotNull()).agg(value.cast("double").alias("q"))
+    if not approx:
+        return exact_quantiles(app, "credit_amount", [q]).select(F.col("q0").alias("q"))
+    return app.where(credit.isNotNull()).agg(F.percentile_approx(credit, q, accuracy).cast("double").alias("q"))
 
 
 def high_risk_late_payers(app: DataFrame, inst: DataFrame, q: float = 0.75, days: int = 30,

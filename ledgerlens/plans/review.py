@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.topk import top_n_joined
 from ledgerlens.plans.monitoring import TXN_COLUMNS, USER_PROFILE
 
 
@@ -35,10 +36,15 @@ def recent_transactions(txns: DataFrame, n: int = 10) -> DataFrame:
 
 
 def recent_with_names(txns: DataFrame, users: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` latest transactions of known users, with the users' names."""
-    joined = txns.select(*TXN_COLUMNS).join(users.select("user_id", "first_name", "last_name"), "user_id")
-    return joined.orderBy(*_latest_first(joined)).limit(n).select(
-        "txn_id", "first_name", "last_name", "txn_amount", "transaction_type", "txn_timestamp")
+    """The ``n`` latest transactions of known users, with the users' names.
+
+    Only the latest transactions are joined (see ``top_n_joined``), so the
+    report never joins the whole transaction table to users.
+    """
+    rows = txns.select(*TXN_COLUMNS)
+    top = top_n_joined(rows, users.select("user_id", "first_name", "last_name"), "user_id",
+                       _latest_first(rows), n)
+    return top.select("txn_id", "first_name", "last_name", "txn_amount", "transaction_type", "txn_timestamp")
 
 
 def top_alerts(alerts: DataFrame, n: int = 20, feature: str = "rolling_30d_sum") -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.parse import lenient_double, lenient_int
 from ledgerlens.functions.text import WS_CLASS, blank_to_null, strip_ws, title_case_letter_runs
 from ledgerlens.operators.dedup import first_per_key
+from ledgerlens.operators.quantile import exact_quantiles
 
 
 def word_features(docs: DataFrame, text: str = "text", key: str = "doc_id", min_len: int = 4) -> DataFrame:
@@ -184,26 +185,29 @@ def inventory_value(parts: DataFrame, min_stock: int = 20) -> DataFrame:
 def describe_numeric(df: DataFrame, col: str, approx: bool = False, accuracy: int = 100_000) -> DataFrame:
     """count, mean, std, min, 25%, 50%, 75%, max of a column, one row per statistic.
 
-    Exact quartiles interpolate linearly between order statistics (their
-    buffer holds one entry per distinct value); approximate ones use a
-    fixed-size sketch with rank error ``1/accuracy``.
+    Exact quartiles interpolate linearly between order statistics and are
+    computed over value ranges in parallel (``exact_quantiles``); approximate
+    ones use a fixed-size sketch with rank error ``1/accuracy``.
     """
     v = F.col(col)
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    quartiles = F.percentile_approx(v, probs, accuracy) if approx else F.percentile(v, probs)
-    agg = df.agg(
+    moments = df.agg(
         F.count(v).cast("double").alias("count"),
         (F.sum(v).cast("double") / F.count(v)).alias("mean"),
         F.stddev_samp(v).cast("double").alias("std"),
         F.min(v).cast("double").alias("min"),
-        quartiles.alias("q"),
         F.max(v).cast("double").alias("max"),
     )
-    q = [F.col("q")[i].cast("double") for i in range(3)]
-    return agg.select(F.explode(F.array(
-        *[F.struct(F.lit(name).alias("statistic"), val.alias("value")) for name, val in [
-            ("count", F.col("count")), ("mean", F.col("mean")), ("std", F.col("std")), ("min", F.col("min")),
-            ("25%", q[0]), ("50%", q[1]), ("75%", q[2]), ("max", F.col("max"))]]
+    if approx:
+        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+        quartiles = df.agg(F.percentile_approx(v, probs, accuracy).alias("q")).select(
+            *[F.col("q")[i].cast("double").alias(f"q{i}") for i in range(3)])
+    else:
+        quartiles = exact_quantiles(df, col, [0.25, 0.5, 0.75])
+    stats = moments.crossJoin(quartiles)
+    return stats.select(F.explode(F.array(
+        *[F.struct(F.lit(name).alias("statistic"), F.col(c).alias("value")) for name, c in [
+            ("count", "count"), ("mean", "mean"), ("std", "std"), ("min", "min"),
+            ("25%", "q0"), ("50%", "q1"), ("75%", "q2"), ("max", "max")]]
     )).alias("s")).select("s.statistic", "s.value")
 
 
