@@ -117,18 +117,24 @@ def feed_violations(user_feed: DataFrame, txn_feed: DataFrame, users: DataFrame)
     return u.unionByName(t)
 
 
+def bounded_broadcast(small: DataFrame, bound: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when ``bound`` (a cheap upper bound of its
+    row count, such as the raw feed it came from) has at most ``max_rows`` rows."""
+    return F.broadcast(small) if bound.count() <= max_rows else small
+
+
 def keys_present(stored: DataFrame, candidates: DataFrame, key: str,
                  max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
     """Distinct ``key`` values of ``candidates`` that ``stored`` holds.
 
-    The candidate keys are counted first; when there are at most
-    ``max_broadcast_rows`` they are broadcast to a scan of the stored key
-    column, so the stored table is never shuffled. Larger key sets use a
+    ``candidates`` is counted first (pass the raw feed, whose row count bounds
+    its distinct keys and is cheap to get); when it has at most
+    ``max_broadcast_rows`` rows its keys are broadcast to a scan of the stored
+    key column, so the stored table is never shuffled. Larger key sets use a
     shuffled semi join.
     """
     keys = candidates.select(key).where(F.col(key).isNotNull()).distinct()
-    small = keys.count() <= max_broadcast_rows
-    right = F.broadcast(keys) if small else keys
+    right = bounded_broadcast(keys, candidates, max_broadcast_rows)
     return stored.select(key).join(right, key, "left_semi").distinct()
 
 
@@ -146,7 +152,7 @@ def insert_new_transactions(txn_feed: DataFrame, txns: DataFrame, users: DataFra
     """
     checked = txn_feed_checked(txn_feed, users.select("user_id"))
     valid = checked.where(F.size("violations") == 0).drop("violations")
-    stored = keys_present(txns, valid, "txn_id")
+    stored = keys_present(txns, txn_feed, "txn_id")
     fresh = valid.join(stored, "txn_id", "left_anti")
     firsts = _first_version(fresh, "txn_id", "loaded_at",
                             ["txn_timestamp", "txn_amount", "user_id", "transaction_type"])
@@ -165,7 +171,7 @@ def insert_new_users(user_feed: DataFrame, users: DataFrame) -> tuple[DataFrame,
     """
     checked = user_feed_checked(user_feed)
     valid = checked.where(F.size("violations") == 0)
-    stored = keys_present(users, valid, "user_id")
+    stored = keys_present(users, user_feed, "user_id")
     fresh = valid.join(stored, "user_id", "left_anti")
     firsts = _first_version(fresh, "user_id", "received_at",
                             ["first_name", "last_name", "user_age", "user_income", "occupation", "city",
@@ -195,13 +201,13 @@ def load_feeds(user_feed: DataFrame, txn_feed: DataFrame, users: DataFrame,
         ((F.col("violating") + F.col("t_violating")) == 0).alias("clean"))
 
     new_users = _first_version(
-        checked_users.join(keys_present(users, checked_users, "user_id"), "user_id", "left_anti"),
+        checked_users.join(keys_present(users, user_feed, "user_id"), "user_id", "left_anti"),
         "user_id", "received_at",
         ["first_name", "last_name", "user_age", "user_income", "occupation", "city", "request_type"],
     ).select("user_id", "first_name", "last_name", F.col("__age").alias("user_age"),
              F.col("__income").alias("user_income"), "occupation", "city")
     new_txns = _first_version(
-        checked_txns.join(keys_present(txns, checked_txns, "txn_id"), "txn_id", "left_anti"),
+        checked_txns.join(keys_present(txns, txn_feed, "txn_id"), "txn_id", "left_anti"),
         "txn_id", "loaded_at", ["txn_timestamp", "txn_amount", "user_id", "transaction_type"],
     ).select("txn_id", "user_id", F.col("txn_amount").cast("decimal(12,2)").alias("txn_amount"),
              "transaction_type", "txn_timestamp")
@@ -224,29 +230,24 @@ def upsert_transactions(txns: DataFrame, txn_feed: DataFrame, users: DataFrame)
 
     For each txn_id with valid feed rows the latest version wins (latest
     ``loaded_at``, then largest values, NULLs smallest); it replaces the stored
-    row. Stored rows without feed rows pass through unchanged. The winners are
-    joined to the store by txn_id with a full outer join.
+    row. Stored rows without feed rows pass through unchanged: the winners'
+    ids (bounded by the feed size) are broadcast to an anti join, so the
+    stored table is scanned once and never shuffled.
     """
     checked = txn_feed_checked(txn_feed, users.select("user_id"))
     valid = checked.where(F.size("violations") == 0)
     order = [F.col("loaded_at").desc_nulls_last(),
              *[F.col(c).desc_nulls_last() for c in ["txn_timestamp", "txn_amount", "user_id", "transaction_type"]]]
     winners = first_per_key(valid, ["txn_id"], order).select(
-        "txn_id", F.col("user_id").alias("n_user"), F.col("txn_amount").cast("decimal(12,2)").alias("n_amount"),
-        F.col("transaction_type").alias("n_type"), F.col("txn_timestamp").alias("n_ts"), F.lit(True).alias("n"))
-    stored = txns.select(*TXN_COLUMNS).withColumn("s", F.lit(True))
-    merged = stored.join(winners, "txn_id", "full")
-    has_new = F.col("n").isNotNull()
-    table = merged.select(
-        "txn_id",
-        F.when(has_new, F.col("n_user")).otherwise(F.col("user_id")).alias("user_id"),
-        F.when(has_new, F.col("n_amount")).otherwise(F.col("txn_amount")).alias("txn_amount"),
-        F.when(has_new, F.col("n_type")).otherwise(F.col("transaction_type")).alias("transaction_type"),
-        F.when(has_new, F.col("n_ts")).otherwise(F.col("txn_timestamp")).alias("txn_timestamp"),
-    )
-    counts = winners.join(stored.select("txn_id", "s"), "txn_id", "left").agg(
-        F.count_if(F.col("s").isNull()).alias("rows_inserted"),
-        F.count_if(F.col("s").isNotNull()).alias("rows_updated"))
+        "txn_id", "user_id", F.col("txn_amount").cast("decimal(12,2)").alias("txn_amount"),
+        "transaction_type", "txn_timestamp")
+    kept = txns.select(*TXN_COLUMNS).join(bounded_broadcast(winners.select("txn_id"), txn_feed), "txn_id",
+                                          "left_anti")
+    table = kept.unionByName(winners)
+    stored_ids = keys_present(txns, txn_feed, "txn_id").withColumn("stored", F.lit(True))
+    counts = winners.join(bounded_broadcast(stored_ids, txn_feed), "txn_id", "left").agg(
+        F.count_if(F.col("stored").isNull()).alias("rows_inserted"),
+        F.count_if(F.col("stored").isNotNull()).alias("rows_updated"))
     return table, counts
 
 
@@ -254,10 +255,12 @@ def cascade_delete_users(user_feed: DataFrame, users: DataFrame, txns: DataFrame
     """Closing requests applied: removed rows, and the remaining users and transactions.
 
     The closed ids are distinct, so the semi and anti joins against them
-    never multiply rows.
+    never multiply rows; bounded by the feed size, they are broadcast and the
+    stored tables are filtered where they lie.
     """
     closed = user_feed.where((F.col("request_type") == "close") & F.col("user_id").isNotNull()).select(
         "user_id").distinct()
+    closed = bounded_broadcast(closed, user_feed)
     removed_users = users.join(closed, "user_id", "left_semi")
     removed_txns = txns.join(closed, "user_id", "left_semi")
     removed = removed_users.select(F.lit("users").alias("source_table"), F.col("user_id").alias("record_key"),

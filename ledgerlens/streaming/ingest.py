@@ -34,7 +34,7 @@ def feed_ingest_batch(store, users: DataFrame, stored: DataFrame):
     def process(batch: DataFrame, batch_id: int) -> None:
         checked = txn_feed_checked(batch, users.select("user_id"))
         valid = checked.where(F.size("violations") == 0).drop("violations")
-        fresh = valid.join(keys_present(stored, valid, "txn_id"), "txn_id", "left_anti")
+        fresh = valid.join(keys_present(stored, batch, "txn_id"), "txn_id", "left_anti")
         folder = store.stage("__batch", fresh)
         staged = batch.sparkSession.read.schema(schemas.TXN_FEED).parquet(f"{store.root}/{folder}")
         if store.has(ACCEPTED):
