@@ -8,13 +8,17 @@ and higher-order array functions instead, and stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space: ASCII controls tab to carriage return, the file, group,
 # record and unit separators, next-line, and every space separator (category Z).
 WS_CLASS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
-_EDGE_WS = rf"^{WS_CLASS}+|{WS_CLASS}+$"
+# The same set as literal characters, for trimming without a regular expression.
+WS_CHARS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85" + "".join(
+    chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) in ("Zs", "Zl", "Zp"))
 
 
 def _col(c: Column | str) -> Column:
@@ -22,8 +26,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space.
+
+    ``btrim`` with the explicit character set only scans the two ends of the
+    text, unlike a regular expression anchored at both ends.
+    """
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:

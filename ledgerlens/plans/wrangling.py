@@ -27,8 +27,9 @@ def word_features(docs: DataFrame, text: str = "text", key: str = "doc_id", min_
     ``.``; words are the pieces between runs of Unicode white space. Lengths
     and reversal work on code points. A NULL text gives empty arrays.
     """
-    cleaned = F.translate(F.lower(strip_ws(F.coalesce(F.col(text), F.lit("")))), "!.", "")
-    words = F.filter(F.split(cleaned, f"{WS_CLASS}+"), lambda w: F.length(w) > 0)
+    lowered = F.lower(strip_ws(F.coalesce(F.col(text), F.lit(""))))
+    cleaned = F.replace(F.replace(lowered, F.lit("!"), F.lit("")), F.lit("."), F.lit(""))
+    words = F.array_remove(F.split(cleaned, f"{WS_CLASS}+"), "")
     return (
         docs.select(F.col(key), words.alias("words"))
         .withColumn("long_words", F.filter("words", lambda w: F.length(w) >= min_len))
