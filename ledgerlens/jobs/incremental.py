@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
 from ledgerlens.plans import incremental, loading
+from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import read_table
 
@@ -18,7 +19,10 @@ def incremental_rolling_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     users = read_table(spark, data_dir, "users", schemas.USERS)
     feed = read_table(spark, data_dir, "txn_feed", schemas.TXN_FEED)
     new_rows, _ = loading.insert_new_transactions(feed, txns, users)
-    return incremental.changed_alerts(txns, new_rows, users)
+    # The accepted rows are feed-sized; checkpointing them to the shared
+    # checkpoint folder keeps the later planning actions from re-validating the feed.
+    ensure_checkpoint_dir(spark)
+    return incremental.changed_alerts(txns, new_rows.checkpoint(), users, bound=feed)
 
 
 def run_incremental_monitoring(spark: SparkSession, feed_dir: str, store: TableStore) -> int:
@@ -35,7 +39,7 @@ def run_incremental_monitoring(spark: SparkSession, feed_dir: str, store: TableS
     new_rows, _ = loading.insert_new_transactions(feed, txns, users)
     new_folder = store.stage("transactions", new_rows)
     staged = spark.read.schema(schemas.TRANSACTIONS).parquet(f"{store.root}/{new_folder}")
-    changes = incremental.changed_alerts(txns, staged, users).drop("is_new")
+    changes = incremental.changed_alerts(txns, staged, users, bound=feed).drop("is_new")
     if store.has(ALERTS):
         current = store.read(ALERTS).select(*changes.columns)
         table = incremental.upsert_alerts(current, changes)

@@ -23,15 +23,16 @@ from ledgerlens.plans.monitoring import JOINED_COLUMNS, MONEY, TXN_COLUMNS, USER
 
 
 def affected_rows(stored: DataFrame, new_rows: DataFrame, window: timedelta,
-                  max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = BROADCAST_KEY_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Stored and new rows of users with new rows, from each user's earliest new time minus ``window``.
 
     Adds ``is_new`` and ``__t0`` (the user's earliest new time). The per-user
     starting points are one row per affected user; they are broadcast when
-    their measured count is within ``max_broadcast_rows``.
+    their count (bounded by ``bound``, the raw input the new rows came from,
+    or the new rows themselves) is within ``max_broadcast_rows``.
     """
     starts = new_rows.groupBy("user_id").agg(F.min("txn_timestamp").alias("__t0"))
-    if starts.count() <= max_broadcast_rows:
+    if (bound if bound is not None else new_rows).count() <= max_broadcast_rows:
         starts = F.broadcast(starts)
     both = stored.select(*TXN_COLUMNS).withColumn("is_new", F.lit(False)).unionByName(
         new_rows.select(*TXN_COLUMNS).withColumn("is_new", F.lit(True)))
@@ -41,10 +42,10 @@ def affected_rows(stored: DataFrame, new_rows: DataFrame, window: timedelta,
 
 
 def changed_alerts(stored: DataFrame, new_rows: DataFrame, users: DataFrame, days: int = 30,
-                   threshold=10000, **tuning) -> DataFrame:
+                   threshold=10000, bound: DataFrame | None = None, **tuning) -> DataFrame:
     """Alerts that are new or whose rolling total the new rows changed, with ``is_new``."""
     window = timedelta(days=days)
-    rows = affected_rows(stored, new_rows, window)
+    rows = affected_rows(stored, new_rows, window, bound=bound)
     scored = add_trailing_features(
         rows,
         [TrailingFeature("rolling_sum", window, F.col("txn_amount")),
