@@ -10,7 +10,7 @@ from ledgerlens.plans import credit
 from ledgerlens.plans.credit_sql import QUESTIONS
 from ledgerlens.plans.quality import reconcile
 from ledgerlens.session import fresh_subdir
-from ledgerlens.sources.tables import read_table, table_path
+from ledgerlens.sources.tables import read_files, read_table, table_path
 
 
 def load(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -104,6 +104,28 @@ def check_schema(spark: SparkSession, path: str, declared) -> None:
         raise ValueError(f"{path} does not match its declared schema: found {found}, declared {wanted}")
 
 
+def ingest_files(spark: SparkSession, source_dir: str, store_dir: str, fmt: str = "csv",
+                 tables: dict | None = None) -> DataFrame:
+    """Load downloaded text files (``<table>.<fmt>``) under declared schemas into Parquet tables.
+
+    Every file is read with ``FAILFAST`` and written only after all of them
+    parsed completely: each table is first fully parsed and counted, then written.
+    """
+    tables = tables or schemas.CREDIT_TABLES
+    frames = {name: read_files(spark, f"{source_dir.rstrip('/')}/{name}.{fmt}", fmt, schema)
+              for name, schema in tables.items()}
+    # Hashing every column makes the reader convert every value; a plain
+    # count would skip parsing and miss malformed records.
+    read_counts = {name: df.agg(F.count(F.lit(1)), F.max(F.xxhash64(*df.columns))).collect()[0][0]
+                   for name, df in frames.items()}
+    out = []
+    for name, df in frames.items():
+        df.write.mode("errorifexists").parquet(table_path(store_dir, name))
+        written = read_table(spark, store_dir, name, tables[name]).count()
+        out.append((name, read_counts[name], written))
+    return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")
+
+
 def ingest_tables(spark: SparkSession, source_dir: str, store_dir: str,
                   tables: dict | None = None) -> DataFrame:
     """Load downloaded loan tables into the store under declared schemas.

@@ -43,6 +43,19 @@ def check_lengths(df: DataFrame, limits: dict[str, int]) -> DataFrame:
     return _union(tagged)
 
 
+def check_types(df: DataFrame, declared: dict[str, str], max_lengths: dict[str, int] | None = None) -> DataFrame:
+    """Values that do not fit their declared type: text too long, numbers too wide or unparseable.
+
+    ``declared`` maps a column to a Spark type name such as ``decimal(12,2)``
+    or ``int``; a non-null value whose cast to it fails is a violation.
+    """
+    parts = [df.where(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull())
+             .withColumn("constraint_name", F.lit(f"bad_type:{c}")) for c, t in declared.items()]
+    if max_lengths:
+        parts.append(check_lengths(df, max_lengths))
+    return _union(parts)
+
+
 def reconcile(left: DataFrame, right: DataFrame, left_name: str = "left_only",
               right_name: str = "right_only") -> DataFrame:
     """Rows on which two results disagree, as multisets, tagged with the side holding them."""

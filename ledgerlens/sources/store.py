@@ -124,3 +124,10 @@ class TableStore:
         folder = self.stage(name, df)
         self.commit(append={name: folder})
         return folder
+
+
+def reset_tables(store: TableStore, tables: dict[str, T.StructType]) -> None:
+    """Replace each named table with an empty table of its declared schema, in one commit."""
+    spark = store.spark
+    store.commit(replace={name: store.stage(name, spark.createDataFrame([], schema))
+                          for name, schema in tables.items()})

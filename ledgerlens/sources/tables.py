@@ -34,3 +34,21 @@ def read_query(spark: SparkSession, sql: str, tables: dict[str, DataFrame]) -> D
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
+               options: dict[str, str] | None = None) -> DataFrame:
+    """Read downloaded files of format ``fmt`` under a declared schema, failing on bad records.
+
+    Text formats use ``FAILFAST``, so a value that does not fit its declared
+    type stops the read instead of turning into NULL; CSV files need a header
+    row whose names match the schema.
+    """
+    reader = spark.read.format(fmt).schema(schema)
+    if fmt in ("csv", "json"):
+        reader = reader.option("mode", "FAILFAST")
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("enforceSchema", "false")
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load(path)

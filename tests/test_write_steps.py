@@ -88,3 +88,40 @@ def test_incremental_rerun_changes_nothing(spark, small_dir, scratch):
     full = monitoring.rule_rolling_volume(merged, users)
     changed_ids = {r["txn_id"] for r in incremental_jobs.incremental_rolling_volume(spark, small_dir).collect()}
     assert changed_ids <= {r["txn_id"] for r in full.collect()}
+
+
+def test_ingest_csv_files_under_declared_schema(spark, small_dir, scratch):
+    source = os.path.join(scratch, "csv")
+    for name in schemas.CREDIT_TABLES:
+        read_table(spark, small_dir, name).coalesce(1).write.option("header", "true").csv(
+            os.path.join(source, f"{name}.csv"))
+    counts = {r["table_name"]: (r["rows_read"], r["rows_written"])
+              for r in credit_jobs.ingest_files(spark, source, os.path.join(scratch, "store")).collect()}
+    for name in schemas.CREDIT_TABLES:
+        assert counts[name][0] == counts[name][1] == read_table(spark, small_dir, name).count()
+
+
+def test_ingest_csv_fails_on_bad_value(spark, scratch):
+    source = os.path.join(scratch, "bad")
+    # A made-up row whose customer id is not a number.
+    spark.createDataFrame([("x1", "1", "F", "Salaried", "10.00")],
+                          "customer_id string, TARGET string, CODE_GENDER string, NAME_INCOME_TYPE string, "
+                          "credit_amount string").write.option("header", "true").csv(
+        os.path.join(source, "application_train.csv"))
+    with pytest.raises(Exception):
+        credit_jobs.ingest_files(spark, source, os.path.join(scratch, "store"),
+                                 tables={"application_train": schemas.APPLICATION_TRAIN})
+    assert not os.path.exists(os.path.join(scratch, "store"))
+
+
+def test_reset_tables_and_type_checks(spark, scratch):
+    from ledgerlens.plans.quality import check_types
+    from ledgerlens.sources.store import reset_tables
+
+    store = TableStore(spark, scratch)
+    reset_tables(store, {"users": schemas.USERS, "transactions": schemas.TRANSACTIONS})
+    assert store.read("users").count() == 0 and store.read("transactions").schema == schemas.TRANSACTIONS
+    raw = spark.createDataFrame([("1", "12.5", "ok"), ("x", "123456789012.00", "y" * 21)], "a string, b string, c string")
+    bad = sorted((r["a"], r["constraint_name"]) for r in check_types(
+        raw, {"a": "int", "b": "decimal(12,2)"}, {"c": 20}).collect())
+    assert bad == [("x", "bad_type:a"), ("x", "bad_type:b"), ("x", "too_long:c")]
