@@ -27,6 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     mon = sub.add_parser("monitor", help="daily rolling-volume run over a store")
     mon.add_argument("store")
     mon.add_argument("--run-ts", default=None, help="ISO time; defaults to now (UTC)")
+    mon.add_argument("--rule", default="rolling_volume_30d", help="rule name, see jobs.monitoring.RULES")
     load = sub.add_parser("load-feeds", help="all-or-nothing load of user_feed and txn_feed")
     load.add_argument("feed_dir")
     load.add_argument("store")
@@ -46,9 +47,9 @@ def main(argv: list[str] | None = None) -> None:
         users = generate_users(spark, args.users, args.seed)
         run_generate_monitoring_data(spark, users, TableStore(spark, args.store), seed=args.seed).show()
     elif args.command == "monitor":
-        from ledgerlens.jobs.monitoring import run_monitoring
+        from ledgerlens.jobs.monitoring import RULES, run_monitoring
         run_ts = datetime.fromisoformat(args.run_ts) if args.run_ts else datetime.utcnow().replace(microsecond=0)
-        counts = run_monitoring(spark, TableStore(spark, args.store), run_ts)
+        counts = run_monitoring(spark, TableStore(spark, args.store), run_ts, RULES[args.rule]())
         print(f"processed {counts.rows_processed} transactions; flagged {counts.rows_flagged}")
     elif args.command == "load-feeds":
         from ledgerlens.jobs.loading import run_load_feeds

@@ -74,6 +74,19 @@ def frequent_withdrawals_rule(days: int = 7, min_count: int = 3, min_amount=1000
     )
 
 
+# Rules a scheduled run can be started with, by name.
+RULES = {
+    "rolling_volume_30d": mon.rolling_volume_rule,
+    "large_single_txn": mon.large_single_rule,
+    "income_ratio": mon.income_ratio_rule,
+    "velocity_24h": mon.velocity_rule,
+    "unemployed_spend": mon.occupation_spend_rule,
+    "withdrawal_spike_7d": mon.withdrawal_spike_rule,
+    "senior_transfer": mon.senior_transfer_rule,
+    "frequent_large_withdrawals": frequent_withdrawals_rule,
+}
+
+
 def apply_custom_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.apply_rule(*load(spark, data_dir), frequent_withdrawals_rule())
 

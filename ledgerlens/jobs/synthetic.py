@@ -77,6 +77,8 @@ def run_generate_monitoring_data(spark: SparkSession, users: DataFrame, store: T
 
 
 def generate_monitoring_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate and load a fresh monitoring store for the stored users, below the checkpoint root."""
+    """Generate as many users as the store holds, their transactions and planted bursts,
+    and load them into a fresh store below the checkpoint root."""
     store = TableStore(spark, fresh_subdir(spark, "monitoring-store"))
-    return run_generate_monitoring_data(spark, _users(spark, data_dir), store)
+    users = synthetic.generate_users(spark, _users(spark, data_dir).count(), seed=SEED)
+    return run_generate_monitoring_data(spark, users, store)

@@ -52,11 +52,12 @@ def _ts(start: datetime) -> Column:
 def generate_users(spark: SparkSession, n: int = 50, seed: int = 0) -> DataFrame:
     """``n`` users ``U0001``... with names, age 18-75, income 25,000-180,000 and an occupation.
 
-    Ids are zero-padded to at least four digits and stay unique for any ``n``.
+    Ids are zero-padded to at least four digits (``format_string`` widens
+    instead of truncating like ``lpad``), so they stay unique for any ``n``.
     """
     i = F.col("id") + 1
     return spark.range(n).select(
-        F.concat(F.lit("U"), F.lpad(i.cast("string"), 4, "0")).alias("user_id"),
+        F.format_string("U%04d", i).alias("user_id"),
         F.element_at(F.array(*map(F.lit, FIRST_NAMES)), (_uniform_int(seed, "first", 1, len(FIRST_NAMES), i)).cast("int"))
         .alias("first_name"),
         F.element_at(F.array(*map(F.lit, LAST_NAMES)), (_uniform_int(seed, "last", 1, len(LAST_NAMES), i)).cast("int"))
@@ -87,7 +88,7 @@ def generate_transactions(users: DataFrame, per_user: int = 15, start: datetime
     amount = F.when(high, _uniform_int(seed, "high", 250_000, 950_000, uid, j)).otherwise(
         _uniform_int(seed, "low", 500, 120_000, uid, j))
     return rows.select(
-        F.concat(F.lit("TXN"), uid, F.lit("-"), F.lpad(j.cast("string"), 4, "0")).alias("txn_id"),
+        F.format_string("TXN%s-%04d", uid, j).alias("txn_id"),
         uid,
         _cents(amount).alias("txn_amount"),
         F.element_at(F.array(*map(F.lit, TRANSACTION_TYPES)), _uniform_int(seed, "type", 1, 6, uid, j).cast("int"))
@@ -108,7 +109,7 @@ def inject_bursts(users: DataFrame, n_users: int = 3, n: int = 8, start: datetim
     rows = chosen.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("j"))
     uid, j = F.col("user_id"), F.col("j")
     return rows.select(
-        F.concat(F.lit("TXNHV"), uid, F.lit("-"), F.lpad(j.cast("string"), 3, "0")).alias("txn_id"),
+        F.format_string("TXNHV%s-%03d", uid, j).alias("txn_id"),
         uid,
         _cents(_uniform_int(seed, "burst_amount", 140_000, 220_000, uid, j)).alias("txn_amount"),
         F.lit("transfer").alias("transaction_type"),

@@ -146,3 +146,10 @@ def test_credit_edges(spark):
     top = {r["customer_id"]: r for r in credit.instability_score(app, bureau, inst).collect()}
     assert top[1]["active_last_2y"] == 1 and top[1]["total_prolongations"] == 2
     assert top[5]["avg_payment_delay"] == 0.0 and top[5]["active_last_2y"] == 0
+
+
+def test_generated_user_ids_stay_unique_past_four_digits(spark):
+    users = synthetic.generate_users(spark, 12_000, seed=1)
+    assert users.select("user_id").distinct().count() == 12_000
+    assert users.where(F.col("user_id") == "U12000").count() == 1
+    assert users.agg(F.min("user_age"), F.max("user_age")).collect()[0] == (18, 75)
