@@ -260,8 +260,8 @@ def all_rules_alerts(txns: DataFrame, users: DataFrame, **tuning) -> DataFrame:
     """Every (transaction, rule) alert of the seven default rules, in one pass.
 
     The features come from one window pass; each row then carries an array of
-    (rule, flagged, feature) entries that is filtered and exploded, so a row
-    flagged by several rules appears once per rule.
+    (rule, flagged, feature) entries that ``inline`` turns into rows, which
+    are filtered, so a row flagged by several rules appears once per rule.
     """
     e = _all_features(txns, users, **tuning)
     amount, income = F.col("txn_amount"), F.col("user_income")
@@ -283,10 +283,9 @@ def all_rules_alerts(txns: DataFrame, users: DataFrame, **tuning) -> DataFrame:
               & (amount >= _money(2000)), None),
     )
     return (
-        e.select("txn_id", "user_id", "txn_amount", "txn_timestamp",
-                 F.explode(F.filter(entries, lambda s: s["flagged"])).alias("a"))
-        .select("txn_id", "user_id", "txn_amount", "txn_timestamp",
-                F.col("a.rule_name").alias("rule_name"), F.col("a.feature_value").alias("feature_value"))
+        e.select("txn_id", "user_id", "txn_amount", "txn_timestamp", F.inline(entries))
+        .where(F.col("flagged"))
+        .select("txn_id", "user_id", "txn_amount", "txn_timestamp", "rule_name", "feature_value")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.topk import top_n_joined
-from ledgerlens.plans.monitoring import TXN_COLUMNS, USER_PROFILE
+from ledgerlens.plans.monitoring import TXN_COLUMNS
 
 
 def table_counts(users: DataFrame, txns: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -25,14 +25,14 @@ def table_counts(users: DataFrame, txns: DataFrame, alerts: DataFrame) -> DataFr
         one("high_value_monitored", alerts))
 
 
-def _latest_first(df: DataFrame) -> list:
+def _latest_first() -> list:
     return [F.col("txn_timestamp").desc(), F.col("txn_id").asc()]
 
 
 def recent_transactions(txns: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` latest transactions, all five columns, ties by ``txn_id``."""
     rows = txns.select(*TXN_COLUMNS)
-    return rows.orderBy(*_latest_first(rows)).limit(n)
+    return rows.orderBy(*_latest_first()).limit(n)
 
 
 def recent_with_names(txns: DataFrame, users: DataFrame, n: int = 20) -> DataFrame:
@@ -43,7 +43,7 @@ def recent_with_names(txns: DataFrame, users: DataFrame, n: int = 20) -> DataFra
     """
     rows = txns.select(*TXN_COLUMNS)
     top = top_n_joined(rows, users.select("user_id", "first_name", "last_name"), "user_id",
-                       _latest_first(rows), n)
+                       _latest_first(), n)
     return top.select("txn_id", "first_name", "last_name", "txn_amount", "transaction_type", "txn_timestamp")
 
 
@@ -80,13 +80,3 @@ def flagged_users(alerts: DataFrame, feature: str = "rolling_30d_sum") -> DataFr
         F.max(feature).alias(f"max_{feature}"),
     )
 
-
-__all__ = [
-    "USER_PROFILE",
-    "alert_report",
-    "flagged_users",
-    "recent_transactions",
-    "recent_with_names",
-    "table_counts",
-    "top_alerts",
-]

@@ -29,7 +29,7 @@ def single_txn_alerts(stream: DataFrame, users: DataFrame) -> DataFrame:
     """Per arriving transaction, one row per history-free rule it meets.
 
     A stream-static inner join attaches the user profile; each row then
-    carries an array of (rule, flagged) entries that is filtered and exploded.
+    carries an array of (rule, flagged) entries turned into rows and filtered.
     """
     joined = stream.select(*TXN_COLUMNS).join(users.select(*USER_PROFILE), "user_id")
     amount, income = F.col("txn_amount"), F.col("user_income")
@@ -44,9 +44,8 @@ def single_txn_alerts(stream: DataFrame, users: DataFrame) -> DataFrame:
         entry("senior_transfer", (F.col("user_age") >= 65) & (F.col("transaction_type") == "transfer")
               & (amount >= F.lit(Decimal("2000")))),
     )
-    return joined.select("txn_id", "user_id", "txn_amount", "txn_timestamp",
-                         F.explode(F.filter(rules, lambda r: r["hit"])).alias("r")).select(
-        "txn_id", "user_id", "txn_amount", "txn_timestamp", F.col("r.rule_name").alias("rule_name"))
+    return joined.select("txn_id", "user_id", "txn_amount", "txn_timestamp", F.inline(rules)).where(
+        F.col("hit")).select("txn_id", "user_id", "txn_amount", "txn_timestamp", "rule_name")
 
 
 def start_single_txn_alerts(spark: SparkSession, source: str, users: DataFrame, sink: str, checkpoint: str,

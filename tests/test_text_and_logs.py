@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.functions.text import strip_ws, title_case_letter_runs
