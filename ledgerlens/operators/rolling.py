@@ -131,10 +131,16 @@ def _hot_keys(base: DataFrame, key: str, hot_key_rows: int, max_hot_keys: int) -
 
 
 def _per_key_path(rows: DataFrame, features: list[TrailingFeature], key: str, tiebreak: str) -> DataFrame:
-    """Prefix difference inside one window partition per key."""
+    """Prefix difference inside one window partition per key.
+
+    All window expressions are built in a single projection, so Spark plans
+    one ``Window`` operator per ordering (rows frame on time and tiebreak,
+    range frames on time) over a single sort, whatever the number of features.
+    """
     by_key = Window.partitionBy(key)
     upto_row = by_key.orderBy("__us", tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = rows
+    valid = F.col(key).isNotNull() & F.col("__us").isNotNull()
+    outputs = []
     for i, f in enumerate(features):
         v = F.col(f"__v{i}")
         before = by_key.orderBy("__us").rangeBetween(Window.unboundedPreceding, -_micros(f.window))
@@ -144,9 +150,8 @@ def _per_key_path(rows: DataFrame, features: list[TrailingFeature], key: str, ti
         else:
             total = F.sum(v).over(upto_row) - F.coalesce(F.sum(v).over(before), F.lit(0))
             value = F.when(count > 0, total)
-        valid = F.col(key).isNotNull() & F.col("__us").isNotNull()
-        out = out.withColumn(f.name, F.when(valid, value))
-    return out
+        outputs.append(F.when(valid, value).alias(f.name))
+    return rows.select("*", *outputs)
 
 
 def _split_path(
@@ -185,9 +190,9 @@ def _split_path(
 
     in_slice = Window.partitionBy(key, "__slice").orderBy("__us", "__kind", tiebreak).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = unioned
-    for c in vcols:
-        local = local.withColumn(f"{c}_s", F.sum(c).over(in_slice)).withColumn(f"{c}_c", F.count(c).over(in_slice))
+    local = unioned.select(
+        "*", *[F.sum(c).over(in_slice).alias(f"{c}_s") for c in vcols],
+        *[F.count(c).over(in_slice).alias(f"{c}_c") for c in vcols])
 
     totals = local.groupBy(key, "__slice").agg(
         *[F.sum(c).alias(f"{c}_ts") for c in vcols], *[F.count(c).alias(f"{c}_tc") for c in vcols])

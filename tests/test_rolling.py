@@ -115,3 +115,15 @@ def test_plan_has_one_shuffle_and_no_python(spark, small_dir):
         [TrailingFeature("s", timedelta(days=30), F.col("txn_amount"))])
     text = windows._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_all_features_share_two_window_operators(spark, small_dir):
+    df = spark.read.parquet(f"{small_dir}/transactions.parquet")
+    feats = [
+        TrailingFeature("a", timedelta(days=30), F.col("txn_amount")),
+        TrailingFeature("b", timedelta(hours=24)),
+        TrailingFeature("c", timedelta(days=7), F.col("txn_amount")),
+    ]
+    plan = add_trailing_features(df, feats)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 2
+    assert plan.count("Sort [") == 1
