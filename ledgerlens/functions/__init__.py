@@ -7,6 +7,7 @@ from ledgerlens.functions.parse import (
     lenient_decimal,
     lenient_double,
     lenient_int,
+    ntz_literal,
     strict_number_double,
 )
 
@@ -18,6 +19,7 @@ __all__ = [
     "lenient_double",
     "lenient_int",
     "lower_text",
+    "ntz_literal",
     "strict_number_double",
     "strip_ws",
     "title_case_letter_runs",

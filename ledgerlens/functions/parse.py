@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,15 @@ def epoch_micros(ts: Column | str) -> Column:
     return days * 86_400_000_000 + seconds * 1_000_000 + micros
 
 
+def ntz_literal(value: datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly the wall-clock fields of ``value``.
+
+    ``lit(datetime)`` goes through the Python process's local zone and the
+    session zone before it becomes ``timestamp_ntz``; text does not.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def lenient_int(c: Column | str) -> Column:
     """An integer written in text, after stripping white space; NULL if blank or not an int."""
     s = blank_to_null(c)

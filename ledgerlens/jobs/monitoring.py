@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.functions.parse import ntz_literal
 from ledgerlens.operators.rolling import TrailingFeature
 from ledgerlens.plans import monitoring as mon
 from ledgerlens.plans import review
@@ -153,7 +154,7 @@ def monitoring_run_audit(spark: SparkSession, data_dir: str, run_ts: datetime =
     rule = mon.rolling_volume_rule(days, threshold)
     counts = mon.run_summary(mon.score(txns, users, rule), rule.predicate)
     return counts.select(
-        F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"),
+        ntz_literal(run_ts).alias("run_ts"),
         F.lit(rule.name).alias("rule_name"),
         F.lit(days).cast("int").alias("window_days"),
         F.lit(threshold).cast("decimal(14,2)").alias("threshold"),
@@ -191,7 +192,7 @@ def _run_once(spark: SparkSession, store: TableStore, run_ts: datetime, rule: mo
     scored = mon.score(txns, users, rule).observe(processed, F.count(F.lit(1)).alias("n"))
     flagged = scored.where(rule.predicate).select(*mon.JOINED_COLUMNS, *rule.outputs)
     flagged = flagged.observe(flagged_obs, F.count(F.lit(1)).alias("n"))
-    alerts = flagged.withColumn("flagged_at", F.lit(run_ts).cast("timestamp_ntz"))
+    alerts = flagged.withColumn("flagged_at", ntz_literal(run_ts))
 
     table = rule.output_table or rule.name
     folder = store.stage(table, alerts)

@@ -17,6 +17,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.parse import ntz_literal
 from ledgerlens.operators.rolling import TrailingFeature, add_trailing_features
 from ledgerlens.plans.loading import BROADCAST_KEY_ROWS
 from ledgerlens.plans.monitoring import JOINED_COLUMNS, MONEY, TXN_COLUMNS, USER_PROFILE
@@ -34,6 +35,11 @@ def affected_rows(stored: DataFrame, new_rows: DataFrame, window: timedelta,
     starts = new_rows.groupBy("user_id").agg(F.min("txn_timestamp").alias("__t0"))
     if (bound if bound is not None else new_rows).count() <= max_broadcast_rows:
         starts = F.broadcast(starts)
+    # A static lower time bound lets the scan of stored rows skip files, row
+    # groups and date partitions older than any window that can change.
+    earliest = new_rows.agg(F.min("txn_timestamp")).collect()[0][0]
+    if earliest is not None:
+        stored = stored.where(F.col("txn_timestamp") > ntz_literal(earliest - window))
     both = stored.select(*TXN_COLUMNS).withColumn("is_new", F.lit(False)).unionByName(
         new_rows.select(*TXN_COLUMNS).withColumn("is_new", F.lit(True)))
     return both.join(starts, "user_id").where(

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.parse import ntz_literal
 from ledgerlens.operators.rolling import TrailingFeature, add_trailing_features
 
 TXN_COLUMNS = ["txn_id", "user_id", "txn_amount", "transaction_type", "txn_timestamp"]
@@ -309,7 +310,7 @@ def build_alerts(flagged: DataFrame, run_ts: datetime) -> DataFrame:
     return flagged.select(
         *JOINED_COLUMNS,
         F.col("rolling_30d_sum").cast(MONEY),
-        F.lit(run_ts).cast("timestamp_ntz").alias("flagged_at"),
+        ntz_literal(run_ts).alias("flagged_at"),
     )
 
 

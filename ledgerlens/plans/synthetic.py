@@ -15,6 +15,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.parse import ntz_literal
+
 # The six transaction types of generated data.
 TRANSACTION_TYPES = ["purchase", "withdrawal", "transfer", "deposit", "payment", "refund"]
 # The three occupations of generated users.
@@ -46,7 +48,7 @@ def _cents(value: Column) -> Column:
 
 
 def _ts(start: datetime) -> Column:
-    return F.lit(start).cast("timestamp_ntz")
+    return ntz_literal(start)
 
 
 def generate_users(spark: SparkSession, n: int = 50, seed: int = 0) -> DataFrame:

@@ -44,3 +44,17 @@ def test_first_per_key_is_deterministic(spark):
     df = spark.createDataFrame(rows, "k string, t int, v string").repartition(3)
     got = sorted(tuple(r) for r in first_per_key(df, ["k"], [F.col("t").asc_nulls_first(), F.col("v").asc()]).collect())
     assert got == [("a", 1, "y"), ("b", None, "q")]
+
+
+def test_ntz_literal_ignores_process_and_session_zones(spark):
+    from datetime import datetime
+
+    from ledgerlens.functions.parse import ntz_literal
+
+    value = datetime(2026, 3, 8, 2, 30, 0, 5)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert spark.range(1).select(ntz_literal(value)).collect()[0][0] == value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
