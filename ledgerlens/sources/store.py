@@ -109,6 +109,24 @@ class TableStore:
             raise RuntimeError(f"another writer committed to {self.root} concurrently")
         return seq
 
+    def compact(self, name: str, files: int | None = None) -> str | None:
+        """Rewrite a table made of many appended folders into one folder, in one commit.
+
+        Streams and daily loads append a folder per batch; compacting keeps the
+        number of folders and small files that readers list bounded. The rows
+        are unchanged. Returns the new folder, or None when there was nothing
+        to merge.
+        """
+        folders = self.manifest().get(name, [])
+        if len(folders) <= 1:
+            return None
+        df = self.read(name)
+        if files:
+            df = df.repartition(files)
+        folder = self.stage(name, df)
+        self.commit(replace={name: folder})
+        return folder
+
     def discard(self, folder: str) -> None:
         """Delete a staged folder of this run that was never committed."""
         if any(folder in folders for folders in self.manifest().values()):

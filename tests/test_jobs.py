@@ -153,3 +153,15 @@ def test_generated_user_ids_stay_unique_past_four_digits(spark):
     assert users.select("user_id").distinct().count() == 12_000
     assert users.where(F.col("user_id") == "U12000").count() == 1
     assert users.agg(F.min("user_age"), F.max("user_age")).collect()[0] == (18, 75)
+
+
+def test_store_compaction_keeps_rows(spark, small_dir, scratch):
+    store = TableStore(spark, scratch)
+    txns = read_table(spark, small_dir, "transactions", schemas.TRANSACTIONS)
+    for part in range(3):
+        store.append("transactions", txns.where(F.pmod(F.hash("txn_id"), F.lit(3)) == part))
+    assert len(store.manifest()["transactions"]) == 3
+    store.compact("transactions", files=2)
+    assert len(store.manifest()["transactions"]) == 1
+    back = store.read("transactions")
+    assert back.exceptAll(txns).count() == 0 and txns.exceptAll(back).count() == 0
