@@ -41,7 +41,7 @@ def run_incremental_monitoring(spark: SparkSession, feed_dir: str, store: TableS
     staged = spark.read.schema(schemas.TRANSACTIONS).parquet(f"{store.root}/{new_folder}")
     changes = incremental.changed_alerts(txns, staged, users, bound=feed).drop("is_new")
     if store.has(ALERTS):
-        current = store.read(ALERTS).select(*changes.columns)
+        current = store.read(ALERTS, changes.schema).select(*changes.columns)
         table = incremental.upsert_alerts(current, changes)
     else:
         table = changes

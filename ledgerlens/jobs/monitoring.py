@@ -204,7 +204,8 @@ def _run_once(spark: SparkSession, store: TableStore, run_ts: datetime, rule: mo
     row = audit_row(spark, run_ts, rule.name, window.days if window else 0, rule.threshold,
                     counts.rows_processed, counts.rows_flagged)
     if store.has(AUDIT_TABLE):
-        kept = store.read(AUDIT_TABLE).join(row.select("run_ts", "rule_name"), ["run_ts", "rule_name"], "left_anti")
+        kept = store.read(AUDIT_TABLE, row.schema).join(row.select("run_ts", "rule_name"), ["run_ts", "rule_name"],
+                                                         "left_anti")
         row = kept.unionByName(row)
     audit_folder = store.stage(AUDIT_TABLE, row.coalesce(1))
     store.commit(replace={table: folder, AUDIT_TABLE: audit_folder})

@@ -79,7 +79,8 @@ def rolling_volume_batch(store: TableStore, users: DataFrame, days: int = 30, th
             store.discard(folder)
             return
         changes = incremental.changed_alerts(seen, staged, users, days, threshold).drop("is_new")
-        table = incremental.upsert_alerts(store.read(ALERTS), changes) if store.has(ALERTS) else changes
+        table = (incremental.upsert_alerts(store.read(ALERTS, changes.schema), changes)
+                 if store.has(ALERTS) else changes)
         store.commit(append={SEEN: folder}, replace={ALERTS: store.stage(ALERTS, table)})
 
     return process
