@@ -27,6 +27,11 @@ def approval_rate_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.approval_rate_by_gender(t["application_train"], t["previous_application"])
 
 
+def approval_rate_by_income_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load(spark, data_dir)
+    return credit.approval_rate_by_income_type(t["application_train"], t["previous_application"])
+
+
 def top_previous_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load(spark, data_dir)
     return credit.top_previous_credit(t["application_train"], t["previous_application"])

@@ -48,19 +48,34 @@ def default_rate_by_segment(app: DataFrame) -> DataFrame:
     ).orderBy(F.col("default_rate_pct").desc(), F.col(GENDER).asc(), F.col(INCOME_TYPE).asc())
 
 
-def approval_rate_by_gender(app: DataFrame, prev: DataFrame) -> DataFrame:
-    """Applicants with earlier applications per gender and the share of those applications approved."""
+def approval_rate_by(app: DataFrame, prev: DataFrame, key: str) -> DataFrame:
+    """Per value of an applicant column: applicants with earlier applications, those
+    applications, and the share approved (over applications, not customers).
+
+    Earlier applications are counted per customer first, so the join moves one
+    row per customer and the final grouping sees one row per customer.
+    """
     per_customer = prev.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "Approved").alias("approved"))
-    joined = per_customer.join(app.select("customer_id", GENDER), "customer_id")
-    return joined.groupBy(GENDER).agg(
+    joined = per_customer.join(app.select("customer_id", key), "customer_id")
+    return joined.groupBy(key).agg(
         F.count(F.lit(1)).alias("customers_with_previous"),
         F.sum("n").alias("previous_applications"),
         F.sum("approved").alias("approved"),
-    ).select(GENDER, "customers_with_previous", "previous_applications",
+    ).select(key, "customers_with_previous", "previous_applications",
              _pct(F.col("approved"), F.col("previous_applications")).alias("approval_rate_pct"))
 
 
+def approval_rate_by_gender(app: DataFrame, prev: DataFrame) -> DataFrame:
+    """Applicants with earlier applications per gender and the share of those applications approved."""
+    return approval_rate_by(app, prev, GENDER)
+
+
+def approval_rate_by_income_type(app: DataFrame, prev: DataFrame) -> DataFrame:
+    """The same view per income type, to compare approval with the segment default rates."""
+    return approval_rate_by(app, prev, INCOME_TYPE)
+
+
 def top_previous_credit(app: DataFrame, prev: DataFrame, n: int = 5) -> DataFrame:
     """Per gender, the ``n`` applicants with the largest total earlier credit.
 
