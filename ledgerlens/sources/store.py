@@ -66,6 +66,10 @@ class TableStore:
     def has(self, name: str) -> bool:
         return name in self.manifest()
 
+    def has_tag(self, name: str, tag: str) -> bool:
+        """Whether a committed folder of table ``name`` was staged with ``tag``."""
+        return any(f.startswith(f"{name}/{tag}-") for f in self.manifest().get(name, []))
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The table's current rows; an empty frame of ``schema`` for an empty table."""
         folders = self.manifest().get(name)
@@ -79,9 +83,13 @@ class TableStore:
         paths = [f"{self.root}/{f}" for f in folders]
         return reader.option("basePath", paths[0]).parquet(*paths) if len(paths) == 1 else reader.parquet(*paths)
 
-    def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` into a new folder of table ``name``; invisible until committed."""
-        folder = f"{name}/v-{uuid.uuid4().hex}"
+    def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None, tag: str = "v") -> str:
+        """Write ``df`` into a new folder of table ``name``; invisible until committed.
+
+        ``tag`` starts the folder name, so a job can later tell whether a
+        change it tagged (a stream's batch, say) was already committed.
+        """
+        folder = f"{name}/{tag}-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -57,13 +57,16 @@ def start_single_txn_alerts(spark: SparkSession, source: str, users: DataFrame,
     return writer.start(sink)
 
 
-def rolling_volume_batch(store: TableStore, users: DataFrame, days: int = 30, threshold=10000):
+def rolling_volume_batch(store: TableStore, users: DataFrame, days: int = 30, threshold=10000,
+                         compact_after: int = 64):
     """A ``foreachBatch`` function keeping rolling-volume alerts up to date.
 
     Rows already seen are skipped, so replaying a batch after a restart
     changes nothing. New rows are staged first and alerts are recomputed only
     for users with new rows, from the staged copy; a late row updates the
     alerts of that user's later rows. Seen rows and alerts commit together.
+    Once the seen table spans more than ``compact_after`` appended folders it
+    is rewritten into one, so readers keep listing a bounded number of files.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -82,6 +85,8 @@ def rolling_volume_batch(store: TableStore, users: DataFrame, days: int = 30, th
         table = (incremental.upsert_alerts(store.read(ALERTS, changes.schema), changes)
                  if store.has(ALERTS) else changes)
         store.commit(append={SEEN: folder}, replace={ALERTS: store.stage(ALERTS, table)})
+        if len(store.manifest()[SEEN]) > compact_after:
+            store.compact(SEEN)
 
     return process
 

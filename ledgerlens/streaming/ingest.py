@@ -24,31 +24,44 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 def feed_ingest_batch(store, users: DataFrame, stored: DataFrame):
     """A ``foreachBatch`` function: validate, skip stored keys, keep the first version per txn_id.
 
-    The accepted table keeps ``loaded_at`` so that a version arriving in a
-    later batch but loaded earlier still wins; only the txn_ids of the batch
-    are re-decided, and a replayed batch yields the same table. Rejected rows
-    go to the quarantine with their constraint names in the same commit.
+    Each batch's first versions are appended to the accepted table. Only when
+    a batch holds a txn_id that an earlier batch already accepted (a version
+    loaded earlier but arriving later) is the table rewritten, and then only
+    those txn_ids are decided again, keeping ``loaded_at`` order across batches.
+    Rejected rows go to the quarantine with their constraint names in the same
+    commit. Every commit is tagged with the batch id, so a batch replayed after
+    a restart is recognised and skipped: nothing is appended twice.
     """
     order = [F.col(c).asc_nulls_first() for c in _VERSION_ORDER]
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch-{batch_id:012d}"
+        if store.has_tag(QUARANTINE, tag):
+            return
+        spark = batch.sparkSession
         checked = txn_feed_checked(batch, users.select("user_id"))
         valid = checked.where(F.size("violations") == 0).drop("violations")
         fresh = valid.join(keys_present(stored, batch, "txn_id"), "txn_id", "left_anti")
         folder = store.stage("__batch", fresh)
-        staged = batch.sparkSession.read.schema(schemas.TXN_FEED).parquet(f"{store.root}/{folder}")
-        if store.has(ACCEPTED):
-            current = store.read(ACCEPTED, schemas.TXN_FEED)
-            contenders = current.join(staged.select("txn_id").distinct(), "txn_id", "left_semi").unionByName(staged)
-            winners = first_per_key(contenders, ["txn_id"], order)
-            table = current.join(staged.select("txn_id").distinct(), "txn_id", "left_anti").unionByName(winners)
-        else:
-            table = first_per_key(staged, ["txn_id"], order)
+        staged = spark.read.schema(schemas.TXN_FEED).parquet(f"{store.root}/{folder}")
+        winners = first_per_key(staged, ["txn_id"], order)
         rejected = checked.where(F.size("violations") > 0).select(
             F.lit("txn_feed").alias("feed"), F.col("txn_id").alias("record_key"),
             F.col("loaded_at").alias("arrived_at"), "violations")
-        store.commit(replace={ACCEPTED: store.stage(ACCEPTED, table)},
-                     append={QUARANTINE: store.stage(QUARANTINE, rejected)})
+        quarantine = store.stage(QUARANTINE, rejected, tag=tag)
+        clashes = None
+        if store.has(ACCEPTED):
+            current = store.read(ACCEPTED, schemas.TXN_FEED)
+            clashes = keys_present(current, staged, "txn_id")
+        if clashes is None or clashes.isEmpty():
+            store.commit(append={ACCEPTED: store.stage(ACCEPTED, winners, tag=tag), QUARANTINE: quarantine})
+        else:
+            contenders = current.join(clashes, "txn_id", "left_semi").unionByName(
+                staged.join(clashes, "txn_id", "left_semi"))
+            table = (current.join(clashes, "txn_id", "left_anti")
+                     .unionByName(winners.join(clashes, "txn_id", "left_anti"))
+                     .unionByName(first_per_key(contenders, ["txn_id"], order)))
+            store.commit(replace={ACCEPTED: store.stage(ACCEPTED, table, tag=tag)}, append={QUARANTINE: quarantine})
         store.discard(folder)
 
     return process

@@ -125,3 +125,17 @@ def test_reset_tables_and_type_checks(spark, scratch):
     bad = sorted((r["a"], r["constraint_name"]) for r in check_types(
         raw, {"a": "int", "b": "decimal(12,2)"}, {"c": 20}).collect())
     assert bad == [("x", "bad_type:a"), ("x", "bad_type:b"), ("x", "too_long:c")]
+
+
+def test_feed_ingest_replayed_batch_is_skipped(spark, small_dir, scratch):
+    feed = read_table(spark, small_dir, "txn_feed", schemas.TXN_FEED)
+    users = read_table(spark, small_dir, "users", schemas.USERS)
+    stored = read_table(spark, small_dir, "transactions", schemas.TRANSACTIONS)
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    process = ingest.feed_ingest_batch(store, users, stored)
+    process(feed, 0)
+    before = (store.read(ingest.ACCEPTED).count(), store.read(ingest.QUARANTINE).count())
+    process(feed, 0)
+    assert (store.read(ingest.ACCEPTED).count(), store.read(ingest.QUARANTINE).count()) == before
+    process(feed, 1)
+    assert store.read(ingest.ACCEPTED).count() == before[0]
