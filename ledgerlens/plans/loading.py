@@ -77,7 +77,8 @@ def txn_feed_checked(txn_feed: DataFrame, known_users: DataFrame) -> DataFrame:
     ``user_id``); a non-null id outside it violates the foreign key.
     """
     referenced = keys_present(known_users, txn_feed, "user_id")
-    known = referenced.select(F.col("user_id").alias("__known")).withColumn("__ok", F.lit(True))
+    known = bounded_broadcast(
+        referenced.select(F.col("user_id").alias("__known")).withColumn("__ok", F.lit(True)), txn_feed)
     amount = F.col("txn_amount")
     checks = [
         ("not_null:user_id", F.col("user_id").isNull()),
