@@ -307,3 +307,16 @@ def cluster_layout(txns: DataFrame) -> DataFrame:
         .repartitionByRange("txn_date", "user_id", "txn_timestamp")
         .sortWithinPartitions("txn_date", "user_id", "txn_timestamp")
     )
+
+
+def write_bucketed(txns: DataFrame, table: str, buckets: int, key: str = "user_id",
+                   sort_by: tuple[str, ...] = ("user_id", "txn_timestamp")) -> None:
+    """Save transactions as a catalog table bucketed by ``key`` and sorted within buckets.
+
+    A later scan of the table reports hash partitioning on ``key``, so windows
+    and joins on ``key`` (the daily rolling features, the join to users) run
+    without shuffling the table. The bucket count is fixed at write time;
+    choose it so one bucket is a few hundred megabytes.
+    """
+    (txns.write.mode("overwrite").bucketBy(buckets, key).sortBy(*sort_by)
+     .format("parquet").saveAsTable(table))

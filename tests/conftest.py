@@ -26,7 +26,9 @@ def spark(tmp_path_factory):
     builder = SparkSession.builder.master("local[4]").appName("ledgerlens-tests")
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    session = builder.config("spark.sql.shuffle.partitions", "8").getOrCreate()
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = (builder.config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.warehouse.dir", warehouse).getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

@@ -127,3 +127,20 @@ def test_all_features_share_two_window_operators(spark, small_dir):
     plan = add_trailing_features(df, feats)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Window [") == 2
     assert plan.count("Sort [") == 1
+
+
+def test_bucketed_transactions_need_no_shuffle_for_windows(spark, small_dir):
+    from ledgerlens.plans.loading import write_bucketed
+    from ledgerlens.plans.monitoring import transaction_features
+
+    txns = spark.read.parquet(f"{small_dir}/transactions.parquet")
+    write_bucketed(txns, "bucketed_transactions", 8)
+    table = spark.table("bucketed_transactions")
+    out = add_trailing_features(table, [TrailingFeature("s", timedelta(days=30), F.col("txn_amount"))])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    expected = {r["txn_id"]: r["s"] for r in add_trailing_features(
+        txns, [TrailingFeature("s", timedelta(days=30), F.col("txn_amount"))]).collect()}
+    assert {r["txn_id"]: r["s"] for r in out.collect()} == expected
+    users = spark.read.parquet(f"{small_dir}/users.parquet")
+    assert transaction_features(table, users).count() == transaction_features(txns, users).count()
