@@ -139,9 +139,22 @@ def keys_present(stored: DataFrame, candidates: DataFrame, key: str,
     return stored.select(key).join(right, key, "left_semi").distinct()
 
 
-def _first_version(rows: DataFrame, key: str, time_col: str, value_cols: list[str]) -> DataFrame:
-    order = [F.col(time_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in value_cols]]
-    return first_per_key(rows, [key], order)
+def insert_new(existing: DataFrame, incoming: DataFrame, key: str, order: list[Column],
+               bound: DataFrame | None = None) -> DataFrame:
+    """Rows of ``incoming`` whose ``key`` is not in ``existing``, the first under ``order`` per key.
+
+    The same semantics as an insert that skips conflicting keys: stored keys
+    win, and among incoming rows of one key the first one is kept. ``bound``
+    (default ``incoming``) is a cheap-to-count source whose row count bounds
+    the incoming keys, which decides whether they are broadcast.
+    """
+    stored = keys_present(existing, bound if bound is not None else incoming, key)
+    return first_per_key(incoming.join(stored, key, "left_anti"), [key], order)
+
+
+def _version_order(time_col: str, value_cols: list[str]) -> list[Column]:
+    """Earliest arrival first, then smallest values, NULLs first."""
+    return [F.col(time_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in value_cols]]
 
 
 def insert_new_transactions(txn_feed: DataFrame, txns: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,10 +166,8 @@ def insert_new_transactions(txn_feed: DataFrame, txns: DataFrame, users: DataFra
     """
     checked = txn_feed_checked(txn_feed, users.select("user_id"))
     valid = checked.where(F.size("violations") == 0).drop("violations")
-    stored = keys_present(txns, txn_feed, "txn_id")
-    fresh = valid.join(stored, "txn_id", "left_anti")
-    firsts = _first_version(fresh, "txn_id", "loaded_at",
-                            ["txn_timestamp", "txn_amount", "user_id", "transaction_type"])
+    firsts = insert_new(txns, valid, "txn_id", _version_order(
+        "loaded_at", ["txn_timestamp", "txn_amount", "user_id", "transaction_type"]), bound=txn_feed)
     accepted = firsts.select("txn_id", "user_id", F.col("txn_amount").cast("decimal(12,2)").alias("txn_amount"),
                              "transaction_type", "txn_timestamp")
     rejected = checked.where(F.size("violations") > 0)
@@ -172,11 +183,9 @@ def insert_new_users(user_feed: DataFrame, users: DataFrame) -> tuple[DataFrame,
     """
     checked = user_feed_checked(user_feed)
     valid = checked.where(F.size("violations") == 0)
-    stored = keys_present(users, user_feed, "user_id")
-    fresh = valid.join(stored, "user_id", "left_anti")
-    firsts = _first_version(fresh, "user_id", "received_at",
-                            ["first_name", "last_name", "user_age", "user_income", "occupation", "city",
-                             "request_type"])
+    firsts = insert_new(users, valid, "user_id", _version_order(
+        "received_at", ["first_name", "last_name", "user_age", "user_income", "occupation", "city",
+                        "request_type"]), bound=user_feed)
     accepted = firsts.select("user_id", "first_name", "last_name", F.col("__age").alias("user_age"),
                              F.col("__income").alias("user_income"), "occupation", "city")
     rejected = checked.where(F.size("violations") > 0).drop("__age", "__income")
@@ -201,15 +210,13 @@ def load_feeds(user_feed: DataFrame, txn_feed: DataFrame, users: DataFrame,
     clean = user_stats.crossJoin(txn_stats.select(F.col("violating").alias("t_violating"))).select(
         ((F.col("violating") + F.col("t_violating")) == 0).alias("clean"))
 
-    new_users = _first_version(
-        checked_users.join(keys_present(users, user_feed, "user_id"), "user_id", "left_anti"),
-        "user_id", "received_at",
-        ["first_name", "last_name", "user_age", "user_income", "occupation", "city", "request_type"],
+    new_users = insert_new(users, checked_users, "user_id", _version_order(
+        "received_at", ["first_name", "last_name", "user_age", "user_income", "occupation", "city", "request_type"]),
+        bound=user_feed,
     ).select("user_id", "first_name", "last_name", F.col("__age").alias("user_age"),
              F.col("__income").alias("user_income"), "occupation", "city")
-    new_txns = _first_version(
-        checked_txns.join(keys_present(txns, txn_feed, "txn_id"), "txn_id", "left_anti"),
-        "txn_id", "loaded_at", ["txn_timestamp", "txn_amount", "user_id", "transaction_type"],
+    new_txns = insert_new(txns, checked_txns, "txn_id", _version_order(
+        "loaded_at", ["txn_timestamp", "txn_amount", "user_id", "transaction_type"]), bound=txn_feed,
     ).select("txn_id", "user_id", F.col("txn_amount").cast("decimal(12,2)").alias("txn_amount"),
              "transaction_type", "txn_timestamp")
     new_users = new_users.crossJoin(F.broadcast(clean)).where("clean").drop("clean")
@@ -252,27 +259,38 @@ def upsert_transactions(txns: DataFrame, txn_feed: DataFrame, users: DataFrame)
     return table, counts
 
 
+def cascade_delete(parent: DataFrame, children: dict[str, DataFrame], closed_keys: DataFrame, key: str,
+                   bound: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Remove parent rows with a key in ``closed_keys`` and every child row referencing them.
+
+    Returns the remaining ``parent`` and each remaining child under its name,
+    and ``removed_parent`` and ``removed_<child>`` with the deleted rows. The
+    key set is distinct, so semi and anti joins never multiply rows; when
+    ``bound`` (a cheap count bounding the keys) is small enough it is
+    broadcast and the stored tables are filtered where they lie.
+    """
+    keys = closed_keys.select(key).where(F.col(key).isNotNull()).distinct()
+    keys = bounded_broadcast(keys, bound) if bound is not None else keys
+    out = {"parent": parent.join(keys, key, "left_anti"), "removed_parent": parent.join(keys, key, "left_semi")}
+    for name, child in children.items():
+        out[name] = child.join(keys, key, "left_anti")
+        out[f"removed_{name}"] = child.join(keys, key, "left_semi")
+    return out
+
+
 def cascade_delete_users(user_feed: DataFrame, users: DataFrame, txns: DataFrame) -> dict[str, DataFrame]:
     """Closing requests applied: removed rows, and the remaining users and transactions.
 
-    The closed ids are distinct, so the semi and anti joins against them
-    never multiply rows; bounded by the feed size, they are broadcast and the
-    stored tables are filtered where they lie.
+    Closed ids are the distinct non-null user_id of ``close`` requests,
+    matched exactly.
     """
-    closed = user_feed.where((F.col("request_type") == "close") & F.col("user_id").isNotNull()).select(
-        "user_id").distinct()
-    closed = bounded_broadcast(closed, user_feed)
-    removed_users = users.join(closed, "user_id", "left_semi")
-    removed_txns = txns.join(closed, "user_id", "left_semi")
-    removed = removed_users.select(F.lit("users").alias("source_table"), F.col("user_id").alias("record_key"),
-                                   "user_id").unionByName(
-        removed_txns.select(F.lit("transactions").alias("source_table"), F.col("txn_id").alias("record_key"),
-                            "user_id"))
-    return {
-        "removed": removed,
-        "users": users.join(closed, "user_id", "left_anti"),
-        "transactions": txns.join(closed, "user_id", "left_anti"),
-    }
+    closing = user_feed.where(F.col("request_type") == "close")
+    out = cascade_delete(users, {"transactions": txns}, closing, "user_id", bound=user_feed)
+    removed = out["removed_parent"].select(
+        F.lit("users").alias("source_table"), F.col("user_id").alias("record_key"), "user_id").unionByName(
+        out["removed_transactions"].select(
+            F.lit("transactions").alias("source_table"), F.col("txn_id").alias("record_key"), "user_id"))
+    return {"removed": removed, "users": out["parent"], "transactions": out["transactions"]}
 
 
 def reconcile_feed_with_store(txns: DataFrame, txn_feed: DataFrame) -> DataFrame:
