@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
-from datetime import datetime
+from datetime import datetime, timezone
 
 from ledgerlens.session import build_session
 from ledgerlens.sources.store import TableStore
@@ -48,7 +48,8 @@ def main(argv: list[str] | None = None) -> None:
         run_generate_monitoring_data(spark, users, TableStore(spark, args.store), seed=args.seed).show()
     elif args.command == "monitor":
         from ledgerlens.jobs.monitoring import RULES, run_monitoring
-        run_ts = datetime.fromisoformat(args.run_ts) if args.run_ts else datetime.utcnow().replace(microsecond=0)
+        run_ts = (datetime.fromisoformat(args.run_ts) if args.run_ts
+                  else datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0))
         counts = run_monitoring(spark, TableStore(spark, args.store), run_ts, RULES[args.rule]())
         print(f"processed {counts.rows_processed} transactions; flagged {counts.rows_flagged}")
     elif args.command == "load-feeds":
