@@ -165,3 +165,24 @@ def test_store_compaction_keeps_rows(spark, small_dir, scratch):
     assert len(store.manifest()["transactions"]) == 1
     back = store.read("transactions")
     assert back.exceptAll(txns).count() == 0 and txns.exceptAll(back).count() == 0
+
+
+def test_upsert_twice_changes_nothing_and_reports_counts(spark, small_dir, scratch):
+    store = seeded_store(spark, scratch, small_dir)
+    first = loading_jobs.run_upsert_transactions(spark, small_dir, store)
+    table = sorted(store.read("transactions").collect())
+    second = loading_jobs.run_upsert_transactions(spark, small_dir, store)
+    assert sorted(store.read("transactions").collect()) == table
+    assert first["rows_inserted"] > 0 and first["rows_updated"] > 0
+    assert second["rows_inserted"] == 0
+    assert len(table) == len({r["txn_id"] for r in table})
+
+
+def test_insert_new_users_quarantines_and_rerun_inserts_nothing(spark, small_dir, scratch):
+    store = seeded_store(spark, scratch, small_dir)
+    first = loading_jobs.run_insert_new_users(spark, small_dir, store)
+    assert first > 0 and loading_jobs.run_insert_new_users(spark, small_dir, store) == 0
+    quarantine = store.read("quarantine")
+    assert quarantine.where(F.size("violations") == 0).count() == 0 and quarantine.count() > 0
+    users = store.read("users")
+    assert users.count() == users.select("user_id").distinct().count()
