@@ -138,6 +138,11 @@ def flagged_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.flagged_users(_alerts(spark, data_dir))
 
 
+def user_alert_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    txns, users = load(spark, data_dir)
+    return review.user_alert_profile(mon.all_rules_alerts(txns, users), users)
+
+
 def audit_row(spark: SparkSession, run_ts: datetime, rule_name: str, window_days: int, threshold,
               rows_processed: int, rows_flagged: int) -> DataFrame:
     return spark.createDataFrame(

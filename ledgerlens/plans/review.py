@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.topk import top_n_joined
-from ledgerlens.plans.monitoring import TXN_COLUMNS
+from ledgerlens.plans.monitoring import RULE_NAMES, TXN_COLUMNS
 
 
 def table_counts(users: DataFrame, txns: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -80,3 +80,18 @@ def flagged_users(alerts: DataFrame, feature: str = "rolling_30d_sum") -> DataFr
         F.max(feature).alias(f"max_{feature}"),
     )
 
+
+
+def user_alert_profile(alerts: DataFrame, users: DataFrame, rules: tuple[str, ...] = RULE_NAMES) -> DataFrame:
+    """Per user with at least one alert: the user's names, flagged transactions per rule, and the total.
+
+    The pivot names its rule values up front, so Spark needs no extra pass to
+    find them and aggregates each rule's count in the same partial
+    aggregation; the (few) profile rows are then joined to the user names.
+    """
+    counts = alerts.groupBy("user_id").pivot("rule_name", list(rules)).agg(F.count(F.lit(1)))
+    counts = counts.fillna(0, subset=list(rules))
+    total = sum((F.col(r) for r in rules), F.lit(0))
+    return counts.join(users.select("user_id", "first_name", "last_name"), "user_id", "left").select(
+        "user_id", "first_name", "last_name", *[F.col(r).cast("long").alias(r) for r in rules],
+        total.cast("long").alias("total_alerts"))
