@@ -25,7 +25,6 @@ from ledgerlens.operators.dedup import first_per_key
 BROADCAST_KEY_ROWS = 2_000_000
 TXN_AMOUNT_LIMIT = Decimal("10000000000")
 TXN_COLUMNS = ["txn_id", "user_id", "txn_amount", "transaction_type", "txn_timestamp"]
-USER_COLUMNS = ["user_id", "first_name", "last_name", "user_age", "user_income", "occupation", "city"]
 
 
 def _violations(checks: list[tuple[str, Column]]) -> Column:
