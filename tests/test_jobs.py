@@ -186,3 +186,24 @@ def test_insert_new_users_quarantines_and_rerun_inserts_nothing(spark, small_dir
     assert quarantine.where(F.size("violations") == 0).count() == 0 and quarantine.count() > 0
     users = store.read("users")
     assert users.count() == users.select("user_id").distinct().count()
+
+
+def test_inject_bursts_on_stored_users(spark, data_root):
+    from datetime import timedelta as td
+
+    from ledgerlens.jobs import synthetic as synthetic_jobs
+    from ledgerlens.operators.rolling import TrailingFeature, add_trailing_features
+
+    folder = os.path.join(data_root, "sf0.01")
+    bursts = synthetic_jobs.inject_bursts(spark, folder)
+    users = sorted(r[0] for r in read_table(spark, folder, "users").select("user_id").collect())
+    rows = bursts.collect()
+    assert {r["user_id"] for r in rows} == set(users[:3]) and len(rows) == 24
+    assert len({r["txn_id"] for r in rows}) == 24 and all(r["txn_id"].startswith("TXNHV") for r in rows)
+    for r in rows:
+        assert Decimal("1400.00") <= r["txn_amount"] <= Decimal("2200.00") and r["transaction_type"] == "transfer"
+        offset = r["txn_timestamp"] - synthetic.BURST_START
+        assert offset.seconds % 3600 == 0 and (offset - td(days=offset.days - offset.days % 2)).total_seconds() <= 12 * 3600
+    sums = add_trailing_features(bursts, [TrailingFeature("s", td(days=30), F.col("txn_amount"))])
+    last = sums.groupBy("user_id").agg(F.max("s").alias("s")).collect()
+    assert all(r["s"] >= 10000 for r in last)
