@@ -144,3 +144,22 @@ def test_bucketed_transactions_need_no_shuffle_for_windows(spark, small_dir):
     assert {r["txn_id"]: r["s"] for r in out.collect()} == expected
     users = spark.read.parquet(f"{small_dir}/users.parquet")
     assert transaction_features(table, users).count() == transaction_features(txns, users).count()
+
+
+def test_window_partitioning_is_reused_by_the_user_join(spark, small_dir):
+    from ledgerlens.plans.monitoring import transaction_features
+
+    txns = spark.read.parquet(f"{small_dir}/transactions.parquet")
+    users = spark.read.parquet(f"{small_dir}/users.parquet")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = transaction_features(txns, users)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    # One exchange of transactions for the windows, one of users for the join; none after the windows.
+    assert plan.count("Exchange hashpartitioning(user_id") == 2
+    assert "SortMergeJoin" in plan
