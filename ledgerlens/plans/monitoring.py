@@ -291,13 +291,17 @@ def all_rules_alerts(txns: DataFrame, users: DataFrame, **tuning) -> DataFrame:
 
 
 def alert_counts_by_rule(alerts: DataFrame) -> DataFrame:
-    """Flagged transactions and distinct users per rule; rules that flag nothing get zeros."""
+    """Flagged transactions and distinct users per rule; rules that flag nothing get zeros.
+
+    The per-rule counts have one row per rule name, so they are broadcast to
+    the fixed list of rule names.
+    """
     spark = alerts.sparkSession
     names = spark.createDataFrame([(n, i) for i, n in enumerate(RULE_NAMES)], "rule_name string, ord int")
     counts = alerts.groupBy("rule_name").agg(
         F.count(F.lit(1)).alias("flagged_rows"), F.countDistinct("user_id").alias("flagged_users"))
     return (
-        F.broadcast(names).join(counts, "rule_name", "left")
+        names.join(F.broadcast(counts), "rule_name", "left")
         .select("rule_name",
                 F.coalesce("flagged_rows", F.lit(0)).cast("long").alias("flagged_rows"),
                 F.coalesce("flagged_users", F.lit(0)).cast("long").alias("flagged_users"), "ord")
