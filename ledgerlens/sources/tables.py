@@ -15,13 +15,19 @@ def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType |
                limit: int | None = None) -> DataFrame:
     """Scan a whole table, optionally with a declared schema and an explicit row cap.
 
-    With a declared schema the file's own schema is never inferred; Parquet
-    columns are matched by name. ``limit`` exists for interactive previews only.
+    With a declared schema Parquet columns are matched by name, and a declared
+    column the files lack raises instead of silently reading as NULL (only the
+    file footers are consulted). ``limit`` exists for interactive previews only.
     """
+    path = table_path(base, name)
     reader = spark.read
     if schema is not None:
+        present = set(spark.read.parquet(path).columns)
+        missing = [f.name for f in schema.fields if f.name not in present]
+        if missing:
+            raise ValueError(f"{path} lacks declared columns {missing}")
         reader = reader.schema(schema)
-    df = reader.parquet(table_path(base, name))
+    df = reader.parquet(path)
     return df.limit(limit) if limit is not None else df
 
 

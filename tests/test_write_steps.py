@@ -139,3 +139,12 @@ def test_feed_ingest_replayed_batch_is_skipped(spark, small_dir, scratch):
     assert (store.read(ingest.ACCEPTED).count(), store.read(ingest.QUARANTINE).count()) == before
     process(feed, 1)
     assert store.read(ingest.ACCEPTED).count() == before[0]
+
+
+def test_read_table_rejects_missing_declared_columns(spark, small_dir):
+    from pyspark.sql import types as T
+
+    wider = T.StructType(schemas.USERS.fields + [T.StructField("segment", T.StringType())])
+    with pytest.raises(ValueError, match="segment"):
+        read_table(spark, small_dir, "users", wider)
+    assert read_table(spark, small_dir, "users", schemas.USERS).count() > 0
