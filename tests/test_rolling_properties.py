@@ -30,7 +30,7 @@ def brute(rows, window):
     return out
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(row, min_size=1, max_size=40), st.integers(min_value=1, max_value=6), st.booleans())
 def test_trailing_features_property(spark, raw, partitions, force_split):
     rows = [(f"t{i:03d}", u, Decimal(c) / 100, "x", BASE + timedelta(hours=h)) for i, (u, h, c) in enumerate(raw)]
