@@ -143,6 +143,10 @@ def user_alert_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.user_alert_profile(mon.all_rules_alerts(txns, users), users)
 
 
+def customer_alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review.customer_alert_timeline(mon.all_rules_alerts(*load(spark, data_dir)))
+
+
 def audit_row(spark: SparkSession, run_ts: datetime, rule_name: str, window_days: int, threshold,
               rows_processed: int, rows_flagged: int) -> DataFrame:
     return spark.createDataFrame(

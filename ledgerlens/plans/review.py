@@ -95,3 +95,23 @@ def user_alert_profile(alerts: DataFrame, users: DataFrame, rules: tuple[str, ..
     return counts.join(users.select("user_id", "first_name", "last_name"), "user_id", "left").select(
         "user_id", "first_name", "last_name", *[F.col(r).cast("long").alias(r) for r in rules],
         total.cast("long").alias("total_alerts"))
+
+
+def customer_alert_timeline(alerts: DataFrame) -> DataFrame:
+    """Every alert in time order per user, with how many distinct rules the user has hit so far.
+
+    ``rules_hit_so_far`` counts the rules whose first alert for the user comes
+    at or before this alert (by time, then transaction id). It is computed
+    without a window per user: the first hit of each (user, rule) is a
+    partial aggregation, each alert then meets at most one row per rule of its
+    user, and the count is aggregated per alert, so a very active account is
+    spread over many tasks. The final ordering is a range-partitioned sort.
+    """
+    at = F.struct(F.col("txn_timestamp"), F.col("txn_id"))
+    firsts = alerts.groupBy("user_id", "rule_name").agg(F.min(at).alias("first_hit")).select(
+        "user_id", F.col("rule_name").alias("hit_rule"), "first_hit")
+    paired = alerts.join(firsts, "user_id")
+    counted = paired.groupBy("user_id", "txn_timestamp", "txn_id", "rule_name", "feature_value").agg(
+        F.count_if(F.col("first_hit") <= at).alias("rules_hit_so_far"))
+    return counted.select("user_id", "txn_timestamp", "txn_id", "rule_name", "feature_value",
+                          "rules_hit_so_far").orderBy("user_id", "txn_timestamp", "txn_id", "rule_name")
