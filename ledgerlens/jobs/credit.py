@@ -10,7 +10,7 @@ from ledgerlens.plans import credit
 from ledgerlens.plans.credit_sql import QUESTIONS
 from ledgerlens.plans.quality import reconcile
 from ledgerlens.session import fresh_subdir
-from ledgerlens.sources.tables import read_files, read_table, table_path
+from ledgerlens.sources.tables import read_files, read_query, read_table, table_path
 
 
 def load(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -85,11 +85,9 @@ def credit_risk_review(spark: SparkSession, data_dir: str) -> DataFrame:
     (zero when both styles agree exactly).
     """
     tables = load(spark, data_dir)
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
     rows = None
     for question, frame in _dataframe_answers(tables).items():
-        sql_answer = spark.sql(QUESTIONS[question])
+        sql_answer = read_query(spark, QUESTIONS[question], tables)
         diff = reconcile(frame, sql_answer, "dataframe_only", "sql_only")
         row = (
             frame.agg(F.count(F.lit(1)).alias("dataframe_rows"))
