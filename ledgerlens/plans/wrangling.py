@@ -123,10 +123,11 @@ def best_key(means: DataFrame, key: str = "user_id") -> DataFrame:
         F.col("mean_amount").desc(), F.col(key).asc()).limit(1).select(key, "mean_amount")
 
 
-def keys_by_mean(means: DataFrame, key: str = "user_id") -> DataFrame:
+def keys_by_mean(means: DataFrame, key: str = "user_id", list_name: str = "user_ids",
+                 count_name: str = "user_count") -> DataFrame:
     """Keys grouped by their rounded mean: the sorted key list and its size per value."""
     return means.groupBy("mean_amount").agg(
-        F.sort_array(F.collect_list(key)).alias(f"{key}s"), F.count(F.lit(1)).alias(f"{key.split('_')[0]}_count"))
+        F.sort_array(F.collect_list(key)).alias(list_name), F.count(F.lit(1)).alias(count_name))
 
 
 def set_compare(df: DataFrame, key: str, left: Column, right: Column) -> DataFrame:
