@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     gen.add_argument("store")
     gen.add_argument("--users", type=int, default=50)
     gen.add_argument("--seed", type=int, default=0)
-    mon = sub.add_parser("monitor", help="daily rolling-volume run over a store")
+    mon = sub.add_parser("monitor", help="daily monitoring run of one rule over a store")
     mon.add_argument("store")
     mon.add_argument("--run-ts", default=None, help="ISO time; defaults to now (UTC)")
     mon.add_argument("--rule", default="rolling_volume_30d", help="rule name, see jobs.monitoring.RULES")
