@@ -31,6 +31,31 @@ def _fill(groups: Column, capacity: Column) -> Column:
                        add, lambda state: state["starts"])
 
 
+def _cut_evenly(groups: Column, capacity: Column, total: Column, shards: int) -> Column:
+    """First group of each shard, none above ``capacity``, as even as that allows.
+
+    A shard is closed at its fair share of what is left, unless the rest would
+    then not fit into the remaining shards, or sooner if it is full. Filling the
+    groups from the end tells where the rest of a given number of shards begins.
+    """
+    def add(state: Column, group: Column) -> Column:
+        load, used = state["load"], F.size(state["starts"])
+        share = (total - state["before"]) / (shards - used + 1)
+        fits = group["bucket"] > F.coalesce(F.get(state["ends"], shards - used), F.lit(-1))
+        close = (load > 0) & ((load + group["bytes"] > capacity)
+                              | ((used < shards) & (load + group["bytes"] / 2 > share) & fits))
+        return F.struct(
+            F.when(close, group["bytes"]).otherwise(load + group["bytes"]).alias("load"),
+            F.when(close, state["before"] + load).otherwise(state["before"]).alias("before"),
+            F.when(close, F.concat(state["starts"], F.array(group["bucket"]))).otherwise(state["starts"]).alias("starts"),
+            state["ends"].alias("ends"))
+
+    none = F.lit(0).cast("long")
+    start = F.struct(none.alias("load"), none.alias("before"), F.array(F.lit(0)).alias("starts"),
+                     _fill(F.reverse(groups), capacity).alias("ends"))
+    return F.aggregate(groups, start, add, lambda state: state["starts"])
+
+
 def smallest_cuts(groups: DataFrame, shards: int) -> DataFrame:
     """One row ``starts``: the first groups of at most ``shards`` shards of least possible capacity.
 
@@ -46,7 +71,7 @@ def smallest_cuts(groups: DataFrame, shards: int) -> DataFrame:
         middle = (low + high) // 2
         used = ordered.select(F.size(_fill(F.col("groups"), F.lit(middle)))).first()[0]
         low, high = (low, middle) if used <= shards else (middle + 1, high)
-    return ordered.select(_fill(F.col("groups"), F.lit(high)).alias("starts"))
+    return ordered.select(_cut_evenly(F.col("groups"), F.lit(high), F.lit(total or 0), shards).alias("starts"))
 
 
 def assign_shards(docs: DataFrame, shards: int, *, id_col: str = "doc_id", text_col: str = "text",
