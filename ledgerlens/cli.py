@@ -17,6 +17,11 @@ from ledgerlens.session import build_session
 from ledgerlens.sources.store import TableStore
 
 
+def run_time(text: str | None) -> datetime:
+    """The run time given as ISO text, or the current UTC time in whole seconds."""
+    return datetime.fromisoformat(text) if text else datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerlens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -34,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     inc = sub.add_parser("incremental", help="append new feed transactions and upsert changed alerts")
     inc.add_argument("feed_dir")
     inc.add_argument("store")
+    inc.add_argument("--run-ts", default=None, help="ISO time; defaults to now (UTC)")
     q = sub.add_parser("query", help="run a query function of ledgerlens.jobs and write its result")
     q.add_argument("data_dir")
     q.add_argument("out_dir")
@@ -48,9 +54,7 @@ def main(argv: list[str] | None = None) -> None:
         run_generate_monitoring_data(spark, users, TableStore(spark, args.store), seed=args.seed).show()
     elif args.command == "monitor":
         from ledgerlens.jobs.monitoring import RULES, run_monitoring
-        run_ts = (datetime.fromisoformat(args.run_ts) if args.run_ts
-                  else datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0))
-        counts = run_monitoring(spark, TableStore(spark, args.store), run_ts, RULES[args.rule]())
+        counts = run_monitoring(spark, TableStore(spark, args.store), run_time(args.run_ts), RULES[args.rule]())
         print(f"processed {counts.rows_processed} transactions; flagged {counts.rows_flagged}")
     elif args.command == "load-feeds":
         from ledgerlens.jobs.loading import run_load_feeds
@@ -58,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
             print(row.asDict())
     elif args.command == "incremental":
         from ledgerlens.jobs.incremental import run_incremental_monitoring
-        print(run_incremental_monitoring(spark, args.feed_dir, TableStore(spark, args.store)))
+        print(run_incremental_monitoring(spark, args.feed_dir, TableStore(spark, args.store), run_time(args.run_ts)))
     else:
         module, func = args.function.rsplit(".", 1)
         job = getattr(importlib.import_module(f"ledgerlens.jobs.{module}"), func)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
+from ledgerlens.functions.parse import ntz_literal
 from ledgerlens.plans import incremental, loading
 from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources.store import TableStore
@@ -25,12 +28,13 @@ def incremental_rolling_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.changed_alerts(txns, new_rows.checkpoint(), users, bound=feed)
 
 
-def run_incremental_monitoring(spark: SparkSession, feed_dir: str, store: TableStore) -> int:
+def run_incremental_monitoring(spark: SparkSession, feed_dir: str, store: TableStore, run_ts: datetime) -> int:
     """Append the feed's new transactions and upsert changed alerts, in one commit.
 
     The new rows are staged first and the alerts are computed from the staged
     copy, so a rerun after a failure before the commit recomputes the same
     result, and a rerun after the commit finds no new rows and changes nothing.
+    Changed alerts are stamped with ``run_ts``; the others keep their stamp.
     Returns the number of alert rows written or replaced.
     """
     txns = store.read("transactions", schemas.TRANSACTIONS)
@@ -39,7 +43,7 @@ def run_incremental_monitoring(spark: SparkSession, feed_dir: str, store: TableS
     new_rows, _ = loading.insert_new_transactions(feed, txns, users)
     new_folder = store.stage("transactions", new_rows)
     staged = spark.read.schema(schemas.TRANSACTIONS).parquet(f"{store.root}/{new_folder}")
-    changes = incremental.changed_alerts(txns, staged, users, bound=feed).drop("is_new")
+    changes = incremental.changed_alerts(txns, staged, users, bound=feed).drop("is_new").withColumn("flagged_at", ntz_literal(run_ts))
     if store.has(ALERTS):
         current = store.read(ALERTS, changes.schema).select(*changes.columns)
         table = incremental.upsert_alerts(current, changes)

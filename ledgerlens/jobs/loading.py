@@ -77,6 +77,14 @@ def _quarantine_rows(rejected: DataFrame, feed: str, key: str, time_col: str) ->
                            .alias("record"))
 
 
+def _not_yet_quarantined(store: TableStore, rows: DataFrame) -> DataFrame:
+    """The rows that no earlier run put into the quarantine table."""
+    if not store.has("quarantine"):
+        return rows
+    known = store.read("quarantine", rows.schema).select("feed", "record").distinct()
+    return rows.join(known, ["feed", "record"], "left_anti").select(rows.columns)
+
+
 def run_insert_new_transactions(spark: SparkSession, feed_dir: str, store: TableStore) -> int:
     """Append the feed's new valid transactions and quarantine rejected rows, in one commit.
 
@@ -86,7 +94,8 @@ def run_insert_new_transactions(spark: SparkSession, feed_dir: str, store: Table
     users, txns = store.read("users", schemas.USERS), store.read("transactions", schemas.TRANSACTIONS)
     accepted, rejected = loading.insert_new_transactions(txn_feed, txns, users)
     new_folder = store.stage("transactions", accepted)
-    bad_folder = store.stage("quarantine", _quarantine_rows(rejected, "txn_feed", "txn_id", "loaded_at"))
+    bad_folder = store.stage("quarantine", _not_yet_quarantined(
+        store, _quarantine_rows(rejected, "txn_feed", "txn_id", "loaded_at")))
     store.commit(append={"transactions": new_folder, "quarantine": bad_folder})
     return spark.read.parquet(f"{store.root}/{new_folder}").count()
 
@@ -96,7 +105,8 @@ def run_insert_new_users(spark: SparkSession, feed_dir: str, store: TableStore)
     user_feed = read_table(spark, feed_dir, "user_feed", schemas.USER_FEED)
     accepted, rejected = loading.insert_new_users(user_feed, store.read("users", schemas.USERS))
     new_folder = store.stage("users", accepted)
-    bad_folder = store.stage("quarantine", _quarantine_rows(rejected, "user_feed", "user_id", "received_at"))
+    bad_folder = store.stage("quarantine", _not_yet_quarantined(
+        store, _quarantine_rows(rejected, "user_feed", "user_id", "received_at")))
     store.commit(append={"users": new_folder, "quarantine": bad_folder})
     return spark.read.parquet(f"{store.root}/{new_folder}").count()
 

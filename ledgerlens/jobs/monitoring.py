@@ -109,6 +109,13 @@ def monitor_rolling_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.build_alerts(mon.rule_rolling_volume(*load(spark, data_dir)), DEFAULT_RUN_TS)
 
 
+def monitor_rule_run(spark: SparkSession, data_dir: str, rule_name: str = "velocity_24h",
+                     run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The alert rows that a daily run of one named rule would write to that rule's table."""
+    alerts = mon.apply_rule(*load(spark, data_dir), RULES[rule_name]())
+    return alerts.withColumn("flagged_at", ntz_literal(run_ts))
+
+
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.rule_rolling_volume(*load(spark, data_dir))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
+from ledgerlens.plans import monitoring
 from ledgerlens.session import fresh_subdir
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import read_table, table_path
@@ -46,6 +47,9 @@ def stream_rolling_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     query = alerts.start_rolling_volume(spark, stream_path(spark, data_dir, "transactions"), users, store,
                                         f"{root}/_checkpoint")
     query.awaitTermination()
+    if not store.has(alerts.ALERTS):  # no batch ran, as there were no transactions
+        txns = spark.createDataFrame([], schemas.TRANSACTIONS)
+        return monitoring.rule_rolling_volume(txns, users).select(*alerts.alert_columns())
     return store.read(alerts.ALERTS).select(*alerts.alert_columns())
 
 

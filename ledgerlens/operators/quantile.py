@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import ensure_checkpoint_dir
+
 
 def exact_quantiles(df: DataFrame, col: str | Column, probs: list[float], partitions: int | None = None,
                     prefix: str = "q") -> DataFrame:
@@ -27,7 +29,9 @@ def exact_quantiles(df: DataFrame, col: str | Column, probs: list[float], partit
     freq = df.select(value.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(
         F.count(F.lit(1)).alias("c"))
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = freq.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id())
+    # Ranges are cut from a sample, so both uses below must read the same cut.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = freq.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("pid").agg(F.sum("c").alias("t"))
     by_pid = Window.orderBy("pid")
     offsets = totals.select(

@@ -15,12 +15,11 @@ usual plan is one shuffle by key, one sort and the ``Window`` operators.
 
 A key may hold a large share of all rows (a settlement account). Putting all of
 its rows into one task would make that task the bottleneck, so keys above
-``hot_key_rows`` take a split path: their rows are cut into time slices of about
-``slice_rows`` rows, prefixes are computed inside each slice and then shifted by
-the totals of the earlier slices, and the range prefix at ``t - W`` is looked up
-with a probe row placed at ``t - W``. Every step is partitioned by
-``(key, slice)`` or by ``(key, tiebreak)``, so no task sees a whole hot key.
-The split path is exact, not sampled.
+``hot_key_rows`` take a split path: their rows are cut into time slices of one
+day, prefixes are computed inside each slice and then shifted by the totals of
+the earlier slices, and the range prefix at ``t - W`` is looked up with a probe
+row placed at ``t - W``. Every step is partitioned by ``(key, slice)`` or by
+``(key, tiebreak)``, so no task sees a whole hot key. Both paths are exact.
 """
 
 from __future__ import annotations
@@ -36,11 +35,8 @@ from ledgerlens.functions.parse import epoch_micros
 
 # Keys with more rows than this take the split path.
 HOT_KEY_ROWS = 2_000_000
-# At most this many keys take the split path; any others stay on the exact
-# per-key path, which is slower for them but equally correct.
-MAX_HOT_KEYS = 10_000
-# Target rows per time slice of a hot key.
-SLICE_ROWS = 500_000
+# Length of a time slice of a hot key.
+SLICE = timedelta(days=1)
 
 
 @dataclass(frozen=True)
@@ -79,8 +75,7 @@ def add_trailing_features(
     ts: str = "txn_timestamp",
     tiebreak: str = "txn_id",
     hot_key_rows: int = HOT_KEY_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    slice_rows: int = SLICE_ROWS,
+    slice_length: timedelta = SLICE,
 ) -> DataFrame:
     """Add one column per feature to ``df``.
 
@@ -94,7 +89,7 @@ def add_trailing_features(
     for i, f in enumerate(features):
         base = base.withColumn(f"__v{i}", F.lit(1) if f.value is None else f.value)
 
-    hot = _hot_keys(base, key, hot_key_rows, max_hot_keys)
+    hot = _hot_keys(base, key, hot_key_rows)
     if hot is None:
         result = _per_key_path(base, features, key, tiebreak)
     else:
@@ -102,32 +97,23 @@ def add_trailing_features(
         cold_rows = base.join(hot_b.select(key), key, "left_anti")
         hot_rows = base.join(hot_b, key, "inner")
         result = _per_key_path(cold_rows, features, key, tiebreak).unionByName(
-            _split_path(hot_rows, features, key, tiebreak, slice_rows)
+            _split_path(hot_rows, features, key, tiebreak, slice_length)
         )
     for f in features:
         result = result.withColumn(f.name, F.col(f.name).cast(out_types[f.name]))
     return result.select(*df.columns, *[f.name for f in features])
 
 
-def _hot_keys(base: DataFrame, key: str, hot_key_rows: int, max_hot_keys: int) -> DataFrame | None:
-    """Statistics of the keys above ``hot_key_rows``, or None when there are none.
+def _hot_keys(base: DataFrame, key: str, hot_key_rows: int) -> DataFrame | None:
+    """The keys above ``hot_key_rows``, or None when there are none.
 
-    The list holds at most ``max_hot_keys`` rows, so bringing it to the driver
-    and broadcasting it has a fixed size bound whatever the input size.
+    There are at most as many as all rows divided by ``hot_key_rows``, so the
+    list stays small enough to broadcast.
     """
-    stats = (
-        base.where(F.col(key).isNotNull() & F.col("__us").isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min("__us").alias("__lo"), F.max("__us").alias("__hi"))
-        .where(F.col("__n") > hot_key_rows)
-        .orderBy(F.desc("__n"), F.col(key))
-        .limit(max_hot_keys)
-    )
+    stats = (base.where(F.col(key).isNotNull() & F.col("__us").isNotNull()).groupBy(key)
+             .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > hot_key_rows).select(key))
     rows = stats.collect()
-    if not rows:
-        return None
-    schema = stats.schema
-    return base.sparkSession.createDataFrame(rows, schema)
+    return base.sparkSession.createDataFrame(rows, stats.schema) if rows else None
 
 
 def _per_key_path(rows: DataFrame, features: list[TrailingFeature], key: str, tiebreak: str) -> DataFrame:
@@ -155,17 +141,11 @@ def _per_key_path(rows: DataFrame, features: list[TrailingFeature], key: str, ti
 
 
 def _split_path(
-    rows: DataFrame, features: list[TrailingFeature], key: str, tiebreak: str, slice_rows: int
+    rows: DataFrame, features: list[TrailingFeature], key: str, tiebreak: str, slice_length: timedelta
 ) -> DataFrame:
     """Exact trailing features for hot keys without gathering a key into one task."""
-    width = F.greatest(
-        F.lit(1),
-        F.ceil((F.col("__hi") - F.col("__lo") + 1) * F.lit(slice_rows) / F.col("__n")),
-    ).cast("long")
-    rows = rows.withColumn("__width", width)
-
     def slice_of(us: Column) -> Column:
-        return F.floor((us - F.col("__lo")) / F.col("__width")).cast("long")
+        return F.floor(us / F.lit(_micros(slice_length))).cast("long")
 
     nf = len(features)
     vcols = [f"__v{i}" for i in range(nf)]
@@ -228,8 +208,8 @@ def _split_path(
         value = count if f.value is None else F.when(count > 0, F.col(f"{c}_rp") - F.col(f"{c}_lp"))
         cols.append(value.alias(f.name))
     per_row = per_row.select(key, tiebreak, *cols)
-    joined = rows.drop("__n", "__lo", "__hi", "__width").join(per_row, [key, tiebreak], "left")
-    return joined.select(*rows.drop("__n", "__lo", "__hi", "__width").columns, *[
+    joined = rows.join(per_row, [key, tiebreak], "left")
+    return joined.select(*rows.columns, *[
         F.when(F.col("__us").isNotNull(), F.col(f.name)).alias(f.name) for f in features])
 
 

@@ -56,10 +56,8 @@ def user_feed_checked(user_feed: DataFrame) -> DataFrame:
         ("not_null:user_id", uid.isNull()),
         ("not_null:first_name", first.isNull()),
         ("not_null:last_name", last.isNull()),
-        _too_long(F.col("user_id"), "user_id"),
-        _too_long(F.col("first_name"), "first_name"),
-        _too_long(F.col("last_name"), "last_name"),
-        _too_long(F.col("occupation"), "occupation"),
+        *[_too_long(F.when(text.isNotNull(), F.col(name)), name) for name, text in
+          (("user_id", uid), ("first_name", first), ("last_name", last), ("occupation", occupation))],
         ("bad_type:user_age", age_text.isNotNull() & age.isNull()),
         ("bad_type:user_income", income_text.isNotNull() & income.isNull()),
         ("check:user_age", age < schemas.MIN_USER_AGE),
@@ -215,7 +213,7 @@ def load_feeds(user_feed: DataFrame, txn_feed: DataFrame, users: DataFrame,
     ).select("user_id", "first_name", "last_name", F.col("__age").alias("user_age"),
              F.col("__income").alias("user_income"), "occupation", "city")
     new_txns = insert_new(txns, checked_txns, "txn_id", _version_order(
-        "loaded_at", ["txn_timestamp", "txn_amount", "user_id", "transaction_type"]), bound=txn_feed,
+        "loaded_at", ["user_id", "txn_amount", "transaction_type", "txn_timestamp"]), bound=txn_feed,
     ).select("txn_id", "user_id", F.col("txn_amount").cast("decimal(12,2)").alias("txn_amount"),
              "transaction_type", "txn_timestamp")
     new_users = new_users.crossJoin(F.broadcast(clean)).where("clean").drop("clean")

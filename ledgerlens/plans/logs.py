@@ -56,12 +56,14 @@ def log_summary(parsed: DataFrame) -> DataFrame:
     every input is reduced inside its tasks before anything is combined; the
     one-row parts are then joined side by side.
     """
-    purchases = parsed.where(F.col("is_purchase") & F.col("amount").isNotNull())
+    # Decimal sums do not depend on the order of rows, so equal revenues tie exactly.
+    purchases = parsed.where(F.col("is_purchase") & F.col("amount").isNotNull()).withColumn(
+        "amount", F.col("amount").cast("decimal(28,6)"))
     totals = parsed.agg(
         F.countDistinct("user").alias("unique_users"),
         F.count_if("has_error").alias("error_count"),
     )
-    revenue = purchases.agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_revenue"))
+    revenue = purchases.agg(F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("total_revenue"))
     top_user = (
         purchases.where(F.col("user").isNotNull()).groupBy("user").agg(F.sum("amount").alias("r"))
         .orderBy(F.col("r").desc(), F.col("user").asc()).limit(1).select(F.col("user").alias("top_user"))

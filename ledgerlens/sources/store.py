@@ -45,9 +45,12 @@ class TableStore:
             return []
         return sorted(n for n in (s.getPath().getName() for s in fs.listStatus(folder)) if n.isdigit())
 
-    def manifest(self) -> dict[str, list[str]]:
-        """Table name to data folders (relative to the root) of the current state."""
-        seqs = self._sequences()
+    def manifest(self, seqs: list[str] | None = None) -> dict[str, list[str]]:
+        """Table name to data folders (relative to the root) of the current state.
+
+        ``seqs`` is a listing of the commits to take the last one of.
+        """
+        seqs = self._sequences() if seqs is None else seqs
         if not seqs:
             return {}
         stream = self._fs().open(self._path(f"/_manifests/{seqs[-1]}"))
@@ -98,12 +101,13 @@ class TableStore:
 
     def commit(self, replace: dict[str, str] | None = None, append: dict[str, str] | None = None) -> int:
         """Publish staged folders: replace a table's folders, or add a folder to them."""
-        tables = {k: list(v) for k, v in self.manifest().items()}
+        # One listing for both: a commit made after it takes this number, and this one fails.
+        seqs = self._sequences()
+        tables = {k: list(v) for k, v in self.manifest(seqs).items()}
         for name, folder in (replace or {}).items():
             tables[name] = [folder]
         for name, folder in (append or {}).items():
             tables.setdefault(name, []).append(folder)
-        seqs = self._sequences()
         seq = int(seqs[-1]) + 1 if seqs else 1
         fs = self._fs()
         tmp = self._path(f"/_manifests/.tmp-{uuid.uuid4().hex}")

@@ -11,13 +11,12 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None,
-               limit: int | None = None) -> DataFrame:
-    """Scan a whole table, optionally with a declared schema and an explicit row cap.
+def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Scan a whole table, optionally with a declared schema.
 
     With a declared schema Parquet columns are matched by name, and a declared
     column the files lack raises instead of silently reading as NULL (only the
-    file footers are consulted). ``limit`` exists for interactive previews only.
+    file footers are consulted).
     """
     path = table_path(base, name)
     reader = spark.read
@@ -27,8 +26,7 @@ def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType |
         if missing:
             raise ValueError(f"{path} lacks declared columns {missing}")
         reader = reader.schema(schema)
-    df = reader.parquet(path)
-    return df.limit(limit) if limit is not None else df
+    return reader.parquet(path)
 
 
 def read_tables(spark: SparkSession, base: str, names: list[str]) -> dict[str, DataFrame]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -27,10 +28,10 @@ def test_parse_logs_and_summary_match_python(spark, data_root, folder):
     want = {k: py_parse(v) for k, v in lines.items()}
     assert got == want
 
-    revenue = defaultdict(float)
+    revenue = defaultdict(Decimal)
     for user, action, _, amount, _, _, purchase, _ in want.values():
         if purchase and amount is not None and user is not None:
-            revenue[user] += amount
+            revenue[user] += Decimal(repr(amount))
     actions = Counter(v[1] for v in want.values() if v[1] is not None)
     summary = logs.log_summary(parsed).collect()[0]
     assert summary["unique_users"] == len({v[0] for v in want.values() if v[0] is not None})
@@ -39,8 +40,7 @@ def test_parse_logs_and_summary_match_python(spark, data_root, folder):
     assert summary["total_revenue"] == pytest.approx(total, rel=1e-9, abs=1e-6)
     if revenue:
         best = max(revenue.values())
-        tied = sorted(u for u, r in revenue.items() if abs(r - best) <= 1e-6 * max(1.0, abs(best)))
-        assert summary["top_user"] in tied
+        assert summary["top_user"] == min(u for u, r in revenue.items() if r == best)
     top = max(actions.values())
     assert summary["most_common_action"] == min(a for a, n in actions.items() if n == top)
 

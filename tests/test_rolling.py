@@ -44,7 +44,7 @@ EDGE_EXPECTED = {"tx1": "6000.00", "tx2": "9999.99", "tx3": "4000.00", "tx4": "7
 def test_edges_and_ties(spark, hot_key_rows):
     df = spark.createDataFrame(EDGE_ROWS, schemas.TRANSACTIONS)
     out = add_trailing_features(df, [TrailingFeature("s", timedelta(days=30), F.col("txn_amount"))],
-                                hot_key_rows=hot_key_rows, slice_rows=2)
+                                hot_key_rows=hot_key_rows, slice_length=timedelta(days=2))
     got = {r["txn_id"]: r["s"] for r in out.collect()}
     assert got == {k: Decimal(v) for k, v in EDGE_EXPECTED.items()}
 
@@ -62,8 +62,8 @@ def _random_rows(seed: int, n: int):
     return rows
 
 
-@pytest.mark.parametrize("hot_key_rows,slice_rows", [(2_000_000, 500_000), (10, 7), (1, 1)])
-def test_matches_brute_force(spark, hot_key_rows, slice_rows):
+@pytest.mark.parametrize("hot_key_rows,hours", [(2_000_000, 24), (10, 24), (1, 7)])
+def test_matches_brute_force(spark, hot_key_rows, hours):
     rows = _random_rows(11, 240)
     df = spark.createDataFrame(rows, schemas.TRANSACTIONS).repartition(5)
     feats = [
@@ -73,7 +73,7 @@ def test_matches_brute_force(spark, hot_key_rows, slice_rows):
                         F.when(F.col("transaction_type") == "withdrawal", F.col("txn_amount"))),
     ]
     out = {r["txn_id"]: r for r in add_trailing_features(
-        df, feats, hot_key_rows=hot_key_rows, slice_rows=slice_rows).collect()}
+        df, feats, hot_key_rows=hot_key_rows, slice_length=timedelta(hours=hours)).collect()}
     s30 = brute_force(rows, timedelta(days=30))
     c24 = brute_force(rows, timedelta(hours=24))
     w7 = brute_force(rows, timedelta(days=7), lambda r: r[3] == "withdrawal")
@@ -163,3 +163,14 @@ def test_window_partitioning_is_reused_by_the_user_join(spark, small_dir):
     # One exchange of transactions for the windows, one of users for the join; none after the windows.
     assert plan.count("Exchange hashpartitioning(user_id") == 2
     assert "SortMergeJoin" in plan
+
+
+def test_long_history_and_a_stray_old_date(spark):
+    rows = [(f"t{i:03d}", "U1", Decimal(i % 9 + 1), "x", datetime(2024, 1, 1) + timedelta(days=5 * i)) for i in range(150)]
+    rows.append(("old", "U1", Decimal("7"), "x", datetime(1970, 1, 2)))
+    df = spark.createDataFrame(rows, schemas.TRANSACTIONS)
+    want = {k: v[0] for k, v in brute_force(rows, timedelta(days=30)).items()}
+    for hot_key_rows in (2_000_000, 1):
+        out = add_trailing_features(df, [TrailingFeature("s", timedelta(days=30), F.col("txn_amount"))],
+                                    hot_key_rows=hot_key_rows)
+        assert {r["txn_id"]: r["s"] for r in out.collect()} == want

@@ -36,6 +36,6 @@ def test_trailing_features_property(spark, raw, partitions, force_split):
     rows = [(f"t{i:03d}", u, Decimal(c) / 100, "x", BASE + timedelta(hours=h)) for i, (u, h, c) in enumerate(raw)]
     df = spark.createDataFrame(rows, schemas.TRANSACTIONS).repartition(partitions)
     feats = [TrailingFeature("s", timedelta(hours=24), F.col("txn_amount")), TrailingFeature("n", timedelta(hours=24))]
-    tuning = {"hot_key_rows": 1, "slice_rows": 3} if force_split else {}
+    tuning = {"hot_key_rows": 1, "slice_length": timedelta(hours=5)} if force_split else {}
     got = {r["txn_id"]: (r["s"], r["n"]) for r in add_trailing_features(df, feats, **tuning).collect()}
     assert got == brute(rows, timedelta(hours=24))

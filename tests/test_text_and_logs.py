@@ -24,15 +24,15 @@ def test_strip_and_title_case(spark):
 
 # Log lines made up for the test: missing fields, bad dates and amounts, odd spacing.
 LINES = [
-    "user=alice action=login timestamp=2026-04-05 10:00:00 ip=10.0.0.1",
-    "user=bob action=purchase timestamp=2026-04-05 amount=59.99 item=book",
-    "  action=purchase user=carol amount=abc timestamp=2026-04-05 11:00:00  ",
-    "user=dave action=view timestamp=bad-date",
-    "user=erin action=purchase timestamp=2026/04/05 12:00:00 amount=NaN",
-    "action=logout timestamp=2026-02-30 08:00:00",
-    "user=bob action=purchase timestamp=2026-04-06 09:00:00 amount=40 ref=" + "x" * 3000,
-    "user= action=login timestamp=2026-04-06 09:00:00 amount=-",
-    "user=frank action=search user=ghost timestamp=2026-04-07 07:07:07 amount=-12.5",
+    "user=mira action=settings timestamp=2025-11-30 23:59:59 ip=192.0.2.77",
+    "user=tomek action=purchase timestamp=2025-12-01 amount=12.25 item=lamp",
+    "\taction=purchase user=ines amount=twelve timestamp=2025-12-01 06:30:00 ",
+    "user=oda action=transfer timestamp=yesterday",
+    "user=pavel action=purchase timestamp=01.12.2025 06:00:00 amount=-",
+    "action=view timestamp=2025-11-31 08:00:00",
+    "user=tomek action=purchase timestamp=2025-12-02 17:45:10 amount=7.5 ref=" + "k" * 2500,
+    "user= action=view timestamp=2025-12-02 18:00:00 amount=NaN",
+    "user=quinn action=search user=other timestamp=2025-12-03 00:00:00 amount=-3.75",
 ]
 
 
@@ -67,8 +67,8 @@ def test_log_summary(spark):
     df = spark.createDataFrame(list(enumerate(LINES)), schemas.APP_LOGS)
     row = logs.log_summary(logs.parse_logs(df)).collect()[0]
     assert row["unique_users"] == 6
-    assert abs(row["total_revenue"] - 99.99) < 1e-9
-    assert row["top_user"] == "bob"
+    assert abs(row["total_revenue"] - 19.75) < 1e-9
+    assert row["top_user"] == "tomek"
     assert row["most_common_action"] == "purchase"
     assert row["error_count"] == sum(py_parse(x)[7] for x in LINES)
 
@@ -76,17 +76,17 @@ def test_log_summary(spark):
 def test_clean_records_first_version(spark):
     # Sign-up rows made up for the test.
     rows = [
-        ("u1", "  alice ", "SMITH", "25", None, None, " new york ", "open", datetime(2026, 6, 1, 9)),
-        ("u2", "Alice", "smith", "26", None, None, None, "open", datetime(2026, 6, 1, 10)),
-        ("u3", "bob", "o'neil", "34.0", None, None, "", "open", datetime(2026, 6, 1, 8)),
-        ("u4", "eve", "x", "abc", None, None, "\tlos angeles", "open", datetime(2026, 6, 1, 8)),
-        ("u5", "zed", "y", "40", None, None, "paris", "close", datetime(2026, 6, 1, 8)),
+        ("k7", "\tmAREN ", "de wit", "51", None, None, "  port lind ", "open", datetime(2025, 12, 2, 12)),
+        ("k8", "Maren", "DE WIT ", "52", None, None, "elsewhere", "open", datetime(2025, 12, 2, 13)),
+        ("k3", "yusuf", "d'arc", "28.0", None, None, " ", "open", datetime(2025, 12, 1, 7)),
+        ("k4", "lior", "q", "n/a", None, None, None, "open", datetime(2025, 12, 1, 7)),
+        ("k5", "nadia", "r", "33", None, None, "ostrava", "close", datetime(2025, 12, 1, 7)),
     ]
     df = spark.createDataFrame(rows, schemas.USER_FEED)
     got = sorted(tuple(r) for r in wrangling.clean_records(df).select(
         "first_name", "last_name", "user_age", "city", "user_id").collect())
-    assert got == [("Alice", "Smith", 25.0, "New York", "u1"), ("Bob", "O'Neil", 34.0, "Unknown", "u3"),
-                   ("Eve", "X", None, "Los Angeles", "u4")]
+    assert got == [("Lior", "Q", None, "Unknown", "k4"), ("Maren", "De Wit", 51.0, "Port Lind", "k7"),
+                   ("Yusuf", "D'Arc", 28.0, "Unknown", "k3")]
 
 
 def test_word_features_unicode(spark):
@@ -99,16 +99,16 @@ def test_word_features_unicode(spark):
 
 
 def test_tally_pairs_folds_case(spark):
-    df = spark.createDataFrame([("apple:2",), ("APPLE: 1",), (" banana :5",), ("cherry:5",), (None,)], "entry string")
+    df = spark.createDataFrame([("Bolt:14",), (" nut : 9",), ("bolt:6 ",), (None,), ("BOLT:1",)], "entry string")
     got = {r["name"]: (r["total_quantity"], r["occurrences"]) for r in wrangling.tally_pairs(df).collect()}
-    assert got == {"apple": (3, 2), "banana": (5, 1), "cherry": (5, 1), None: (None, 1)}
+    assert got == {"bolt": (21, 3), "nut": (9, 1), None: (None, 1)}
 
 
 def test_numeric_profile_parity(spark):
-    df = spark.createDataFrame([(v,) for v in [5, -3, 0, 12, -7, 8, 0, 3, -4, 1]], "n int")
+    df = spark.createDataFrame([(v,) for v in [-20, 31, 0, -9, 46]], "n int")
     r = wrangling.numeric_profile(df, "n").collect()[0]
-    assert (r.positive_count, r.negative_count, r.zero_count) == (5, 3, 2)
-    assert (r.even_sum, r.odd_sum, r.max_value, r.min_value) == (16, -1, 12, -7)
+    assert (r.positive_count, r.negative_count, r.zero_count) == (2, 2, 1)
+    assert (r.even_sum, r.odd_sum, r.max_value, r.min_value) == (26, 22, 46, -20)
 
 
 def test_describe_numeric_interpolates(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import os
 
 import pytest
@@ -78,10 +80,10 @@ def test_incremental_rerun_changes_nothing(spark, small_dir, scratch):
     users = read_table(spark, small_dir, "users", schemas.USERS)
     txns = read_table(spark, small_dir, "transactions", schemas.TRANSACTIONS)
     store.commit(replace={"users": store.stage("users", users), "transactions": store.stage("transactions", txns)})
-    incremental_jobs.run_incremental_monitoring(spark, small_dir, store)
+    incremental_jobs.run_incremental_monitoring(spark, small_dir, store, datetime(2026, 6, 2))
     first_txns = store.read("transactions").count()
     first_alerts = sorted(store.read("high_value_monitored").collect())
-    incremental_jobs.run_incremental_monitoring(spark, small_dir, store)
+    incremental_jobs.run_incremental_monitoring(spark, small_dir, store, datetime(2026, 6, 2))
     assert store.read("transactions").count() == first_txns > txns.count()
     assert sorted(store.read("high_value_monitored").collect()) == first_alerts
     merged = store.read("transactions", schemas.TRANSACTIONS)
