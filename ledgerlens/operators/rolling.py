@@ -4,28 +4,24 @@ For a row of key ``k`` at time ``t`` a feature with window ``W`` aggregates the
 key's rows whose time lies in ``(t - W, t]``. Rows at exactly ``t`` count only up
 to this row in ``tiebreak`` order, so two rows at the same second get different
 running totals, and a row exactly ``W`` earlier is excluded. SQL's
-``RANGE BETWEEN INTERVAL W PRECEDING AND CURRENT ROW`` gets both edges wrong, so
-each feature is computed as the difference of two prefix aggregates::
-
-    rows prefix up to this row, ordered by (t, tiebreak)
-  - range prefix over all rows with time <= t - W
-
-Both prefixes are plain cumulative window frames over one sort per key, so the
-usual plan is one shuffle by key, one sort and the ``Window`` operators.
-
-A key may hold a large share of all rows (a settlement account). Putting all of
-its rows into one task would make that task the bottleneck, so keys above
-``hot_key_rows`` take a split path: their rows are cut into time slices of one
-day, prefixes are computed inside each slice and then shifted by the totals of
-the earlier slices, and the range prefix at ``t - W`` is looked up with a probe
-row placed at ``t - W``. Every step is partitioned by ``(key, slice)`` or by
-``(key, tiebreak)``, so no task sees a whole hot key. Both paths are exact.
+``RANGE BETWEEN INTERVAL W PRECEDING AND CURRENT ROW`` gets both edges wrong.
+
+Each row therefore enters its windows at ``t`` and leaves a window of length
+``W`` at ``t + W``, before the rows of that instant. The running sum of what
+enters and leaves is the answer at every row.
+
+A key may hold a large share of all rows (a settlement account), so the running
+sums are computed per key and slice of time. A slice is a day, or shorter if some
+window is not a whole number of days: every window is a whole number of slices.
+Each slice opens with the totals of the slices that its windows reach back to. No
+task holds more than a day of one key's rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,10 +29,9 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.parse import epoch_micros
 
-# Keys with more rows than this take the split path.
-HOT_KEY_ROWS = 2_000_000
-# Length of a time slice of a hot key.
-SLICE = timedelta(days=1)
+DAY = timedelta(days=1)
+# Order within one instant: what leaves a window goes before what enters it.
+LEAVES, ENTERS = 0, 1
 
 
 @dataclass(frozen=True)
@@ -74,156 +69,93 @@ def add_trailing_features(
     key: str = "user_id",
     ts: str = "txn_timestamp",
     tiebreak: str = "txn_id",
-    hot_key_rows: int = HOT_KEY_ROWS,
-    slice_length: timedelta = SLICE,
 ) -> DataFrame:
     """Add one column per feature to ``df``.
 
     ``(key, tiebreak)`` must identify a row. Rows with a NULL key or time get
-    NULL features. All features share one shuffle and one sort.
+    NULL features. All features share one shuffle and one sort of the rows.
     """
     if not features:
         return df
-    out_types = {f.name: _result_type(df, f.value) for f in features}
-    base = df.withColumn("__us", epoch_micros(F.col(ts)))
+    rows = df.withColumns({"__us": epoch_micros(F.col(ts)), **{
+        f"__v{i}": F.lit(None).cast("long") if f.value is None else _summable(df, f.value)
+        for i, f in enumerate(features)}}).withColumn("__valid", F.col(key).isNotNull() & F.col("__us").isNotNull())
+    length = gcd(_micros(DAY), *[_micros(f.window) for f in features])
+
+    sums = []
     for i, f in enumerate(features):
-        base = base.withColumn(f"__v{i}", F.lit(1) if f.value is None else f.value)
-
-    hot = _hot_keys(base, key, hot_key_rows)
-    if hot is None:
-        result = _per_key_path(base, features, key, tiebreak)
-    else:
-        hot_b = F.broadcast(hot)
-        cold_rows = base.join(hot_b.select(key), key, "left_anti")
-        hot_rows = base.join(hot_b, key, "inner")
-        result = _per_key_path(cold_rows, features, key, tiebreak).unionByName(
-            _split_path(hot_rows, features, key, tiebreak, slice_length)
-        )
-    for f in features:
-        result = result.withColumn(f.name, F.col(f.name).cast(out_types[f.name]))
-    return result.select(*df.columns, *[f.name for f in features])
-
-
-def _hot_keys(base: DataFrame, key: str, hot_key_rows: int) -> DataFrame | None:
-    """The keys above ``hot_key_rows``, or None when there are none.
-
-    There are at most as many as all rows divided by ``hot_key_rows``, so the
-    list stays small enough to broadcast.
-    """
-    stats = (base.where(F.col(key).isNotNull() & F.col("__us").isNotNull()).groupBy(key)
-             .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > hot_key_rows).select(key))
-    rows = stats.collect()
-    return base.sparkSession.createDataFrame(rows, stats.schema) if rows else None
+        counted = F.lit(1) if f.value is None else F.col(f"__v{i}")
+        sums += [F.count(counted).alias(f"__n{i}"), F.sum(f"__v{i}").alias(f"__s{i}")]
+    totals = rows.where("__valid").groupBy(key, _slice_start(length).alias("__slice")).agg(*sums)
+    opening = []
+    for i, f in enumerate(features):
+        reach = Window.partitionBy(key).orderBy("__slice").rangeBetween(-_micros(f.window), -1)
+        opening += [F.sum(c).over(reach).alias(c) for c in (f"__n{i}", f"__s{i}")]
+    opening = totals.select(key, "__slice", *opening)
+
+    # An opening total has no time, so it sorts before all rows of its slice.
+    running = Window.partitionBy(key, "__slice").orderBy(
+        F.col("__us").asc_nulls_first(), "__turn", tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outputs = []
+    for i, f in enumerate(features):
+        count = F.sum(f"__n{i}").over(running)
+        value = count if f.value is None else F.when(count > 0, F.sum(f"__s{i}").over(running))
+        outputs.append(F.when(F.col("__valid"), value).cast(_result_type(df, f.value)).alias(f.name))
+    changes = _changes(rows, df.columns, features, length, key, tiebreak)
+    return (changes.unionByName(opening, allowMissingColumns=True).select("*", *outputs)
+            .where(F.col("__turn") == ENTERS).select(*df.columns, *[f.name for f in features]))
 
 
-def _per_key_path(rows: DataFrame, features: list[TrailingFeature], key: str, tiebreak: str) -> DataFrame:
-    """Prefix difference inside one window partition per key.
+def _slice_start(length: int) -> Column:
+    return F.col("__us") - F.pmod("__us", F.lit(length))
 
-    All window expressions are built in a single projection, so Spark plans
-    one ``Window`` operator per ordering (rows frame on time and tiebreak,
-    range frames on time) over a single sort, whatever the number of features.
+
+def _changes(rows: DataFrame, columns: list[str], features: list[TrailingFeature], length: int, key: str,
+             tiebreak: str) -> DataFrame:
+    """Each row where it enters its windows, and once more where it leaves each of them.
+
+    Adds ``__us``, ``__turn``, ``__slice`` (its start) and per feature the
+    change in count ``__n`` and sum ``__s``. Only entering rows carry the other
+    ``columns``. Rows without a key or time are spread over made-up slices.
     """
-    by_key = Window.partitionBy(key)
-    upto_row = by_key.orderBy("__us", tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    valid = F.col(key).isNotNull() & F.col("__us").isNotNull()
-    outputs = []
-    for i, f in enumerate(features):
-        v = F.col(f"__v{i}")
-        before = by_key.orderBy("__us").rangeBetween(Window.unboundedPreceding, -_micros(f.window))
-        count = F.count(v).over(upto_row) - F.count(v).over(before)
-        if f.value is None:
-            value = count
-        else:
-            total = F.sum(v).over(upto_row) - F.coalesce(F.sum(v).over(before), F.lit(0))
-            value = F.when(count > 0, total)
-        outputs.append(F.when(valid, value).alias(f.name))
-    return rows.select("*", *outputs)
-
-
-def _split_path(
-    rows: DataFrame, features: list[TrailingFeature], key: str, tiebreak: str, slice_length: timedelta
-) -> DataFrame:
-    """Exact trailing features for hot keys without gathering a key into one task."""
-    def slice_of(us: Column) -> Column:
-        return F.floor(us / F.lit(_micros(slice_length))).cast("long")
-
-    nf = len(features)
-    vcols = [f"__v{i}" for i in range(nf)]
-    windows = sorted({_micros(f.window) for f in features})
-    real = rows.select(
-        key, tiebreak, "__us", slice_of(F.col("__us")).alias("__slice"),
-        F.lit(0).alias("__kind"), F.lit(-1).alias("__probe"), *vcols,
-    )
-    parts = [real]
-    for j, w in enumerate(windows):
-        # A probe at t - W collects the prefix over all rows with time <= t - W;
-        # it sorts after real rows of the same instant and carries no value.
-        parts.append(rows.select(
-            key, tiebreak, (F.col("__us") - F.lit(w)).alias("__us"),
-            slice_of(F.col("__us") - F.lit(w)).alias("__slice"),
-            F.lit(1).alias("__kind"), F.lit(j).alias("__probe"),
-            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in vcols],
-        ))
-    unioned = parts[0]
-    for p in parts[1:]:
-        unioned = unioned.unionByName(p)
-
-    in_slice = Window.partitionBy(key, "__slice").orderBy("__us", "__kind", tiebreak).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = unioned.select(
-        "*", *[F.sum(c).over(in_slice).alias(f"{c}_s") for c in vcols],
-        *[F.count(c).over(in_slice).alias(f"{c}_c") for c in vcols])
-
-    totals = local.groupBy(key, "__slice").agg(
-        *[F.sum(c).alias(f"{c}_ts") for c in vcols], *[F.count(c).alias(f"{c}_tc") for c in vcols])
-    earlier = Window.partitionBy(key).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        key, "__slice",
-        *[F.coalesce(F.sum(f"{c}_ts").over(earlier), F.lit(0)).alias(f"{c}_os") for c in vcols],
-        *[F.coalesce(F.sum(f"{c}_tc").over(earlier), F.lit(0)).alias(f"{c}_oc") for c in vcols],
-    )
-    prefixed = local.join(offsets, [key, "__slice"]).select(
-        key, tiebreak, "__kind", "__probe",
-        *[(F.col(f"{c}_os") + F.coalesce(F.col(f"{c}_s"), F.lit(0))).alias(f"{c}_p") for c in vcols],
-        *[(F.col(f"{c}_oc") + F.col(f"{c}_c")).alias(f"{c}_n") for c in vcols],
-    )
-
-    picks = []
-    for i, f in enumerate(features):
-        j = windows.index(_micros(f.window))
-        c = f"__v{i}"
-        is_row = F.col("__kind") == 0
-        is_probe = (F.col("__kind") == 1) & (F.col("__probe") == j)
-        picks += [
-            F.max(F.when(is_row, F.col(f"{c}_p"))).alias(f"{c}_rp"),
-            F.max(F.when(is_row, F.col(f"{c}_n"))).alias(f"{c}_rn"),
-            F.max(F.when(is_probe, F.col(f"{c}_p"))).alias(f"{c}_lp"),
-            F.max(F.when(is_probe, F.col(f"{c}_n"))).alias(f"{c}_ln"),
-        ]
-    per_row = prefixed.groupBy(key, tiebreak).agg(*picks)
-    cols = []
-    for i, f in enumerate(features):
-        c = f"__v{i}"
-        count = F.col(f"{c}_rn") - F.col(f"{c}_ln")
-        value = count if f.value is None else F.when(count > 0, F.col(f"{c}_rp") - F.col(f"{c}_lp"))
-        cols.append(value.alias(f.name))
-    per_row = per_row.select(key, tiebreak, *cols)
-    joined = rows.join(per_row, [key, tiebreak], "left")
-    return joined.select(*rows.columns, *[
-        F.when(F.col("__us").isNotNull(), F.col(f.name)).alias(f.name) for f in features])
+    def event(turn: int, window: int) -> Column:
+        fields = [F.lit(turn).alias("__turn"), (F.col("__us") + window).alias("__us")]
+        for i, f in enumerate(features):
+            value, one = F.col(f"__v{i}"), F.lit(1)
+            if turn == LEAVES:
+                value, one = (-value, -one) if _micros(f.window) == window else (F.lit(None), F.lit(0))
+            count = one if f.value is None else F.when(F.col(f"__v{i}").isNotNull(), one).otherwise(0)
+            fields += [count.cast("long").alias(f"__n{i}"), value.cast(rows.schema[f"__v{i}"].dataType).alias(f"__s{i}")]
+        return F.struct(*fields)
+
+    leaving = [event(LEAVES, w) for w in sorted({_micros(f.window) for f in features})]
+    events = rows.select(*columns, "__valid", F.inline(F.array(event(ENTERS, 0), *leaving)))
+    enters = F.col("__turn") == ENTERS
+    # Most rows count for some features only; what never entered need not leave.
+    counts = F.lit(False)
+    for i in range(len(features)):
+        counts = counts | (F.col(f"__n{i}") != 0)
+    start = F.when(F.col("__valid"), _slice_start(length)).otherwise(F.xxhash64(tiebreak))
+    return events.where(enters | (F.col("__valid") & counts)).select(
+        *[F.col(c) if c in (key, tiebreak) else F.when(enters, F.col(c)).alias(c) for c in columns],
+        *[c for c in events.columns if c not in columns], start.alias("__slice"))
+
+
+def _summable(df: DataFrame, value: Column) -> Column:
+    """``value`` in its own decimal type, else as long or double, so that its negative fits too."""
+    kind = df.select(value.alias("v")).schema["v"].dataType
+    return value if isinstance(kind, T.DecimalType) else value.cast(_result_type(df, value))
 
 
 def add_trailing_sum(df: DataFrame, *, value: str, window: timedelta, output: str,
-                     key: str = "user_id", ts: str = "txn_timestamp", tiebreak: str = "txn_id",
-                     **tuning) -> DataFrame:
+                     key: str = "user_id", ts: str = "txn_timestamp", tiebreak: str = "txn_id") -> DataFrame:
     """Trailing sum of ``value`` per ``key`` over ``(t - window, t]`` with row-level ties."""
     return add_trailing_features(df, [TrailingFeature(output, window, F.col(value))],
-                                 key=key, ts=ts, tiebreak=tiebreak, **tuning)
+                                 key=key, ts=ts, tiebreak=tiebreak)
 
 
 def add_trailing_count(df: DataFrame, *, window: timedelta, output: str,
-                       key: str = "user_id", ts: str = "txn_timestamp", tiebreak: str = "txn_id",
-                       **tuning) -> DataFrame:
+                       key: str = "user_id", ts: str = "txn_timestamp", tiebreak: str = "txn_id") -> DataFrame:
     """Trailing row count per ``key`` over ``(t - window, t]``, the row itself included."""
     return add_trailing_features(df, [TrailingFeature(output, window)],
-                                 key=key, ts=ts, tiebreak=tiebreak, **tuning)
+                                 key=key, ts=ts, tiebreak=tiebreak)

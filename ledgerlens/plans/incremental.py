@@ -48,7 +48,7 @@ def affected_rows(stored: DataFrame, new_rows: DataFrame, window: timedelta,
 
 
 def changed_alerts(stored: DataFrame, new_rows: DataFrame, users: DataFrame, days: int = 30,
-                   threshold=10000, bound: DataFrame | None = None, **tuning) -> DataFrame:
+                   threshold=10000, bound: DataFrame | None = None) -> DataFrame:
     """Alerts that are new or whose rolling total the new rows changed, with ``is_new``."""
     window = timedelta(days=days)
     rows = affected_rows(stored, new_rows, window, bound=bound)
@@ -56,7 +56,6 @@ def changed_alerts(stored: DataFrame, new_rows: DataFrame, users: DataFrame, day
         rows,
         [TrailingFeature("rolling_sum", window, F.col("txn_amount")),
          TrailingFeature("stored_sum", window, F.when(~F.col("is_new"), F.col("txn_amount")))],
-        **tuning,
     )
     limit = F.lit(Decimal(str(threshold)))
     changed = F.col("is_new") | ~F.col("stored_sum").eqNullSafe(F.col("rolling_sum"))

@@ -301,7 +301,7 @@ def reconcile_feed_with_store(txns: DataFrame, txn_feed: DataFrame) -> DataFrame
                              for c in cols]).where(F.col("txn_id").isNotNull()).distinct()
     store = txns.select(*[F.col(c).cast("decimal(16,2)") if c == "txn_amount" else F.col(c) for c in cols])
     common_store = store.join(feed.select("txn_id").distinct(), "txn_id", "left_semi")
-    common_feed = feed.join(store.select("txn_id"), "txn_id", "left_semi")
+    common_feed = feed.join(common_store.select("txn_id"), "txn_id", "left_semi")
     feed_only = common_feed.subtract(common_store).withColumn("side", F.lit("feed_only"))
     store_only = common_store.subtract(common_feed).withColumn("side", F.lit("store_only"))
     return feed_only.unionByName(store_only).select("side", *cols)
@@ -328,9 +328,8 @@ def write_bucketed(txns: DataFrame, table: str, buckets: int, key: str = "user_i
                    sort_by: tuple[str, ...] = ("user_id", "txn_timestamp")) -> None:
     """Save transactions as a catalog table bucketed by ``key`` and sorted within buckets.
 
-    A later scan of the table reports hash partitioning on ``key``, so windows
-    and joins on ``key`` (the daily rolling features, the join to users) run
-    without shuffling the table. The bucket count is fixed at write time;
+    A later scan of the table reports hash partitioning on ``key``, so a join on
+    ``key`` to a table with the same buckets (users) runs without a shuffle. The bucket count is fixed at write time;
     choose it so one bucket is a few hundred megabytes.
     """
     (txns.write.mode("overwrite").bucketBy(buckets, key).sortBy(*sort_by)

@@ -79,22 +79,22 @@ class Rule:
     threshold: object = None
 
 
-def score(txns: DataFrame, users: DataFrame, rule: Rule, **tuning) -> DataFrame:
+def score(txns: DataFrame, users: DataFrame, rule: Rule) -> DataFrame:
     """Enriched rows after the rule's pre-filter with all its features, before the predicate."""
     rows = txns.select(*TXN_COLUMNS)
     if rule.prefilter is not None:
         rows = rows.where(rule.prefilter)
     if rule.trailing:
-        rows = add_trailing_features(rows, list(rule.trailing), **tuning)
+        rows = add_trailing_features(rows, list(rule.trailing))
     enriched = _join_profile(rows, users)
     for name, expr in rule.derived:
         enriched = enriched.withColumn(name, expr)
     return enriched
 
 
-def apply_rule(txns: DataFrame, users: DataFrame, rule: Rule, **tuning) -> DataFrame:
+def apply_rule(txns: DataFrame, users: DataFrame, rule: Rule) -> DataFrame:
     """The rows the rule flags: the ten joined columns and the rule's outputs."""
-    return score(txns, users, rule, **tuning).where(rule.predicate).select(*JOINED_COLUMNS, *rule.outputs)
+    return score(txns, users, rule).where(rule.predicate).select(*JOINED_COLUMNS, *rule.outputs)
 
 
 def _money(x) -> Column:
@@ -197,8 +197,8 @@ def senior_transfer_rule(min_age: int = 65, threshold=2000) -> Rule:
     )
 
 
-def rule_rolling_volume(txns, users, days: int = 30, threshold=10000, **tuning) -> DataFrame:
-    return apply_rule(txns, users, rolling_volume_rule(days, threshold), **tuning)
+def rule_rolling_volume(txns, users, days: int = 30, threshold=10000) -> DataFrame:
+    return apply_rule(txns, users, rolling_volume_rule(days, threshold))
 
 
 def rule_large_single(txns, users, threshold=5000) -> DataFrame:
@@ -209,34 +209,34 @@ def rule_income_ratio(txns, users, ratio=0.25) -> DataFrame:
     return apply_rule(txns, users, income_ratio_rule(ratio))
 
 
-def rule_velocity(txns, users, hours: int = 24, min_count: int = 5, **tuning) -> DataFrame:
-    return apply_rule(txns, users, velocity_rule(hours, min_count), **tuning)
+def rule_velocity(txns, users, hours: int = 24, min_count: int = 5) -> DataFrame:
+    return apply_rule(txns, users, velocity_rule(hours, min_count))
 
 
 def rule_occupation_spend(txns, users, occupation: str = "unemployed", threshold=1000) -> DataFrame:
     return apply_rule(txns, users, occupation_spend_rule(occupation, threshold))
 
 
-def rule_withdrawal_spike(txns, users, days: int = 7, threshold=3000, **tuning) -> DataFrame:
-    return apply_rule(txns, users, withdrawal_spike_rule(days, threshold), **tuning)
+def rule_withdrawal_spike(txns, users, days: int = 7, threshold=3000) -> DataFrame:
+    return apply_rule(txns, users, withdrawal_spike_rule(days, threshold))
 
 
 def rule_senior_transfer(txns, users, min_age: int = 65, threshold=2000) -> DataFrame:
     return apply_rule(txns, users, senior_transfer_rule(min_age, threshold))
 
 
-def transaction_features(txns: DataFrame, users: DataFrame, **tuning) -> DataFrame:
+def transaction_features(txns: DataFrame, users: DataFrame) -> DataFrame:
     """Every enriched transaction with all rule features, from one shuffle and one sort.
 
     The 7-day withdrawal total is a trailing sum of the amount masked to
     withdrawals: other rows add nothing, so for a withdrawal it equals the sum
     over the user's withdrawals alone, and it is NULL on every other row.
     """
-    return _all_features(txns, users, **tuning).select(
+    return _all_features(txns, users).select(
         "txn_id", "user_id", "rolling_30d_sum", "txn_count_24h", "withdrawal_sum_7d", "amount_to_income_ratio")
 
 
-def _all_features(txns: DataFrame, users: DataFrame, **tuning) -> DataFrame:
+def _all_features(txns: DataFrame, users: DataFrame) -> DataFrame:
     is_withdrawal = F.col("transaction_type") == "withdrawal"
     rows = add_trailing_features(
         txns.select(*TXN_COLUMNS),
@@ -246,7 +246,6 @@ def _all_features(txns: DataFrame, users: DataFrame, **tuning) -> DataFrame:
             TrailingFeature("withdrawal_sum_7d", timedelta(days=7),
                             F.when(is_withdrawal, F.col("txn_amount"))),
         ],
-        **tuning,
     )
     return _join_profile(rows, users).select(
         *JOINED_COLUMNS,
@@ -257,14 +256,14 @@ def _all_features(txns: DataFrame, users: DataFrame, **tuning) -> DataFrame:
     )
 
 
-def all_rules_alerts(txns: DataFrame, users: DataFrame, **tuning) -> DataFrame:
+def all_rules_alerts(txns: DataFrame, users: DataFrame) -> DataFrame:
     """Every (transaction, rule) alert of the seven default rules, in one pass.
 
     The features come from one window pass; each row then carries an array of
     (rule, flagged, feature) entries that ``inline`` turns into rows, which
     are filtered, so a row flagged by several rules appears once per rule.
     """
-    e = _all_features(txns, users, **tuning)
+    e = _all_features(txns, users)
     amount, income = F.col("txn_amount"), F.col("user_income")
 
     def entry(name: str, flagged: Column, feature: Column | None) -> Column:
@@ -298,8 +297,9 @@ def alert_counts_by_rule(alerts: DataFrame) -> DataFrame:
     """
     spark = alerts.sparkSession
     names = spark.createDataFrame([(n, i) for i, n in enumerate(RULE_NAMES)], "rule_name string, ord int")
-    counts = alerts.groupBy("rule_name").agg(
-        F.count(F.lit(1)).alias("flagged_rows"), F.countDistinct("user_id").alias("flagged_users"))
+    per_user = alerts.groupBy("rule_name", "user_id").agg(F.count(F.lit(1)).alias("alerts"))
+    counts = per_user.groupBy("rule_name").agg(
+        F.sum("alerts").alias("flagged_rows"), F.count("user_id").alias("flagged_users"))
     return (
         names.join(F.broadcast(counts), "rule_name", "left")
         .select("rule_name",

@@ -1,4 +1,4 @@
-"""Trailing windows: exact edges, ties and hot-key splitting against a brute force."""
+"""Trailing windows: exact edges, ties and long histories against a brute force."""
 
 from __future__ import annotations
 
@@ -40,11 +40,9 @@ EDGE_EXPECTED = {"tx1": "6000.00", "tx2": "9999.99", "tx3": "4000.00", "tx4": "7
                  "tx6": "10000.00"}
 
 
-@pytest.mark.parametrize("hot_key_rows", [2_000_000, 1])
-def test_edges_and_ties(spark, hot_key_rows):
+def test_edges_and_ties(spark):
     df = spark.createDataFrame(EDGE_ROWS, schemas.TRANSACTIONS)
-    out = add_trailing_features(df, [TrailingFeature("s", timedelta(days=30), F.col("txn_amount"))],
-                                hot_key_rows=hot_key_rows, slice_length=timedelta(days=2))
+    out = add_trailing_features(df, [TrailingFeature("s", timedelta(days=30), F.col("txn_amount"))])
     got = {r["txn_id"]: r["s"] for r in out.collect()}
     assert got == {k: Decimal(v) for k, v in EDGE_EXPECTED.items()}
 
@@ -62,25 +60,27 @@ def _random_rows(seed: int, n: int):
     return rows
 
 
-@pytest.mark.parametrize("hot_key_rows,hours", [(2_000_000, 24), (10, 24), (1, 7)])
-def test_matches_brute_force(spark, hot_key_rows, hours):
-    rows = _random_rows(11, 240)
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_matches_brute_force(spark, seed):
+    rows = _random_rows(seed, 240)
     df = spark.createDataFrame(rows, schemas.TRANSACTIONS).repartition(5)
     feats = [
         TrailingFeature("s30", timedelta(days=30), F.col("txn_amount")),
         TrailingFeature("c24", timedelta(hours=24)),
+        TrailingFeature("c36", timedelta(hours=36)),
         TrailingFeature("w7", timedelta(days=7),
                         F.when(F.col("transaction_type") == "withdrawal", F.col("txn_amount"))),
     ]
-    out = {r["txn_id"]: r for r in add_trailing_features(
-        df, feats, hot_key_rows=hot_key_rows, slice_length=timedelta(hours=hours)).collect()}
+    out = {r["txn_id"]: r for r in add_trailing_features(df, feats).collect()}
     s30 = brute_force(rows, timedelta(days=30))
     c24 = brute_force(rows, timedelta(hours=24))
+    c36 = brute_force(rows, timedelta(hours=36))
     w7 = brute_force(rows, timedelta(days=7), lambda r: r[3] == "withdrawal")
     for r in rows:
         got = out[r[0]]
         assert got["s30"] == s30[r[0]][0]
         assert got["c24"] == c24[r[0]][1]
+        assert got["c36"] == c36[r[0]][1]
         if r[3] == "withdrawal":
             assert got["w7"] == w7[r[0]][0]
 
@@ -104,7 +104,7 @@ def test_other_users_do_not_change_sums(spark):
     assert all(a[k] == b[k] for k in a)
 
 
-def test_plan_has_one_shuffle_and_no_python(spark, small_dir):
+def test_plan_shuffles_rows_once_and_has_no_python(spark, small_dir):
     from ledgerlens.jobs import monitoring as jobs
 
     df = jobs.rule_rolling_volume(spark, small_dir)
@@ -114,10 +114,11 @@ def test_plan_has_one_shuffle_and_no_python(spark, small_dir):
         spark.read.parquet(f"{small_dir}/transactions.parquet"),
         [TrailingFeature("s", timedelta(days=30), F.col("txn_amount"))])
     text = windows._jdf.queryExecution().executedPlan().toString()
-    assert text.count("Exchange hashpartitioning") == 1
+    # The rows move once, by user and day; the other two move one total per user and day.
+    assert text.count("Exchange hashpartitioning") == 3
 
 
-def test_all_features_share_two_window_operators(spark, small_dir):
+def test_all_features_share_one_sort_of_the_rows(spark, small_dir):
     df = spark.read.parquet(f"{small_dir}/transactions.parquet")
     feats = [
         TrailingFeature("a", timedelta(days=30), F.col("txn_amount")),
@@ -125,44 +126,43 @@ def test_all_features_share_two_window_operators(spark, small_dir):
         TrailingFeature("c", timedelta(days=7), F.col("txn_amount")),
     ]
     plan = add_trailing_features(df, feats)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Window [") == 2
-    assert plan.count("Sort [") == 1
+    assert plan.count("Sort [") == 2  # the rows, and one total per user and day
 
 
-def test_bucketed_transactions_need_no_shuffle_for_windows(spark, small_dir):
-    from ledgerlens.plans.loading import write_bucketed
-    from ledgerlens.plans.monitoring import transaction_features
-
-    txns = spark.read.parquet(f"{small_dir}/transactions.parquet")
-    write_bucketed(txns, "bucketed_transactions", 8)
-    table = spark.table("bucketed_transactions")
-    out = add_trailing_features(table, [TrailingFeature("s", timedelta(days=30), F.col("txn_amount"))])
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning" not in plan
-    expected = {r["txn_id"]: r["s"] for r in add_trailing_features(
-        txns, [TrailingFeature("s", timedelta(days=30), F.col("txn_amount"))]).collect()}
-    assert {r["txn_id"]: r["s"] for r in out.collect()} == expected
-    users = spark.read.parquet(f"{small_dir}/users.parquet")
-    assert transaction_features(table, users).count() == transaction_features(txns, users).count()
+def test_busy_account_is_spread_over_tasks(spark):
+    """One account holds every row; its windows are still computed in many partitions."""
+    start = datetime(2025, 1, 1)
+    rows = [(f"t{i:04d}", "U1", Decimal(1), "x", start + timedelta(hours=8 * i)) for i in range(900)]
+    out = add_trailing_features(spark.createDataFrame(rows, schemas.TRANSACTIONS),
+                                [TrailingFeature("n", timedelta(days=30))])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(sizes) == 900 and max(sizes) < 300
+    assert max(r["n"] for r in out.collect()) == 90
 
 
-def test_window_partitioning_is_reused_by_the_user_join(spark, small_dir):
-    from ledgerlens.plans.monitoring import transaction_features
+def test_bucketed_tables_join_without_a_shuffle(spark, small_dir):
+    from ledgerlens.plans.loading import write_bucketed
+    from ledgerlens.plans.monitoring import enrich_transactions, transaction_features
 
     txns = spark.read.parquet(f"{small_dir}/transactions.parquet")
     users = spark.read.parquet(f"{small_dir}/users.parquet")
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    before = {k: spark.conf.get(k) for k in settings}
+    write_bucketed(txns, "bucketed_transactions", 8)
+    write_bucketed(users, "bucketed_users", 8, sort_by=("user_id",))
+    table, people = spark.table("bucketed_transactions"), spark.table("bucketed_users")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        plan = transaction_features(txns, users)._jdf.queryExecution().executedPlan().toString()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = enrich_transactions(table, people)._jdf.queryExecution().executedPlan().toString()
     finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
-    # One exchange of transactions for the windows, one of users for the join; none after the windows.
-    assert plan.count("Exchange hashpartitioning(user_id") == 2
-    assert "SortMergeJoin" in plan
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    expected = {tuple(r) for r in transaction_features(txns, users).collect()}
+    assert {tuple(r) for r in transaction_features(table, people).collect()} == expected
 
 
 def test_long_history_and_a_stray_old_date(spark):
@@ -170,7 +170,14 @@ def test_long_history_and_a_stray_old_date(spark):
     rows.append(("old", "U1", Decimal("7"), "x", datetime(1970, 1, 2)))
     df = spark.createDataFrame(rows, schemas.TRANSACTIONS)
     want = {k: v[0] for k, v in brute_force(rows, timedelta(days=30)).items()}
-    for hot_key_rows in (2_000_000, 1):
-        out = add_trailing_features(df, [TrailingFeature("s", timedelta(days=30), F.col("txn_amount"))],
-                                    hot_key_rows=hot_key_rows)
-        assert {r["txn_id"]: r["s"] for r in out.collect()} == want
+    out = add_trailing_features(df, [TrailingFeature("s", timedelta(days=30), F.col("txn_amount"))])
+    assert {r["txn_id"]: r["s"] for r in out.collect()} == want
+
+
+def test_rows_without_key_or_time_stay_with_null_features(spark):
+    rows = [("a", None, Decimal("5.00"), "x", datetime(2026, 1, 1)), ("b", "U1", Decimal("5.00"), "x", None),
+            ("c", "U1", Decimal("5.00"), "x", datetime(2026, 1, 1))]
+    out = add_trailing_features(spark.createDataFrame(rows, schemas.TRANSACTIONS), [
+        TrailingFeature("s", timedelta(days=30), F.col("txn_amount")), TrailingFeature("n", timedelta(days=1))])
+    assert {r["txn_id"]: (r["s"], r["n"]) for r in out.collect()} == {
+        "a": (None, None), "b": (None, None), "c": (Decimal("5.00"), 1)}

@@ -1,4 +1,4 @@
-"""Property test: trailing features equal a brute force for any rows, partitioning and path."""
+"""Property test: trailing features equal a brute force for any rows and partitioning."""
 
 from __future__ import annotations
 
@@ -31,11 +31,10 @@ def brute(rows, window):
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(row, min_size=1, max_size=40), st.integers(min_value=1, max_value=6), st.booleans())
-def test_trailing_features_property(spark, raw, partitions, force_split):
+@given(st.lists(row, min_size=1, max_size=40), st.integers(min_value=1, max_value=6))
+def test_trailing_features_property(spark, raw, partitions):
     rows = [(f"t{i:03d}", u, Decimal(c) / 100, "x", BASE + timedelta(hours=h)) for i, (u, h, c) in enumerate(raw)]
     df = spark.createDataFrame(rows, schemas.TRANSACTIONS).repartition(partitions)
     feats = [TrailingFeature("s", timedelta(hours=24), F.col("txn_amount")), TrailingFeature("n", timedelta(hours=24))]
-    tuning = {"hot_key_rows": 1, "slice_length": timedelta(hours=5)} if force_split else {}
-    got = {r["txn_id"]: (r["s"], r["n"]) for r in add_trailing_features(df, feats, **tuning).collect()}
+    got = {r["txn_id"]: (r["s"], r["n"]) for r in add_trailing_features(df, feats).collect()}
     assert got == brute(rows, timedelta(hours=24))
