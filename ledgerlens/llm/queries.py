@@ -14,9 +14,10 @@ from ledgerlens.llm.minhash import near_duplicates
 from ledgerlens.llm.mixture import plan_mixture
 from ledgerlens.llm.pseudonyms import pseudonymize
 from ledgerlens.llm.quality import PER_LABEL, quality_score, train_quality_model
-from ledgerlens.llm.samples import balanced_sample, fold
+from ledgerlens.llm.samples import balanced_sample, draw_balanced, fold
 from ledgerlens.llm.score_lists import top_scores
 from ledgerlens.llm.sharding import assign_shards
+from ledgerlens.llm.tables import materialize
 from ledgerlens.llm.vector_links import linked_vectors
 from ledgerlens.sources import read_table
 
@@ -61,9 +62,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, by a model that never saw the labels of one third."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where("quality is not null").where(fold("doc_id", 3) != 1)
-    known = docs.join(labels.select("doc_id", "quality"), "doc_id").select(
-        F.col("doc_id").alias("id"), F.col("quality").alias("label"), "text", F.col("n_chars").alias("length"))
-    model = train_quality_model(*balanced_sample(known, PER_LABEL))
+    drawn, counts = draw_balanced(labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")), PER_LABEL)
+    # Written first, the few drawn labels have a known size, and the texts need no shuffle to meet them.
+    sample = docs.select(F.col("doc_id").alias("id"), "text", F.col("n_chars").alias("length")).join(
+        materialize(drawn, "drawn-labels"), "id")
+    model = train_quality_model(sample.orderBy("id").toPandas(), counts)
     scored = docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"),
                          quality_score(F.col("text"), F.col("n_chars"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

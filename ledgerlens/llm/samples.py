@@ -12,16 +12,21 @@ def fold(id_column: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(folds))
 
 
-def balanced_sample(rows: DataFrame, per_label: int) -> tuple[pd.DataFrame, dict]:
+def draw_balanced(rows: DataFrame, per_label: int) -> tuple[DataFrame, dict]:
     """About ``per_label`` rows of each label of ``rows(id, label, ...)``, and all labels' counts.
 
     Rows are chosen by a hash of their ids, so the choice does not depend on
-    their order or partitions. Only this sample and one count per label reach
-    the caller.
+    their order or partitions. Only one count per label reaches the caller.
     """
     counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not counts:
-        return rows.limit(0).toPandas(), counts
+        return rows.limit(0), counts
     share = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(1.0, per_label / n))])
     drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003.0
-    return rows.where(drawn < share[F.col("label")]).orderBy("id").toPandas(), counts
+    return rows.where(drawn < share[F.col("label")]), counts
+
+
+def balanced_sample(rows: DataFrame, per_label: int) -> tuple[pd.DataFrame, dict]:
+    """The rows of ``draw_balanced`` in the order of their ids, as a local table."""
+    drawn, counts = draw_balanced(rows, per_label)
+    return drawn.orderBy("id").toPandas(), counts
