@@ -28,7 +28,22 @@ NATIONAL = _START + r"\d{3}-\d\d-\d{4}(?!-?\d)" + _END
 PHONE = r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}" + _END
 CARD = _START + r"\d(?:[ -]?\d){12,18}" + _END
 TOKEN = _START + r"(?=[0-9a-fA-F]{0,63}\d)(?=[0-9a-fA-F]{0,63}[a-fA-F])[0-9a-fA-F]{32,64}" + _END
-ANY = "|".join((EMAIL, IP, DATE, NATIONAL, PHONE, CARD, TOKEN))
+BEFORE_CARDS = "|".join((EMAIL, IP, DATE, NATIONAL, PHONE))
+
+# Where card numbers are looked for: numbers with one space or hyphen between them, 13 digits or
+# more in all. The row of numbers ends where other personal data, an expiry date or a time begins.
+NUMBERS = (_START + r"(?=\d(?:[ -]?\d){12})\d++" + _END
+           + rf"(?:[ -](?!{IP}|{DATE}|{NATIONAL}|{PHONE}|\d\d?[/:]\d)\d++{_END})*+")
+
+
+def _card_start(*groupings: tuple[int, ...]) -> str:
+    """Matches before a number written in one of these groups, and captures it; a year is no first group."""
+    written = "|".join(mark.join(rf"\d{{{size}}}" for size in sizes) for sizes in groupings for mark in " -")
+    return _START + rf"(?!(?:19|20)\d\d[ -])(?=(\d{{13,19}}|{written}){_END})"
+
+
+USUAL_CARD = _card_start((4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 4, 5), (4, 3, 3, 3), (6, 13))
+LONG_CARD = _card_start((4, 4, 4, 4, 3))
 
 
 def _whole(pattern: str) -> str:
@@ -97,6 +112,23 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
 
 
+def _personal_data(text: Column) -> Column:
+    """The pattern of all personal data in a text, with the valid card numbers that stand in it.
+
+    Only the check digit tells where a card number ends and a number beside it
+    begins, so the numbers are checked first. Of valid ones that begin at the
+    same place, 16 digits in fours come before 19, and both before a whole row
+    of numbers in other groups.
+    """
+    rows = F.regexp_extract_all(text, F.lit(NUMBERS), F.lit(0))
+    lines = F.array_join(rows, "\n")
+    written = F.concat(*[F.regexp_extract_all(lines, F.lit(start), F.lit(1)) for start in (USUAL_CARD, LONG_CARD)], rows)
+    cards = F.filter(F.array_distinct(written), lambda c: c.rlike(_whole(CARD)) & (_check_sum(_digits(c)) % 10 == 0))
+    return F.transform(F.array(cards), lambda c: F.when(F.size(c) > 0, F.concat(
+        F.lit(f"{BEFORE_CARDS}|{_START}(?:"), F.array_join(c, "|"), F.lit(f"){_END}|{TOKEN}")))
+        .otherwise(f"{BEFORE_CARDS}|{TOKEN}"))[0]
+
+
 def _card(value: Column, key: str) -> Column:
     payload = permute_digits(F.substr(_digits(value), F.lit(1), F.length(_digits(value)) - 1), key, "card")
     return F.transform(F.array(payload), lambda p: _refill(
@@ -175,15 +207,18 @@ def pseudonymize(docs: DataFrame, key: str, *, text_col: str = "text", found: st
 
     Replaced are e-mail addresses, IP addresses, dates that exist, national ids,
     phone numbers, card numbers with a right check digit (the pseudonym has one
-    too) and access tokens. Other text stays as it is, letter for letter,
-    numbers that fail their check included. With ``found``, a column of that
+    too) and access tokens. A card number may stand beside other numbers if it
+    is unbroken or in usual groups, and may have any groups if it stands alone.
+    Other text stays as it is, letter for letter, numbers that fail their check
+    included. With ``found``, a column of that
     name lists each replaced value's ``kind, start, length, pseudonym``; start
     counts characters from 1 in the original text.
 
     Null texts stay null, empty ones empty; no row is added or removed, and all
     other columns are kept.
     """
-    text, any_, pieces, values = F.col(f"`{text_col}`"), F.lit(ANY), free_name(docs, "pieces"), free_name(docs, "values")
+    text, pieces, values = F.col(f"`{text_col}`"), free_name(docs, "pieces"), free_name(docs, "values")
+    pattern = free_name(docs, "pattern")
 
     def replaced(value: Column) -> Column:
         kind = name = None
@@ -194,9 +229,9 @@ def pseudonymize(docs: DataFrame, key: str, *, text_col: str = "text", found: st
         return F.struct(value.alias("value"), name.alias("kind"), kind.alias("pseudonym"))
 
     likely = text.rlike("[0-9@]")
-    split = docs.withColumns({
-        pieces: F.when(likely, F.split(text, ANY, -1)),
-        values: F.when(likely, F.transform(F.regexp_extract_all(text, any_, F.lit(0)), replaced))})
+    split = docs.withColumn(pattern, F.when(likely, _personal_data(text))).withColumns({
+        pieces: F.split(text, F.col(pattern), -1),
+        values: F.transform(F.regexp_extract_all(text, F.col(pattern), F.lit(0)), replaced)})
     new_text = F.when(F.size(values) > 0, F.array_join(F.zip_with(
         pieces, values, lambda piece, v: F.concat(piece, F.coalesce(v["pseudonym"], v["value"], F.lit("")))), "")).otherwise(text)
     columns = [new_text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != found]

@@ -164,6 +164,36 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert pseudonymize(df, "other").first().text != out[0].text
 
 
+# Test card numbers, reserved addresses and invented phone numbers, beside other numbers made up for the test.
+NEIGHBOURS = [
+    ("4111 1111 1111 1111 123", {"4111 1111 1111 1111": "card"}),
+    ("4111111111111111 12/27", {"4111111111111111": "card"}),
+    ("qty 2 4111111111111111", {"4111111111111111": "card"}),
+    ("2024 4111-1111-1111-1111 3782 822463 10005 7", {"4111-1111-1111-1111": "card", "3782 822463 10005": "card"}),
+    ("4111111111111111 192.0.2.7", {"4111111111111111": "card", "192.0.2.7": "ip"}),
+    ("4111111111111111 5555 5555 5555 4444", {"4111111111111111": "card", "5555 5555 5555 4444": "card"}),
+    ("2024 555-123-4567", {"555-123-4567": "phone"}),
+    ("2025 555-123-4567, 2026 555-123-4567", {"555-123-4567": "phone"}),
+    ("41111111 11111111 or 41 11-11 11 1111 1111", {"41111111 11111111": "card", "41 11-11 11 1111 1111": "card"}),
+    ("6212 3456 7890 0000 003 88", {"6212 3456 7890 0000 003": "card"}),
+    ("4111 1111 1111 1112 123 2010 2011 2012 2013 2014 2015", {}),
+]
+
+
+def test_numbers_beside_personal_data_stay_outside(spark):
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(NEIGHBOURS)], "id int, text string")
+    out = {r.id: r for r in pseudonymize(df, "secret", found="found").collect()}
+    for i, (text, expected) in enumerate(NEIGHBOURS):
+        assert {text[s.start - 1:s.start - 1 + s.length]: s.kind for s in out[i].found} == expected, text
+        left, new = text, out[i].text
+        for span in out[i].found:
+            value = text[span.start - 1:span.start - 1 + span.length]
+            assert value not in new
+            left = left.replace(value, "#")
+            new = new.replace(span.pseudonym, "#")
+        assert new == left
+
+
 def test_digit_permutation_is_one_to_one(spark):
     from ledgerlens.llm.pseudonyms import permute_digits
 
