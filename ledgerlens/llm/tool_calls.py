@@ -64,9 +64,9 @@ def _depths(calls: DataFrame) -> DataFrame:
     waiting = needs.select("conv_id", "call_id").distinct()
     while not settled.isEmpty() and not waiting.isEmpty():
         depth += 1
-        before = done.select("conv_id", F.col("call_id").alias("needed"), F.col("at").alias("after"))
+        before = done.select("conv_id", F.col("call_id").alias("needed"), F.col("depth").alias("below"), F.col("at").alias("after"))
         ready = (needs.join(waiting, ["conv_id", "call_id"], "left_semi").join(before, ["conv_id", "needed"], "left")
-                 .groupBy("conv_id", "call_id").agg(F.max("after").alias("after"), F.bool_and(F.col("after").isNotNull()).alias("all"))
+                 .groupBy("conv_id", "call_id").agg(F.max("after").alias("after"), F.bool_and(F.col("below").isNotNull()).alias("all"))
                  .where("all"))
         settled = materialize(ready.join(calls.select("conv_id", "call_id", "turn"), ["conv_id", "call_id"])
                               .select("conv_id", "call_id", F.lit(depth).alias("depth"), F.greatest("turn", "after").alias("at")),
@@ -92,18 +92,20 @@ def format_tool_chats(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Da
     Calls and results with a null id are unanswered and orphans. Rows with a
     null conversation are kept in one of their own. Extra columns are not read.
     """
-    rows = materialize(messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id"), "messages")
+    # The number of a row tells it from others with the same id and turn, equal ones included.
+    rows = materialize(messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id",
+                                       F.monotonically_increasing_id().alias("row")), "messages")
     rows = rows.withColumns({"null_conv": F.col("conv_id").isNull(), "conv_id": F.coalesce("conv_id", F.lit(0))})
     conversation = ["null_conv", "conv_id"]
     rows = rows.withColumn("conv_id", F.struct(*conversation))
-    calls = rows.select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call")).select(
-        "conv_id", "turn", "place", F.col("call.id").alias("call_id"), F.col("call.name").alias("name"),
+    calls = rows.select("conv_id", "turn", "row", F.posexplode("tool_calls").alias("place", "call")).select(
+        "conv_id", "turn", "row", "place", F.col("call.id").alias("call_id"), F.col("call.name").alias("name"),
         F.col("call.arguments").alias("arguments"))
-    results = rows.where("role = 'tool'").select("conv_id", "turn", F.col("tool_call_id").alias("call_id"), "text")
-    order = F.struct("turn", "place", "name", "arguments")
+    results = rows.where("role = 'tool'").select("conv_id", "turn", F.col("tool_call_id").alias("call_id"), "text", "row")
+    order = F.struct("turn", "place", "name", "arguments", "row")
     first = materialize(calls.where("call_id is not null").groupBy("conv_id", "call_id")
                         .agg(F.min(order).alias("c"), F.count("*").alias("times")).select("conv_id", "call_id", "c.*", "times"), "calls")
-    answers = results.where("call_id is not null").groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "text")).alias("answer"))
+    answers = results.where("call_id is not null").groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "text", "row")).alias("answer"))
     linked = materialize(_depths(first).join(answers.hint("shuffle_hash"), ["conv_id", "call_id"], "left"), "linked")
 
     def record(**fields: Column) -> Column:
@@ -131,12 +133,11 @@ def format_tool_chats(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Da
     answered = result_rows(linked.where("answer is not null").withColumn("text", F.col("answer.text")).withColumn("at", F.coalesce("at", "turn")),
                            "linked", "at", F.coalesce("depth", F.lit(0)), "turn", F.col("place"))
     # Whatever the first call and its first answer leave over.
-    key = ["conv_id", "call_id", "turn", "place"]
-    again = calls.join(first.select(*key), key, "left_anti")
+    again = calls.join(first.select("row", "place"), ["row", "place"], "left_anti")
     again = call_rows(again, F.when(F.col("call_id").isNull(), "unanswered").otherwise("repeated"), F.col("turn"), F.lit(0))
     unlinked = results.join(first.select("conv_id", "call_id"), ["conv_id", "call_id"], "left_anti")
     orphans = result_rows(unlinked, "orphan", "turn", F.lit(0), "turn", F.lit(0))
-    later = results.join(linked.select("conv_id", "call_id", F.col("answer.turn").alias("answered")), ["conv_id", "call_id"])
-    later = result_rows(later.where("turn > answered"), "repeated", "turn", F.lit(0), "turn", F.lit(0))
+    later = results.join(linked.select("conv_id", "call_id", F.col("answer.row").alias("answered")), ["conv_id", "call_id"])
+    later = result_rows(later.where("row <> answered"), "repeated", "turn", F.lit(0), "turn", F.lit(0))
     out = plain.union(known).union(answered).union(again).union(orphans).union(later)
     return out.withColumn("conv_id", F.when(~F.col("conv_id.null_conv"), F.col("conv_id.conv_id")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -171,6 +172,25 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert format_tool_chats(df.where("false"), SCHEMAS).count() == 0
 
 
+def test_calls_and_results_that_share_id_and_turn_are_all_kept(spark):
+    schema = ("conv_id long, turn int, role string, text string, "
+              "tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
+    one, other = ("c", "add", '{"a":1,"b":2}'), ("c", "add", '{"a":5,"b":2}')
+    chats = [  # made up for the test
+        (1, 1, "assistant", None, [one], None), (1, 1, "assistant", None, [other], None), (1, 1, "assistant", None, [one, one], None),
+        (1, 2, "tool", "3", None, "c"), (1, 2, "tool", "7", None, "c"), (1, 2, "tool", "3", None, "c"), (1, None, "tool", "9", None, "d"),
+        (2, None, "assistant", None, [("e", "add", '{"a":"$d"}'), ("d", "add", "{}")], None),
+        (2, None, "tool", "4", None, "d"), (2, 5, "tool", "4", None, "d"), (2, None, "tool", "4", None, "d"),
+    ]
+    rows = format_tool_chats(spark.createDataFrame(chats, schema), SCHEMAS).where("kind <> 'message'").collect()
+    assert Counter((r.conv_id, r.kind, r.call_id, r.status) for r in rows) == {
+        (1, "call", "c", "linked"): 1, (1, "call", "c", "repeated"): 3,
+        (1, "result", "c", "linked"): 1, (1, "result", "c", "repeated"): 2, (1, "result", "d", "orphan"): 1,
+        (2, "call", "d", "linked"): 1, (2, "call", "e", "unanswered"): 1,
+        (2, "result", "d", "linked"): 1, (2, "result", "d", "repeated"): 2}
+    assert Counter(json.loads(r.record)["content"] for r in rows if r.kind == "result") == {"3": 2, "7": 1, "9": 1, "4": 3}
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_pipeline_stages(spark, data_root, folder):
     path = os.path.join(data_root, folder)
