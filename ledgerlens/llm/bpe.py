@@ -151,9 +151,6 @@ class WordTokenizer:
 
     def _learn(self, runs: set[str]) -> None:
         """Encode runs not met before."""
-        for known, most in ((self.words, KEPT_RUNS), (self.runs, KEPT_RUNS)):
-            if len(known) > most:
-                known.clear()
         pieces = {run: self._pieces(run) for run in runs}
         by_length: dict[int, list[str]] = {}
         for word in {p for found in pieces.values() for p in found if isinstance(p, str)}.difference(self.words):
@@ -175,11 +172,13 @@ class WordTokenizer:
                 letters += len(texts[last])
                 last += 1
             runs = [_RUN.findall(text) for text in texts[first:last]]
+            # Forgetting comes first, so that no run of this chunk is dropped before its lookup.
+            for known in (self.words, self.runs):
+                if len(known) > KEPT_RUNS:
+                    known.clear()
             fresh = set().union(*runs).difference(self.runs)
             if fresh:
                 self._learn(fresh)
-                # Forgetting may have dropped runs that this chunk still needs.
-                self._learn(missing) if (missing := set().union(*runs).difference(self.runs)) else None
             ids = self.runs.__getitem__
             for found in runs:
                 yield np.frombuffer(b"".join(map(ids, found)), dtype=np.int32)

@@ -100,6 +100,14 @@ def test_tokens_equal_the_library(spark, data_root):
     assert df.where("false").select(bpe.encode(F.col("text"), path)).count() == 0
 
 
+def test_a_text_with_more_new_runs_than_are_kept(monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_RUNS", 3)
+    path = queries.tokenizer_path()
+    ours, library = bpe.WordTokenizer.from_file(path), Tokenizer.from_file(path)
+    for text in ("one two three four five", "one six seven eight nine ten", "ten one"):
+        assert [ids.tolist() for ids in ours.encode_all([text])] == [library.encode(text, add_special_tokens=False).ids]
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
