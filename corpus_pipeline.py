@@ -27,11 +27,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates: five-word shingles, similarity 0.8 or more.
 
-    Documents without words, or with a null id, are in no group. Of repeated
-    rows with one id and text, one stays.
+    Documents without words, or with a null id, are in no group. Different texts
+    that share an id are documents of their own. Of repeated rows with one id
+    and text, one stays.
     """
     found = materialize(near_duplicates(docs), "near-duplicates")
-    kept = docs.join(found.where("not kept").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    key = free_name(docs, "text_key")
+    copies = found.where("not kept").select(F.col("id").alias("doc_id"), F.col("text_key").alias(key)).distinct()
+    kept = docs.withColumn(key, F.xxhash64("text")).join(copies, ["doc_id", key], "left_anti")
     repeated = found.where("kept and id is not null").groupBy("id").count().where("count > 1")
     if not repeated.isEmpty():
         ids = repeated.select(F.col("id").alias("doc_id"))

@@ -137,7 +137,10 @@ def linked_sets(values: np.ndarray, bounds: np.ndarray, threshold: Fraction) ->
 
 
 def _links(groups: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Edges ``a, b`` that connect, within each group, exactly the documents linked there."""
+    """Edges ``a, b`` that connect, within each group, exactly the documents linked there.
+
+    The ends are structs ``id, text_key``, as several texts may share an id.
+    """
     half = GROUP_ROWS // 2
     sizes = groups.groupBy("pivot").agg(F.ceil(F.count("*") / half).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -155,22 +158,26 @@ def _links(groups: DataFrame, texts: DataFrame, words: int, threshold: Fraction)
         sizes = np.concatenate([np.diff(at) for _, at in sets])
         component = linked_sets(np.concatenate([values for values, _ in sets]),
                                 np.concatenate(([0], np.cumsum(sizes))), threshold)
-        ids = frame["id"].to_numpy()
+        ids, keys = frame["id"].to_numpy(), frame["text_key"].to_numpy()
         linked = component != np.arange(len(component))
-        return pd.DataFrame({"a": ids[component[linked]], "b": ids[linked]})
+        first = component[linked]
+        return pd.DataFrame({"a": ids[first], "a_text": keys[first], "b": ids[linked], "b_text": keys[linked]})
 
-    schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
-    return placed.join(texts, "id").groupBy("pivot", "pair").applyInPandas(compare, schema)
+    schema = T.StructType([T.StructField("a", id_type), T.StructField("a_text", T.LongType()),
+                           T.StructField("b", id_type), T.StructField("b_text", T.LongType())])
+    edges = placed.join(texts, "id").groupBy("pivot", "pair").applyInPandas(compare, schema)
+    return edges.select(*[F.struct(F.col(end).alias("id"), F.col(f"{end}_text").alias("text_key")).alias(end) for end in "ab"])
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, words: int = 5,
                     threshold: Fraction | float = Fraction(4, 5)) -> DataFrame:
-    """Find near-duplicate documents: ``id, n_shingles, component, kept`` for every row.
+    """Find near-duplicate documents: ``id, text_key, n_shingles, component, kept`` for every row.
 
     Two documents are linked when the Jaccard similarity of their sets of
     ``words``-word shingles is ``threshold`` or more; links are confirmed on the
     full sets. ``component`` is the smallest id reachable over links, ``kept``
-    tells whether that is the row's own id.
+    tells whether the row is the one with that id. ``text_key`` is the
+    ``xxhash64`` of the text; it tells apart different texts that share an id.
 
     A null or word-free text has an empty set and is linked with nothing. A row
     with a null id is never linked: its component is null and it is kept.
@@ -187,11 +194,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                           .select("p1", "p2", "n", "first.*"), "classes")
     groups = materialize(_meetings(classes, bands), "groups")
     wanted = groups.select("id").distinct().join(classes.select("id", "text_key"), "id")
-    texts = materialize(rows.join(wanted, ["id", "text_key"]).select("id", "text").dropDuplicates(["id"]), "texts")
+    texts = materialize(rows.join(wanted, ["id", "text_key"]).select("id", "text_key", "text")
+                        .dropDuplicates(["id", "text_key"]), "texts")
     found = connected_components(_links(groups, texts, words, threshold))
-    named = classes.join(found, classes["id"] == found["node"], "left").select(
-        "p1", "p2", "n", F.coalesce("component", "id").alias("component"))
+    found = found.select("node.id", "node.text_key", F.col("component.id").alias("component"),
+                         F.col("component.text_key").alias("first_text"))
+    named = classes.join(found, ["id", "text_key"], "left").select(
+        "p1", "p2", "n", F.coalesce("component", "id").alias("component"), F.coalesce("first_text", "text_key").alias("first_text"))
+    alone = F.col("id").isNull() | F.col("component").isNull()
     return (sketches.join(named, ["p1", "p2", "n"], "left")
-            .select("id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component"))
-            .withColumn("kept", F.coalesce(F.col("id") == F.col("component"), F.lit(True))))
+            .select("id", "text_key", F.col("n").alias("n_shingles"),
+                    F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component"),
+                    (alone | ((F.col("id") == F.col("component")) & (F.col("text_key") == F.col("first_text")))).alias("kept")))

@@ -191,6 +191,15 @@ def test_calls_and_results_that_share_id_and_turn_are_all_kept(spark):
     assert Counter(json.loads(r.record)["content"] for r in rows if r.kind == "result") == {"3": 2, "7": 1, "9": 1, "4": 3}
 
 
+def test_different_texts_that_share_an_id_are_compared_on_their_own(spark):
+    one, two = (" ".join(f"{word}{i}" for i in range(60)) for word in ("a", "b"))
+    rows = [(1, one), (2, one), (2, "clean text of its own"), (3, one + " end"), (3, two), (4, two + " end"), (3, "a third"),
+            (5, "c " + two), (3, two), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (2, "clean text of its own"), (3, two), (3, "a third"), (None, one)])
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_pipeline_stages(spark, data_root, folder):
     path = os.path.join(data_root, folder)
