@@ -22,7 +22,6 @@ SUBWORD_BYTES = (2, 3, 4, 5)
 BUCKET_BITS = 16
 DIMENSIONS = 16
 PER_LANGUAGE = 1500  # training documents of each language at most, about
-LONGEST_TRAINING_TEXT = 20_000  # characters that a training document adds at most
 UNKNOWN = "und"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -80,10 +79,10 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _windows(texts: list[str], rng: np.random.Generator) -> list[str]:
-    """Random stretches of 1 to 200 words of each text, so that short texts are learned as well."""
+    """Random stretches of 1 to 200 words from anywhere in each text, so that short texts are learned as well."""
     out = []
     for text in texts:
-        words = text[:LONGEST_TRAINING_TEXT].split()
+        words = text.split()
         for most in (4, 30, 200):
             length = int(rng.integers(1, most + 1))
             first = int(rng.integers(0, max(1, len(words) - length + 1)))

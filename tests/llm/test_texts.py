@@ -130,6 +130,16 @@ def test_languages_of_odd_texts(spark):
     assert {r.g.lang for r in df.select(identify(F.col("text"), untrained).alias("g")).collect()} == {"und"}
 
 
+def test_late_parts_of_long_texts_are_learned(spark):
+    import pandas as pd
+
+    late = {"en": "the cat and the dog ", "de": "der hund und die katze "}
+    sample = pd.DataFrame([("0 " * 10_000 + words * 6_000, lang) for lang, words in late.items()] * 30, columns=["text", "label"])
+    df = spark.createDataFrame([("en", "the dog and the cat"), ("de", "die katze und der hund")], "lang string, text string")
+    got = df.select("lang", identify(F.col("text"), train_language_model(sample)).alias("g")).collect()
+    assert all(r.g.lang == r.lang and r.g.score > 0.9 for r in got)
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
