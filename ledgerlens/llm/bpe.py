@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,9 +22,8 @@ from tokenizers import Tokenizer
 
 SHORT_WORD = 32  # bytes up to which a word is merged by scanning its array of ranks
 KEPT_RUNS = 600_000  # words, and runs of text, whose ids a worker remembers
-CHUNK_LETTERS = 1 << 20  # text whose runs are looked up together
+CHUNK_BYTES = 1 << 22  # text whose runs are looked up together
 _NO_RANK = np.int32(2**31 - 1)
-_RUN = re.compile(r"[^ \t\n\r\f\v]+")
 # Vocabularies write a byte that has no visible character as a letter from U+0100 on, in order.
 _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SHOWN = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN)}
@@ -137,6 +137,8 @@ class WordTokenizer:
 
     def _pieces(self, run: str) -> list[str | int]:
         """The words of a run, one letter per byte, and the ids of special tokens in it."""
+        if not run:  # white space at an end of a text
+            return []
         if run.isprintable() and max(run) < "\u0250" and "<|" not in run:
             # For Latin letters the rules below come to this, and it is much faster.
             words = self.latin_words(run.lower())
@@ -163,26 +165,39 @@ class WordTokenizer:
         for run, found in pieces.items():
             self.runs[run] = b"".join([self.words[p] if isinstance(p, str) else np.int32(p).tobytes() for p in found])
 
-    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def encode_column(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each whole text; strings of special tokens become their ids."""
-        first = 0
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        parts, first = [pa.array([], pa.list_(pa.int32()))], 0
         while first < len(texts):
-            last, letters = first, 0
-            while last < len(texts) and (last == first or letters + len(texts[last]) <= CHUNK_LETTERS):
-                letters += len(texts[last])
-                last += 1
-            runs = [_RUN.findall(text) for text in texts[first:last]]
-            # Forgetting comes first, so that no run of this chunk is dropped before its lookup.
-            for known in (self.words, self.runs):
-                if len(known) > KEPT_RUNS:
-                    known.clear()
-            fresh = set().union(*runs).difference(self.runs)
-            if fresh:
-                self._learn(fresh)
-            ids = self.runs.__getitem__
-            for found in runs:
-                yield np.frombuffer(b"".join(map(ids, found)), dtype=np.int32)
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, side="right")))
+            parts.append(self._encode_chunk(texts.slice(first, last - first)))
             first = last
+        return pa.concat_arrays(parts)
+
+    def _encode_chunk(self, texts: pa.Array) -> pa.ListArray:
+        """Cut texts into runs, look up each distinct run once and lay its ids out wherever it stands."""
+        runs = pc.ascii_split_whitespace(texts)
+        coded = runs.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        # Forgetting comes first, so that no run of this chunk is dropped before its lookup.
+        for known in (self.words, self.runs):
+            if len(known) > KEPT_RUNS:
+                known.clear()
+        fresh = set(distinct).difference(self.runs)
+        if fresh:
+            self._learn(fresh)
+        found = [self.runs[run] for run in distinct]
+        ids = np.frombuffer(b"".join(found), dtype=np.int32)
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        start = np.cumsum(size) - size
+        run = coded.indices.to_numpy()
+        count = size[run]
+        end = np.concatenate(([0], np.cumsum(count)))
+        at = np.repeat(start[run] - end[:-1], count) + np.arange(end[-1])
+        bounds = runs.offsets.to_numpy() - runs.offsets[0].as_py()
+        return pa.ListArray.from_arrays(pa.array(end[bounds], pa.int32()), pa.array(ids[at], pa.int32()))
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens joined by spaces, special ones and word ends included."""
@@ -203,9 +218,7 @@ def encode(text: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        found = list(WordTokenizer.shared(description).encode_all(texts.fill_null("").to_pylist()))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()),
-                                        pa.array(np.concatenate(found) if found else [], pa.int32()))
+        return WordTokenizer.shared(description).encode_column(texts.fill_null(""))
 
     return ids_of(text)
 

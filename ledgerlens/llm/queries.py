@@ -12,6 +12,7 @@ from ledgerlens.llm import bpe
 from ledgerlens.llm.language import PER_LANGUAGE, LanguageModel, identify, train_language_model
 from ledgerlens.llm.minhash import near_duplicates
 from ledgerlens.llm.mixture import plan_mixture
+from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.pseudonyms import pseudonymize
 from ledgerlens.llm.quality import PER_LABEL, quality_score, train_quality_model
 from ledgerlens.llm.samples import balanced_sample, draw_balanced, fold
@@ -111,3 +112,9 @@ def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings")
     found = top_scores(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as tokens in as few training sequences of 2048 ids as can be."""
+    packed = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(), 2048)
+    return packed.withColumnRenamed("id", "doc_id")

@@ -8,6 +8,7 @@ import re
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -105,7 +106,7 @@ def test_a_text_with_more_new_runs_than_are_kept(monkeypatch):
     path = queries.tokenizer_path()
     ours, library = bpe.WordTokenizer.from_file(path), Tokenizer.from_file(path)
     for text in ("one two three four five", "one six seven eight nine ten", "ten one"):
-        assert [ids.tolist() for ids in ours.encode_all([text])] == [library.encode(text, add_special_tokens=False).ids]
+        assert ours.encode_column(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
 
 
 def test_languages_of_held_out_documents(spark, data_root):
