@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -204,32 +204,34 @@ class WordTokenizer:
         return " ".join(self.tokens[ids])
 
 
-def _description(path: str) -> str:
-    with open(path, encoding="utf-8") as file:
-        return file.read()
-
-
-def encode(text: Column, tokenizer_file: str) -> Column:
-    """Token ids (``array<int>``) of a text column; null and empty texts have none.
+def shared_tokenizer(tokenizer_file: str) -> Callable[[], WordTokenizer]:
+    """A function that gives tasks their tokenizer.
 
     The vocabulary is read where the job starts and travels with the tasks.
     """
-    description = _description(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        description = file.read()
+    return lambda: WordTokenizer.shared(description)
+
+
+def encode(text: Column, tokenizer_file: str) -> Column:
+    """Token ids (``array<int>``) of a text column; null and empty texts have none."""
+    tokenizer = shared_tokenizer(tokenizer_file)
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        return WordTokenizer.shared(description).encode_column(texts.fill_null(""))
+        return tokenizer().encode_column(texts.fill_null(""))
 
     return ids_of(text)
 
 
 def decode(ids: Column, tokenizer_file: str) -> Column:
     """The text that token ids stand for; null ids give null."""
-    description = _description(tokenizer_file)
+    tokenizer = shared_tokenizer(tokenizer_file)
 
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
-        decoded = WordTokenizer.shared(description).decode
+        decoded = tokenizer().decode
         return pa.array([decoded(value.values.to_numpy()) if value.is_valid else None for value in lists], pa.string())
 
     return text_of(ids)

@@ -16,7 +16,7 @@ from bisect import bisect_left, insort
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import bpe
@@ -184,34 +184,42 @@ class PackingPlan:
         return self.sequence[run] + copy, self.offset[run] + turn * length
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, *, id_col: str = "doc_id",
-                 text_col: str = "text", end_id: int = 0) -> DataFrame:
-    """Tokenised documents in pieces that fit: ``id, piece, start, length, ids``.
+def _cut(ids: pa.ListArray, capacity: int, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All token ids with ``end_id`` after each document, the bounds of the pieces, and those of the documents among them."""
+    ends = ids.offsets.to_numpy()[1:].astype(np.int64)
+    values = np.insert(ids.values.to_numpy(), ends, end_id).astype("<i4")
+    ends = ends + np.arange(1, len(ends) + 1)
+    length = np.diff(ends, prepend=0)
+    documents = np.concatenate(([0], np.cumsum(-(-length // capacity))))
+    piece = np.arange(documents[-1]) - np.repeat(documents[:-1], np.diff(documents))
+    starts = np.repeat(ends - length, np.diff(documents)) + piece * capacity
+    return values, np.append(starts, len(values)), documents
+
+
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, *, id_col: str = "doc_id", text_col: str = "text",
+                 end_id: int = 0, with_ids: bool = True) -> DataFrame:
+    """Tokenised documents in pieces that fit: ``id, piece, start, length, ids_crc32, ids``.
 
     A document is its token ids and ``end_id``. Only longer ones than ``capacity``
     are cut, every ``capacity`` ids; ``start`` counts the document's ids before
-    the piece. A null or empty text is ``end_id`` alone. Repeated rows and rows
-    with a null id are documents like others; other columns are not read, and an
-    empty table gives an empty result.
+    the piece. ``ids_crc32`` is a checksum of the ids, each as four bytes, lowest
+    first; without ``with_ids`` the ids themselves are left out. A null or empty text is
+    ``end_id`` alone. Repeated rows and rows with a null id are documents like others;
+    other columns are not read, and an empty table gives an empty result.
     """
-    ids = F.concat(bpe.encode(F.col("text"), tokenizer_file), F.array(F.lit(end_id)))
-    last = F.expr(f"(size(ids) - 1) div {capacity}").cast("int")
-    cut = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("ids", i * capacity + 1, capacity))
-    return (pick(docs, id=id_col, text=text_col).select("id", ids.alias("ids"))
-            .select("id", F.posexplode(cut).alias("piece", "ids"))
-            .select("id", "piece", (F.col("piece").cast("long") * capacity).alias("start"),
-                    F.size("ids").cast("long").alias("length"), "ids"))
-
+    tokenizer = bpe.shared_tokenizer(tokenizer_file)
 
-def ids_crc32(ids: Column) -> Column:
-    """Checksum of token ids, each as four bytes, lowest first."""
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        values = np.ascontiguousarray(lists.values.to_numpy(zero_copy_only=False), dtype="<i4")
-        bounds = lists.offsets.to_numpy()
-        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], pa.int64())
+    @F.arrow_udf("array<struct<length:bigint,ids_crc32:bigint" + (",ids:array<int>>>" if with_ids else ">>"))
+    def cut(texts: pa.Array) -> pa.Array:
+        values, bounds, documents = _cut(tokenizer().encode_column(texts.fill_null("")), capacity, end_id)
+        sums = [zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+        fields = {"length": pa.array(np.diff(bounds)), "ids_crc32": pa.array(sums, pa.int64())}
+        if with_ids:
+            fields["ids"] = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
+        return pa.ListArray.from_arrays(pa.array(documents, pa.int32()), pa.StructArray.from_arrays([*fields.values()], [*fields]))
 
-    return checksum(ids)
+    return (pick(docs, id=id_col, text=text_col).select("id", F.posexplode(cut(F.col("text"))).alias("piece", "cut"))
+            .select("id", "piece", (F.col("piece").cast("long") * capacity).alias("start"), "cut.*"))
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -261,6 +269,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, *
     The ids themselves are not moved; join them from ``token_pieces`` where
     sequences are written.
     """
-    pieces = token_pieces(docs, tokenizer_file, capacity, id_col=id_col, text_col=text_col)
-    return pack(materialize(pieces.select("id", "piece", "start", "length", ids_crc32(F.col("ids")).alias("ids_crc32")),
-                            "pieces"), capacity)
+    pieces = token_pieces(docs, tokenizer_file, capacity, id_col=id_col, text_col=text_col, with_ids=False)
+    return pack(materialize(pieces, "pieces"), capacity)
