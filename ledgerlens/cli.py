@@ -36,6 +36,10 @@ def main(argv: list[str] | None = None) -> None:
     load = sub.add_parser("load-feeds", help="all-or-nothing load of user_feed and txn_feed")
     load.add_argument("feed_dir")
     load.add_argument("store")
+    day = sub.add_parser("day", help="load the valid rows of both feeds, then run all rules over the merged store")
+    day.add_argument("feed_dir")
+    day.add_argument("store")
+    day.add_argument("--run-ts", default=None, help="ISO time; defaults to now (UTC)")
     inc = sub.add_parser("incremental", help="append new feed transactions and upsert changed alerts")
     inc.add_argument("feed_dir")
     inc.add_argument("store")
@@ -60,6 +64,10 @@ def main(argv: list[str] | None = None) -> None:
         from ledgerlens.jobs.loading import run_load_feeds
         for row in run_load_feeds(spark, args.feed_dir, TableStore(spark, args.store)):
             print(row.asDict())
+    elif args.command == "day":
+        from ledgerlens.jobs.daily import run_daily
+        for line in run_daily(spark, args.feed_dir, TableStore(spark, args.store), run_time(args.run_ts)):
+            print(f"{line.table}: received {line.received}, rejected {line.rejected}, inserted {line.inserted}")
     elif args.command == "incremental":
         from ledgerlens.jobs.incremental import run_incremental_monitoring
         print(run_incremental_monitoring(spark, args.feed_dir, TableStore(spark, args.store), run_time(args.run_ts)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.plans import credit
+from ledgerlens.plans import credit, default_model
 from ledgerlens.plans.credit_sql import QUESTIONS
 from ledgerlens.plans.quality import reconcile
 from ledgerlens.session import fresh_subdir
@@ -60,6 +60,11 @@ def customer_bureau_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.customer_bureau_summary(load(spark, data_dir)["bureau"])
 
 
+def default_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load(spark, data_dir)
+    return default_model.default_risk_scores(t["application_train"], t["previous_application"], t["bureau"], t["installments_payments"])
+
+
 def customer_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load(spark, data_dir)
     return credit.customer_risk_features(t["application_train"], t["previous_application"], t["bureau"],

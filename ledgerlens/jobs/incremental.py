@@ -25,7 +25,7 @@ def incremental_rolling_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     # The accepted rows are feed-sized; checkpointing them to the shared
     # checkpoint folder keeps the later planning actions from re-validating the feed.
     ensure_checkpoint_dir(spark)
-    return incremental.changed_alerts(txns, new_rows.checkpoint(), users, bound=feed)
+    return incremental.changed_alerts(txns, new_rows.checkpoint(), users)
 
 
 def run_incremental_monitoring(spark: SparkSession, feed_dir: str, store: TableStore, run_ts: datetime) -> int:
@@ -43,7 +43,7 @@ def run_incremental_monitoring(spark: SparkSession, feed_dir: str, store: TableS
     new_rows, _ = loading.insert_new_transactions(feed, txns, users)
     new_folder = store.stage("transactions", new_rows)
     staged = spark.read.schema(schemas.TRANSACTIONS).parquet(f"{store.root}/{new_folder}")
-    changes = incremental.changed_alerts(txns, staged, users, bound=feed).drop("is_new").withColumn("flagged_at", ntz_literal(run_ts))
+    changes = incremental.changed_alerts(txns, staged, users).drop("is_new").withColumn("flagged_at", ntz_literal(run_ts))
     if store.has(ALERTS):
         current = store.read(ALERTS, changes.schema).select(*changes.columns)
         table = incremental.upsert_alerts(current, changes)

@@ -11,78 +11,71 @@ from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import read_table
 
 
-def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def feeds_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (read_table(spark, data_dir, "user_feed", schemas.USER_FEED),
             read_table(spark, data_dir, "txn_feed", schemas.TXN_FEED))
 
 
-def _store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def store_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (read_table(spark, data_dir, "users", schemas.USERS),
             read_table(spark, data_dir, "transactions", schemas.TRANSACTIONS))
 
 
 def feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    user_feed, txn_feed = _feeds(spark, data_dir)
-    users, _ = _store(spark, data_dir)
+    user_feed, txn_feed = feeds_of(spark, data_dir)
+    users, _ = store_of(spark, data_dir)
     return loading.feed_violations(user_feed, txn_feed, users)
 
 
 def load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    user_feed, txn_feed = _feeds(spark, data_dir)
-    users, txns = _store(spark, data_dir)
+    user_feed, txn_feed = feeds_of(spark, data_dir)
+    users, txns = store_of(spark, data_dir)
     return loading.load_feeds(user_feed, txn_feed, users, txns)[0]
 
 
 def insert_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, txn_feed = _feeds(spark, data_dir)
-    users, txns = _store(spark, data_dir)
+    _, txn_feed = feeds_of(spark, data_dir)
+    users, txns = store_of(spark, data_dir)
     return loading.insert_new_transactions(txn_feed, txns, users)[0]
 
 
 def insert_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    user_feed, _ = _feeds(spark, data_dir)
-    users, _ = _store(spark, data_dir)
+    user_feed, _ = feeds_of(spark, data_dir)
+    users, _ = store_of(spark, data_dir)
     return loading.insert_new_users(user_feed, users)[0]
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, txn_feed = _feeds(spark, data_dir)
-    users, txns = _store(spark, data_dir)
+    _, txn_feed = feeds_of(spark, data_dir)
+    users, txns = store_of(spark, data_dir)
     return loading.upsert_transactions(txns, txn_feed, users)[0]
 
 
 def cascade_delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    user_feed, _ = _feeds(spark, data_dir)
-    users, txns = _store(spark, data_dir)
+    user_feed, _ = feeds_of(spark, data_dir)
+    users, txns = store_of(spark, data_dir)
     return loading.cascade_delete_users(user_feed, users, txns)["removed"]
 
 
 def reconcile_feed_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, txn_feed = _feeds(spark, data_dir)
-    _, txns = _store(spark, data_dir)
+    _, txn_feed = feeds_of(spark, data_dir)
+    _, txns = store_of(spark, data_dir)
     return loading.reconcile_feed_with_store(txns, txn_feed)
 
 
 def cluster_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, txns = _store(spark, data_dir)
+    _, txns = store_of(spark, data_dir)
     return loading.cluster_layout(txns)
 
 
 # Jobs that write a store ------------------------------------------------------
 
-def _quarantine_rows(rejected: DataFrame, feed: str, key: str, time_col: str) -> DataFrame:
-    return rejected.select(F.lit(feed).alias("feed"), F.col(key).alias("record_key"),
-                           F.col(time_col).alias("arrived_at"), F.col("violations"),
-                           F.to_json(F.struct(*[c for c in rejected.columns if c != "violations"]))
-                           .alias("record"))
-
-
-def _not_yet_quarantined(store: TableStore, rows: DataFrame) -> DataFrame:
+def not_yet_quarantined(store: TableStore, rows: DataFrame) -> DataFrame:
     """The rows that no earlier run put into the quarantine table."""
     if not store.has("quarantine"):
         return rows
-    known = store.read("quarantine", rows.schema).select("feed", "record").distinct()
-    return rows.join(known, ["feed", "record"], "left_anti").select(rows.columns)
+    known = store.read("quarantine", rows.schema).select("record_hash").distinct()
+    return rows.join(known, "record_hash", "left_anti").select(rows.columns)
 
 
 def run_insert_new_transactions(spark: SparkSession, feed_dir: str, store: TableStore) -> int:
@@ -94,8 +87,8 @@ def run_insert_new_transactions(spark: SparkSession, feed_dir: str, store: Table
     users, txns = store.read("users", schemas.USERS), store.read("transactions", schemas.TRANSACTIONS)
     accepted, rejected = loading.insert_new_transactions(txn_feed, txns, users)
     new_folder = store.stage("transactions", accepted)
-    bad_folder = store.stage("quarantine", _not_yet_quarantined(
-        store, _quarantine_rows(rejected, "txn_feed", "txn_id", "loaded_at")))
+    bad_folder = store.stage("quarantine", not_yet_quarantined(
+        store, loading.quarantine_rows(rejected, "txn_feed", "txn_id", "loaded_at")))
     store.commit(append={"transactions": new_folder, "quarantine": bad_folder})
     return spark.read.parquet(f"{store.root}/{new_folder}").count()
 
@@ -105,15 +98,15 @@ def run_insert_new_users(spark: SparkSession, feed_dir: str, store: TableStore)
     user_feed = read_table(spark, feed_dir, "user_feed", schemas.USER_FEED)
     accepted, rejected = loading.insert_new_users(user_feed, store.read("users", schemas.USERS))
     new_folder = store.stage("users", accepted)
-    bad_folder = store.stage("quarantine", _not_yet_quarantined(
-        store, _quarantine_rows(rejected, "user_feed", "user_id", "received_at")))
+    bad_folder = store.stage("quarantine", not_yet_quarantined(
+        store, loading.quarantine_rows(rejected, "user_feed", "user_id", "received_at")))
     store.commit(append={"users": new_folder, "quarantine": bad_folder})
     return spark.read.parquet(f"{store.root}/{new_folder}").count()
 
 
 def run_load_feeds(spark: SparkSession, feed_dir: str, store: TableStore) -> list:
     """The all-or-nothing daily load; both tables change in one commit or neither does."""
-    user_feed, txn_feed = _feeds(spark, feed_dir)
+    user_feed, txn_feed = feeds_of(spark, feed_dir)
     users, txns = store.read("users", schemas.USERS), store.read("transactions", schemas.TRANSACTIONS)
     report, new_users, new_txns = loading.load_feeds(user_feed, txn_feed, users, txns)
     rows = report.collect()

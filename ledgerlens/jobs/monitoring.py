@@ -11,9 +11,9 @@ from ledgerlens import schemas
 from ledgerlens.functions.parse import ntz_literal
 from ledgerlens.operators.rolling import TrailingFeature
 from ledgerlens.plans import monitoring as mon
-from ledgerlens.plans import review
+from ledgerlens.plans import review, tuning
 from ledgerlens.sources.store import TableStore
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, written
 
 # Run time used by the read-only queries that stamp alerts: midnight of the
 # day after the stored history ends, the moment a daily run would start.
@@ -116,6 +116,14 @@ def monitor_rule_run(spark: SparkSession, data_dir: str, rule_name: str = "veloc
     return alerts.withColumn("flagged_at", ntz_literal(run_ts))
 
 
+def tune_rolling_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuning.tune_rolling_volume(*load(spark, data_dir))
+
+
+def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuning.alert_evidence(*load(spark, data_dir))
+
+
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.rule_rolling_volume(*load(spark, data_dir))
 
@@ -151,7 +159,7 @@ def user_alert_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review.customer_alert_timeline(mon.all_rules_alerts(*load(spark, data_dir)))
+    return review.customer_alert_timeline(written(mon.all_rules_alerts(*load(spark, data_dir)), "rule-alerts"))
 
 
 def audit_row(spark: SparkSession, run_ts: datetime, rule_name: str, window_days: int, threshold,
@@ -213,19 +221,24 @@ def _run_once(spark: SparkSession, store: TableStore, run_ts: datetime, rule: mo
     table = rule.output_table or rule.name
     folder = store.stage(table, alerts)
     counts = mon.RunCounts(int(processed.get["n"]), int(flagged_obs.get["n"]))
-    if counts.rows_processed == 0:
+    # A rule's pre-filter may leave nothing of a day that has transactions; that day has no alerts.
+    if counts.rows_processed == 0 and txns.join(users.select("user_id"), "user_id", "left_semi").isEmpty():
         store.discard(folder)
         return counts
     window = next((f.window for f in rule.trailing), None)
-    row = audit_row(spark, run_ts, rule.name, window.days if window else 0, rule.threshold,
-                    counts.rows_processed, counts.rows_flagged)
-    if store.has(AUDIT_TABLE):
-        kept = store.read(AUDIT_TABLE, row.schema).join(row.select("run_ts", "rule_name"), ["run_ts", "rule_name"],
-                                                         "left_anti")
-        row = kept.unionByName(row)
-    audit_folder = store.stage(AUDIT_TABLE, row.coalesce(1))
-    store.commit(replace={table: folder, AUDIT_TABLE: audit_folder})
+    days = -(-window // timedelta(days=1)) if window else 0  # a part of a day counts as one
+    row = audit_row(spark, run_ts, rule.name, days, rule.threshold, counts.rows_processed, counts.rows_flagged)
+    store.commit(replace={table: folder, AUDIT_TABLE: stage_audit(store, row)})
     return counts
 
 
+def stage_audit(store: TableStore, rows: DataFrame) -> str:
+    """Write the audit table with ``rows`` in it, in place of those of an earlier run at the same time."""
+    if store.has(AUDIT_TABLE):
+        kept = store.read(AUDIT_TABLE, rows.schema).join(rows.select("run_ts", "rule_name"), ["run_ts", "rule_name"],
+                                                          "left_anti")
+        rows = kept.unionByName(rows)
+    return store.stage(AUDIT_TABLE, rows.coalesce(1))
+
+
 AUDIT_TABLE = "monitoring_audit"

@@ -50,7 +50,7 @@ def stream_rolling_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     if not store.has(alerts.ALERTS):  # no batch ran, as there were no transactions
         txns = spark.createDataFrame([], schemas.TRANSACTIONS)
         return monitoring.rule_rolling_volume(txns, users).select(*alerts.alert_columns())
-    return store.read(alerts.ALERTS).select(*alerts.alert_columns())
+    return alerts.current_alerts(store)
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,12 @@ Each row therefore enters its windows at ``t`` and leaves a window of length
 enters and leaves is the answer at every row.
 
 A key may hold a large share of all rows (a settlement account), so the running
-sums are computed per key and slice of time. A slice is a day, or shorter if some
-window is not a whole number of days: every window is a whole number of slices.
+sums are computed per key and slice of time. A slice is an hour, or shorter if some
+window is not a whole number of hours: every window is a whole number of slices.
 Each slice opens with the totals of the slices that its windows reach back to. No
-task holds more than a day of one key's rows.
+task has to hold more than an hour of one key's rows.
+
+Leading windows ``[t, t + W)`` are the same thing with time running backwards.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.parse import epoch_micros
 
-DAY = timedelta(days=1)
+HOUR = timedelta(hours=1)
 # Order within one instant: what leaves a window goes before what enters it.
 LEAVES, ENTERS = 0, 1
 
@@ -69,18 +71,22 @@ def add_trailing_features(
     key: str = "user_id",
     ts: str = "txn_timestamp",
     tiebreak: str = "txn_id",
+    ahead: bool = False,
 ) -> DataFrame:
     """Add one column per feature to ``df``.
 
+    With ``ahead`` the windows lead: ``[t, t + W)``, where rows at exactly ``t``
+    count from this row on in ``tiebreak`` order.
+
     ``(key, tiebreak)`` must identify a row. Rows with a NULL key or time get
     NULL features. All features share one shuffle and one sort of the rows.
     """
     if not features:
         return df
-    rows = df.withColumns({"__us": epoch_micros(F.col(ts)), **{
+    rows = df.withColumns({"__us": -epoch_micros(F.col(ts)) if ahead else epoch_micros(F.col(ts)), **{
         f"__v{i}": F.lit(None).cast("long") if f.value is None else _summable(df, f.value)
         for i, f in enumerate(features)}}).withColumn("__valid", F.col(key).isNotNull() & F.col("__us").isNotNull())
-    length = gcd(_micros(DAY), *[_micros(f.window) for f in features])
+    length = gcd(_micros(HOUR), *[_micros(f.window) for f in features])
 
     sums = []
     for i, f in enumerate(features):
@@ -95,7 +101,7 @@ def add_trailing_features(
 
     # An opening total has no time, so it sorts before all rows of its slice.
     running = Window.partitionBy(key, "__slice").orderBy(
-        F.col("__us").asc_nulls_first(), "__turn", tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        F.col("__us").asc_nulls_first(), "__turn", F.desc(tiebreak) if ahead else F.asc(tiebreak)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     outputs = []
     for i, f in enumerate(features):
         count = F.sum(f"__n{i}").over(running)

@@ -4,8 +4,7 @@ Only rows among the first k of the left side (under the same order) can be
 among the first n joined rows once those k rows already yield n matches: any
 later left row ranks below all of them. So the job takes the first k left
 rows (a per-task top-k, then one merge of k rows), joins just those, and
-doubles k until n matches appear or the left side is exhausted. Beyond
-``max_candidates`` it falls back to the full join, which is exact too.
+takes four times as many until n matches appear or the left side is exhausted.
 """
 
 from __future__ import annotations
@@ -13,24 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CANDIDATES = 1_000_000
+from ledgerlens.sources.tables import written
 
 
-def top_n_joined(left: DataFrame, right: DataFrame, key: str, order: list[Column], n: int,
-                 max_candidates: int = MAX_CANDIDATES) -> DataFrame:
+def top_n_joined(left: DataFrame, right: DataFrame, key: str, order: list[Column], n: int) -> DataFrame:
     """First ``n`` rows of ``left`` inner-joined to ``right`` on ``key``, under ``order``.
 
     ``order`` must be a total order on ``left`` (end it with a unique column).
     ``right`` must have at most one row per key, as a dimension table does.
     """
     k = max(n, 1) * 2
-    while k <= max_candidates:
-        candidates = left.orderBy(*order).limit(k)
-        keys = candidates.select(key).where(F.col(key).isNotNull()).distinct()
-        matched_right = right.join(F.broadcast(keys), key, "left_semi")
-        joined = candidates.join(matched_right, key)
-        got = joined.count()
-        if got >= n or candidates.count() < k:
+    while True:
+        candidates = written(left.orderBy(*order).limit(k), "candidates")
+        matched = right.join(candidates.select(key).distinct(), key, "left_semi")
+        joined = written(candidates.join(matched, key), "matches")
+        if joined.count() >= n or candidates.count() < k:
             return joined.orderBy(*order).limit(n)
         k *= 4
-    return left.join(right, key).orderBy(*order).limit(n)

@@ -19,25 +19,21 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.parse import ntz_literal
 from ledgerlens.operators.rolling import TrailingFeature, add_trailing_features
-from ledgerlens.plans.loading import BROADCAST_KEY_ROWS
 from ledgerlens.plans.monitoring import JOINED_COLUMNS, MONEY, TXN_COLUMNS, USER_PROFILE
+from ledgerlens.sources.tables import written
 
 
-def affected_rows(stored: DataFrame, new_rows: DataFrame, window: timedelta,
-                  max_broadcast_rows: int = BROADCAST_KEY_ROWS, bound: DataFrame | None = None) -> DataFrame:
+def affected_rows(stored: DataFrame, new_rows: DataFrame, window: timedelta) -> DataFrame:
     """Stored and new rows of users with new rows, from each user's earliest new time minus ``window``.
 
     Adds ``is_new`` and ``__t0`` (the user's earliest new time). The per-user
-    starting points are one row per affected user; they are broadcast when
-    their count (bounded by ``bound``, the raw input the new rows came from,
-    or the new rows themselves) is within ``max_broadcast_rows``.
+    starting points are one row per affected user, written first so that
+    Spark joins them by their real size.
     """
-    starts = new_rows.groupBy("user_id").agg(F.min("txn_timestamp").alias("__t0"))
-    if (bound if bound is not None else new_rows).count() <= max_broadcast_rows:
-        starts = F.broadcast(starts)
+    starts = written(new_rows.groupBy("user_id").agg(F.min("txn_timestamp").alias("__t0")), "affected-users")
     # A static lower time bound lets the scan of stored rows skip files, row
     # groups and date partitions older than any window that can change.
-    earliest = new_rows.agg(F.min("txn_timestamp")).collect()[0][0]
+    earliest = starts.agg(F.min("__t0")).collect()[0][0]
     if earliest is not None:
         stored = stored.where(F.col("txn_timestamp") > ntz_literal(earliest - window))
     both = stored.select(*TXN_COLUMNS).withColumn("is_new", F.lit(False)).unionByName(
@@ -48,10 +44,10 @@ def affected_rows(stored: DataFrame, new_rows: DataFrame, window: timedelta,
 
 
 def changed_alerts(stored: DataFrame, new_rows: DataFrame, users: DataFrame, days: int = 30,
-                   threshold=10000, bound: DataFrame | None = None) -> DataFrame:
+                   threshold=10000) -> DataFrame:
     """Alerts that are new or whose rolling total the new rows changed, with ``is_new``."""
     window = timedelta(days=days)
-    rows = affected_rows(stored, new_rows, window, bound=bound)
+    rows = affected_rows(stored, new_rows, window)
     scored = add_trailing_features(
         rows,
         [TrailingFeature("rolling_sum", window, F.col("txn_amount")),

@@ -5,12 +5,14 @@ The store declares keys, required columns, lengths and checks (see
 projection per feed that collects the names of all violated constraints into
 an array, so a row with several problems is reported once per problem and the
 feed is read once. Keys already stored are found with a semi join of the
-stored key column against the feed's (few) keys; the feed key set is
-broadcast only when its measured size is under a fixed bound.
+stored key column against the feed's keys. These are written first, so that
+Spark knows their real size: it sends a small key set to the stored table and
+shuffles the table only for a set too large for that.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +22,8 @@ from ledgerlens import schemas
 from ledgerlens.functions.parse import lenient_decimal, lenient_int
 from ledgerlens.functions.text import blank_to_null
 from ledgerlens.operators.dedup import first_per_key
+from ledgerlens.sources.tables import written
 
-# Largest key set that is broadcast to a scan of a stored table.
-BROADCAST_KEY_ROWS = 2_000_000
 TXN_AMOUNT_LIMIT = Decimal("10000000000")
 TXN_COLUMNS = ["txn_id", "user_id", "txn_amount", "transaction_type", "txn_timestamp"]
 
@@ -74,8 +75,7 @@ def txn_feed_checked(txn_feed: DataFrame, known_users: DataFrame) -> DataFrame:
     ``user_id``); a non-null id outside it violates the foreign key.
     """
     referenced = keys_present(known_users, txn_feed, "user_id")
-    known = bounded_broadcast(
-        referenced.select(F.col("user_id").alias("__known")).withColumn("__ok", F.lit(True)), txn_feed)
+    known = referenced.select(F.col("user_id").alias("__known")).withColumn("__ok", F.lit(True))
     amount = F.col("txn_amount")
     checks = [
         ("not_null:user_id", F.col("user_id").isNull()),
@@ -115,45 +115,54 @@ def feed_violations(user_feed: DataFrame, txn_feed: DataFrame, users: DataFrame)
     return u.unionByName(t)
 
 
-def bounded_broadcast(small: DataFrame, bound: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when ``bound`` (a cheap upper bound of its
-    row count, such as the raw feed it came from) has at most ``max_rows`` rows."""
-    return F.broadcast(small) if bound.count() <= max_rows else small
+def keys_present(stored: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+    """Distinct ``key`` values of ``candidates`` that ``stored`` holds."""
+    keys = written(candidates.select(key).where(F.col(key).isNotNull()).distinct(), "candidate-keys")
+    return stored.select(key).join(keys, key, "left_semi").distinct()
 
 
-def keys_present(stored: DataFrame, candidates: DataFrame, key: str,
-                 max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """Distinct ``key`` values of ``candidates`` that ``stored`` holds.
-
-    ``candidates`` is counted first (pass the raw feed, whose row count bounds
-    its distinct keys and is cheap to get); when it has at most
-    ``max_broadcast_rows`` rows its keys are broadcast to a scan of the stored
-    key column, so the stored table is never shuffled. Larger key sets use a
-    shuffled semi join.
-    """
-    keys = candidates.select(key).where(F.col(key).isNotNull()).distinct()
-    right = bounded_broadcast(keys, candidates, max_broadcast_rows)
-    return stored.select(key).join(right, key, "left_semi").distinct()
-
-
-def insert_new(existing: DataFrame, incoming: DataFrame, key: str, order: list[Column],
-               bound: DataFrame | None = None) -> DataFrame:
+def insert_new(existing: DataFrame, incoming: DataFrame, key: str, order: list[Column]) -> DataFrame:
     """Rows of ``incoming`` whose ``key`` is not in ``existing``, the first under ``order`` per key.
 
     The same semantics as an insert that skips conflicting keys: stored keys
-    win, and among incoming rows of one key the first one is kept. ``bound``
-    (default ``incoming``) is a cheap-to-count source whose row count bounds
-    the incoming keys, which decides whether they are broadcast.
+    win, and among incoming rows of one key the first one is kept.
     """
-    stored = keys_present(existing, bound if bound is not None else incoming, key)
+    stored = keys_present(existing, incoming, key)
     return first_per_key(incoming.join(stored, key, "left_anti"), [key], order)
 
 
+def quarantine_rows(rejected: DataFrame, feed: str, key: str, time_col: str) -> DataFrame:
+    """Rejected feed rows as the quarantine keeps them: with their constraint names, the record as JSON, and its hash."""
+    fields = [c for c in rejected.columns if c != "violations" and not c.startswith("__")]
+    rows = rejected.select(F.lit(feed).alias("feed"), F.col(key).alias("record_key"), F.col(time_col).alias("arrived_at"),
+                           "violations", F.to_json(F.struct(*fields)).alias("record"))
+    return rows.withColumn("record_hash", F.md5(F.concat_ws(" ", "feed", "record")))
+
+
 def _version_order(time_col: str, value_cols: list[str]) -> list[Column]:
     """Earliest arrival first, then smallest values, NULLs first."""
     return [F.col(time_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in value_cols]]
 
 
+def _valid(checked: DataFrame) -> DataFrame:
+    return checked.where(F.size("violations") == 0)
+
+
+def _new_transactions(checked: DataFrame, txns: DataFrame, order: list[str]) -> DataFrame:
+    """Valid rows of a checked feed whose txn_id is new, the first version of each."""
+    firsts = insert_new(txns, _valid(checked), "txn_id", _version_order("loaded_at", order))
+    return firsts.select("txn_id", "user_id", F.col("txn_amount").cast("decimal(12,2)").alias("txn_amount"),
+                         "transaction_type", "txn_timestamp")
+
+
+def _new_users(checked: DataFrame, users: DataFrame) -> DataFrame:
+    """Valid sign-ups of a checked feed whose user_id is new, the first version of each."""
+    firsts = insert_new(users, _valid(checked), "user_id", _version_order(
+        "received_at", ["first_name", "last_name", "user_age", "user_income", "occupation", "city", "request_type"]))
+    return firsts.select("user_id", "first_name", "last_name", F.col("__age").alias("user_age"),
+                         F.col("__income").alias("user_income"), "occupation", "city")
+
+
 def insert_new_transactions(txn_feed: DataFrame, txns: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows to append to transactions, and the rejected rows with their constraint names.
 
@@ -161,14 +170,9 @@ def insert_new_transactions(txn_feed: DataFrame, txns: DataFrame, users: DataFra
     yet stored, and are the first version of their txn_id: earliest
     ``loaded_at``, then smallest (time, amount, user, type), NULLs first.
     """
-    checked = txn_feed_checked(txn_feed, users.select("user_id"))
-    valid = checked.where(F.size("violations") == 0).drop("violations")
-    firsts = insert_new(txns, valid, "txn_id", _version_order(
-        "loaded_at", ["txn_timestamp", "txn_amount", "user_id", "transaction_type"]), bound=txn_feed)
-    accepted = firsts.select("txn_id", "user_id", F.col("txn_amount").cast("decimal(12,2)").alias("txn_amount"),
-                             "transaction_type", "txn_timestamp")
-    rejected = checked.where(F.size("violations") > 0)
-    return accepted, rejected
+    checked = written(txn_feed_checked(txn_feed, users.select("user_id")), "checked-transactions")
+    accepted = _new_transactions(checked, txns, ["txn_timestamp", "txn_amount", "user_id", "transaction_type"])
+    return accepted, checked.where(F.size("violations") > 0)
 
 
 def insert_new_users(user_feed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -179,14 +183,38 @@ def insert_new_users(user_feed: DataFrame, users: DataFrame) -> tuple[DataFrame,
     in column order, NULLs first.
     """
     checked = user_feed_checked(user_feed)
-    valid = checked.where(F.size("violations") == 0)
-    firsts = insert_new(users, valid, "user_id", _version_order(
-        "received_at", ["first_name", "last_name", "user_age", "user_income", "occupation", "city",
-                        "request_type"]), bound=user_feed)
-    accepted = firsts.select("user_id", "first_name", "last_name", F.col("__age").alias("user_age"),
-                             F.col("__income").alias("user_income"), "occupation", "city")
     rejected = checked.where(F.size("violations") > 0).drop("__age", "__income")
-    return accepted, rejected
+    return _new_users(checked, users), rejected
+
+
+@dataclass(frozen=True)
+class CheckedFeeds:
+    """Both feeds with the violations of each row, and how many rows have any."""
+
+    users: DataFrame
+    txns: DataFrame
+    received: dict[str, int]
+    violating: dict[str, int]
+
+    def new_users(self, users: DataFrame) -> DataFrame:
+        return _new_users(self.users, users)
+
+    def new_transactions(self, txns: DataFrame) -> DataFrame:
+        return _new_transactions(self.txns, txns, ["user_id", "txn_amount", "transaction_type", "txn_timestamp"])
+
+
+def check_feeds(user_feed: DataFrame, txn_feed: DataFrame, users: DataFrame) -> CheckedFeeds:
+    """Validate both feeds once, with the results written for the steps that follow.
+
+    A transaction's user must be stored or sign up without violations in the same feed.
+    """
+    checked_users = written(user_feed_checked(user_feed), "checked-users")
+    known = users.select("user_id").unionByName(valid_signup_ids(checked_users))
+    checked_txns = written(txn_feed_checked(txn_feed, known), "checked-transactions")
+    received, violating = {}, {}
+    for table, checked in (("users", checked_users), ("transactions", checked_txns)):
+        received[table], violating[table] = checked.agg(F.count("*"), F.count_if(F.size("violations") > 0)).first()
+    return CheckedFeeds(checked_users, checked_txns, received, violating)
 
 
 def load_feeds(user_feed: DataFrame, txn_feed: DataFrame, users: DataFrame,
@@ -197,37 +225,17 @@ def load_feeds(user_feed: DataFrame, txn_feed: DataFrame, users: DataFrame,
     zero rows inserted. Otherwise new sign-ups load first and transactions may
     reference them.
     """
-    checked_users = user_feed_checked(user_feed)
-    known = users.select("user_id").unionByName(valid_signup_ids(checked_users))
-    checked_txns = txn_feed_checked(txn_feed, known)
-    user_stats = checked_users.agg(F.count(F.lit(1)).alias("received"),
-                                   F.count_if(F.size("violations") > 0).alias("violating"))
-    txn_stats = checked_txns.agg(F.count(F.lit(1)).alias("received"),
-                                 F.count_if(F.size("violations") > 0).alias("violating"))
-    clean = user_stats.crossJoin(txn_stats.select(F.col("violating").alias("t_violating"))).select(
-        ((F.col("violating") + F.col("t_violating")) == 0).alias("clean"))
-
-    new_users = insert_new(users, checked_users, "user_id", _version_order(
-        "received_at", ["first_name", "last_name", "user_age", "user_income", "occupation", "city", "request_type"]),
-        bound=user_feed,
-    ).select("user_id", "first_name", "last_name", F.col("__age").alias("user_age"),
-             F.col("__income").alias("user_income"), "occupation", "city")
-    new_txns = insert_new(txns, checked_txns, "txn_id", _version_order(
-        "loaded_at", ["user_id", "txn_amount", "transaction_type", "txn_timestamp"]), bound=txn_feed,
-    ).select("txn_id", "user_id", F.col("txn_amount").cast("decimal(12,2)").alias("txn_amount"),
-             "transaction_type", "txn_timestamp")
-    new_users = new_users.crossJoin(F.broadcast(clean)).where("clean").drop("clean")
-    new_txns = new_txns.crossJoin(F.broadcast(clean)).where("clean").drop("clean")
-
-    inserted_u = new_users.agg(F.count(F.lit(1)).alias("inserted"))
-    inserted_t = new_txns.agg(F.count(F.lit(1)).alias("inserted"))
-    report = user_stats.crossJoin(inserted_u).select(
-        F.lit("users").alias("table_name"), F.col("received").alias("rows_received"),
-        F.col("violating").alias("rows_violating"), F.col("inserted").alias("rows_inserted"),
-    ).unionByName(txn_stats.crossJoin(inserted_t).select(
-        F.lit("transactions").alias("table_name"), F.col("received").alias("rows_received"),
-        F.col("violating").alias("rows_violating"), F.col("inserted").alias("rows_inserted")))
-    return report, new_users, new_txns
+    feeds = check_feeds(user_feed, txn_feed, users)
+    new_users, new_txns = feeds.new_users(users), feeds.new_transactions(txns)
+    if sum(feeds.violating.values()):
+        new_users, new_txns = new_users.where(F.lit(False)), new_txns.where(F.lit(False))
+
+    def line(table: str, rows: DataFrame) -> DataFrame:
+        return rows.agg(F.count("*").alias("rows_inserted")).select(
+            F.lit(table).alias("table_name"), F.lit(feeds.received[table]).cast("long").alias("rows_received"),
+            F.lit(feeds.violating[table]).cast("long").alias("rows_violating"), "rows_inserted")
+
+    return line("users", new_users).unionByName(line("transactions", new_txns)), new_users, new_txns
 
 
 def upsert_transactions(txns: DataFrame, txn_feed: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -235,39 +243,32 @@ def upsert_transactions(txns: DataFrame, txn_feed: DataFrame, users: DataFrame)
 
     For each txn_id with valid feed rows the latest version wins (latest
     ``loaded_at``, then largest values, NULLs smallest); it replaces the stored
-    row. Stored rows without feed rows pass through unchanged: the winners'
-    ids (bounded by the feed size) are broadcast to an anti join, so the
-    stored table is scanned once and never shuffled.
+    row. Stored rows without feed rows pass through unchanged.
     """
     checked = txn_feed_checked(txn_feed, users.select("user_id"))
     valid = checked.where(F.size("violations") == 0)
     order = [F.col("loaded_at").desc_nulls_last(),
              *[F.col(c).desc_nulls_last() for c in ["txn_timestamp", "txn_amount", "user_id", "transaction_type"]]]
-    winners = first_per_key(valid, ["txn_id"], order).select(
+    winners = written(first_per_key(valid, ["txn_id"], order).select(
         "txn_id", "user_id", F.col("txn_amount").cast("decimal(12,2)").alias("txn_amount"),
-        "transaction_type", "txn_timestamp")
-    kept = txns.select(*TXN_COLUMNS).join(bounded_broadcast(winners.select("txn_id"), txn_feed), "txn_id",
-                                          "left_anti")
+        "transaction_type", "txn_timestamp"), "latest-versions")
+    kept = txns.select(*TXN_COLUMNS).join(winners.select("txn_id"), "txn_id", "left_anti")
     table = kept.unionByName(winners)
-    stored_ids = keys_present(txns, txn_feed, "txn_id").withColumn("stored", F.lit(True))
-    counts = winners.join(bounded_broadcast(stored_ids, txn_feed), "txn_id", "left").agg(
+    stored_ids = txns.select("txn_id").join(winners.select("txn_id"), "txn_id", "left_semi").distinct().withColumn("stored", F.lit(True))
+    counts = winners.join(stored_ids, "txn_id", "left").agg(
         F.count_if(F.col("stored").isNull()).alias("rows_inserted"),
         F.count_if(F.col("stored").isNotNull()).alias("rows_updated"))
     return table, counts
 
 
-def cascade_delete(parent: DataFrame, children: dict[str, DataFrame], closed_keys: DataFrame, key: str,
-                   bound: DataFrame | None = None) -> dict[str, DataFrame]:
+def cascade_delete(parent: DataFrame, children: dict[str, DataFrame], closed_keys: DataFrame, key: str) -> dict[str, DataFrame]:
     """Remove parent rows with a key in ``closed_keys`` and every child row referencing them.
 
     Returns the remaining ``parent`` and each remaining child under its name,
     and ``removed_parent`` and ``removed_<child>`` with the deleted rows. The
-    key set is distinct, so semi and anti joins never multiply rows; when
-    ``bound`` (a cheap count bounding the keys) is small enough it is
-    broadcast and the stored tables are filtered where they lie.
+    key set is distinct, so semi and anti joins never multiply rows.
     """
-    keys = closed_keys.select(key).where(F.col(key).isNotNull()).distinct()
-    keys = bounded_broadcast(keys, bound) if bound is not None else keys
+    keys = written(closed_keys.select(key).where(F.col(key).isNotNull()).distinct(), "closed-keys")
     out = {"parent": parent.join(keys, key, "left_anti"), "removed_parent": parent.join(keys, key, "left_semi")}
     for name, child in children.items():
         out[name] = child.join(keys, key, "left_anti")
@@ -282,7 +283,7 @@ def cascade_delete_users(user_feed: DataFrame, users: DataFrame, txns: DataFrame
     matched exactly.
     """
     closing = user_feed.where(F.col("request_type") == "close")
-    out = cascade_delete(users, {"transactions": txns}, closing, "user_id", bound=user_feed)
+    out = cascade_delete(users, {"transactions": txns}, closing, "user_id")
     removed = out["removed_parent"].select(
         F.lit("users").alias("source_table"), F.col("user_id").alias("record_key"), "user_id").unionByName(
         out["removed_transactions"].select(

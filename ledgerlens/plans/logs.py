@@ -49,6 +49,27 @@ def parse_logs(logs: DataFrame, line: str = "line", key: str = "log_id") -> Data
     )
 
 
+def revenue_per_user(purchases: DataFrame) -> DataFrame:
+    """``user, revenue``: sums that do not depend on the order of rows, for amounts of any size.
+
+    Amounts with up to six decimals are added exactly, so equal revenues tie. Others
+    are added by magnitude: within five powers of ten, decimals of 15 places hold
+    all digits that a double has, and the few totals of a user are added largest first.
+    """
+    amount = F.col("amount")
+    plain = amount.try_cast("decimal(21,6)")
+    exact = F.coalesce(plain.cast("double") == amount, F.lit(False))
+    power = F.when(~exact, 5 * F.floor(F.log10(F.abs(amount)) / 5))
+    # In two steps, as 10 ** 320 and more is no double.
+    scaled = amount / F.pow(F.lit(10.0), power / 2) / F.pow(F.lit(10.0), power / 2)
+    parts = (purchases.where(F.col("user").isNotNull()).select("user", power.alias("power"), F.when(exact, plain).alias("plain"),
+                                                               F.when(~exact, scaled).cast("decimal(22,15)").alias("scaled"))
+             .groupBy("user", "power").agg(F.sum("plain").cast("double").alias("plain"), F.sum("scaled").cast("double").alias("scaled")))
+    whole = F.coalesce("plain", F.col("scaled") * F.pow(F.lit(10.0), F.col("power") / 2) * F.pow(F.lit(10.0), F.col("power") / 2))
+    ordered = F.sort_array(F.collect_list(whole), asc=False)
+    return parts.groupBy("user").agg(F.aggregate(ordered, F.lit(0.0), lambda total, x: total + x).alias("revenue"))
+
+
 def log_summary(parsed: DataFrame) -> DataFrame:
     """One row: unique users, purchase revenue, top user by revenue, commonest action, errors.
 
@@ -56,16 +77,14 @@ def log_summary(parsed: DataFrame) -> DataFrame:
     every input is reduced inside its tasks before anything is combined; the
     one-row parts are then joined side by side.
     """
-    # Decimal sums do not depend on the order of rows, so equal revenues tie exactly.
-    purchases = parsed.where(F.col("is_purchase") & F.col("amount").isNotNull()).withColumn(
-        "amount", F.col("amount").cast("decimal(28,6)"))
+    purchases = parsed.where(F.col("is_purchase") & F.col("amount").isNotNull())
     totals = parsed.agg(
         F.countDistinct("user").alias("unique_users"),
         F.count_if("has_error").alias("error_count"),
     )
-    revenue = purchases.agg(F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("total_revenue"))
+    revenue = purchases.agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_revenue"))
     top_user = (
-        purchases.where(F.col("user").isNotNull()).groupBy("user").agg(F.sum("amount").alias("r"))
+        revenue_per_user(purchases).withColumnRenamed("revenue", "r")
         .orderBy(F.col("r").desc(), F.col("user").asc()).limit(1).select(F.col("user").alias("top_user"))
     )
     top_action = (

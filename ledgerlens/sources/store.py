@@ -99,13 +99,13 @@ class TableStore:
         writer.parquet(f"{self.root}/{folder}")
         return folder
 
-    def commit(self, replace: dict[str, str] | None = None, append: dict[str, str] | None = None) -> int:
+    def commit(self, replace: dict[str, str | list[str]] | None = None, append: dict[str, str] | None = None) -> int:
         """Publish staged folders: replace a table's folders, or add a folder to them."""
         # One listing for both: a commit made after it takes this number, and this one fails.
         seqs = self._sequences()
         tables = {k: list(v) for k, v in self.manifest(seqs).items()}
         for name, folder in (replace or {}).items():
-            tables[name] = [folder]
+            tables[name] = [folder] if isinstance(folder, str) else list(folder)
         for name, folder in (append or {}).items():
             tables.setdefault(name, []).append(folder)
         seq = int(seqs[-1]) + 1 if seqs else 1

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerlens.session import fresh_subdir
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` inside the store folder ``base``."""
@@ -56,3 +58,14 @@ def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(path)
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once below the shared checkpoint folder and read it back.
+
+    For results that several steps use. Spark then knows their real size, so a join
+    broadcasts them exactly if they are small, and lost executors cost no recomputation.
+    """
+    path = fresh_subdir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens import schemas
+from ledgerlens.operators.dedup import first_per_key
 from ledgerlens.plans import incremental
 from ledgerlens.plans.loading import keys_present
 from ledgerlens.plans.monitoring import JOINED_COLUMNS, TXN_COLUMNS, USER_PROFILE
@@ -57,16 +58,16 @@ def start_single_txn_alerts(spark: SparkSession, source: str, users: DataFrame,
     return writer.start(sink)
 
 
-def rolling_volume_batch(store: TableStore, users: DataFrame, days: int = 30, threshold=10000,
-                         compact_after: int = 64):
+def rolling_volume_batch(store: TableStore, users: DataFrame, days: int = 30, threshold=10000):
     """A ``foreachBatch`` function keeping rolling-volume alerts up to date.
 
     Rows already seen are skipped, so replaying a batch after a restart
     changes nothing. New rows are staged first and alerts are recomputed only
     for users with new rows, from the staged copy; a late row updates the
     alerts of that user's later rows. Seen rows and alerts commit together.
-    Once the seen table spans more than ``compact_after`` appended folders it
-    is rewritten into one, so readers keep listing a bounded number of files.
+    New and changed alerts are appended with their batch; ``current_alerts`` reads
+    the latest of each. Merging the appended folders is left to ``TableStore.compact``,
+    run from time to time while the stream rests.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -82,15 +83,17 @@ def rolling_volume_batch(store: TableStore, users: DataFrame, days: int = 30, th
             store.discard(folder)
             return
         changes = incremental.changed_alerts(seen, staged, users, days, threshold).drop("is_new")
-        table = (incremental.upsert_alerts(store.read(ALERTS, changes.schema), changes)
-                 if store.has(ALERTS) else changes)
-        store.commit(append={SEEN: folder}, replace={ALERTS: store.stage(ALERTS, table)})
-        if len(store.manifest()[SEEN]) > compact_after:
-            store.compact(SEEN)
+        changes = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        store.commit(append={SEEN: folder, ALERTS: store.stage(ALERTS, changes)})
 
     return process
 
 
+def current_alerts(store: TableStore) -> DataFrame:
+    """The alerts as the last batch left them, one row per transaction."""
+    return first_per_key(store.read(ALERTS), ["txn_id"], [F.desc("batch_id")]).select(*alert_columns())
+
+
 def start_rolling_volume(spark: SparkSession, source: str, users: DataFrame, store: TableStore, checkpoint: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``store``'s alert table equal to the rolling-volume rule over all rows seen."""

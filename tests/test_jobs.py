@@ -71,11 +71,12 @@ def test_insert_new_transactions_twice_inserts_nothing_more(spark, small_dir, sc
 def test_cascade_delete_changes_both_tables(spark, small_dir, scratch):
     store = seeded_store(spark, scratch, small_dir)
     loading_jobs.run_cascade_delete(spark, small_dir, store)
-    users, txns = store.read("users"), store.read("transactions")
-    orphans = txns.join(users, "user_id", "left_anti").count()
-    before = read_table(spark, small_dir, "transactions").join(
-        read_table(spark, small_dir, "users"), "user_id", "left_anti").count()
-    assert orphans == before
+    closed = {r.user_id for r in read_table(spark, small_dir, "user_feed").where("request_type = 'close'").collect()}
+    for name in ("users", "transactions"):
+        before = [r.user_id for r in read_table(spark, small_dir, name).collect()]
+        left = sorted(r.user_id for r in store.read(name).collect())
+        assert left == sorted(u for u in before if u not in closed)
+    assert closed.intersection(r.user_id for r in read_table(spark, small_dir, "users").collect())
 
 
 def test_clustered_layout_prunes_dates(spark, small_dir, scratch):
@@ -88,6 +89,13 @@ def test_clustered_layout_prunes_dates(spark, small_dir, scratch):
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(txn_date" in plan
     assert all(d.startswith("txn_date=") for d in os.listdir(path) if not d.startswith(("_", ".")))
+    # Each file is sorted by user and time and keeps the declared types.
+    files = [os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    for file in files:
+        rows = spark.read.parquet(file)
+        assert [(f.name, f.dataType) for f in rows.schema] == [(f.name, f.dataType) for f in schemas.TRANSACTIONS]
+        order = [(r.user_id, r.txn_timestamp) for r in rows.coalesce(1).collect()]
+        assert order == sorted(order)
 
 
 def test_streaming_rolling_volume_with_late_rows_and_restart(spark, small_dir, scratch):
@@ -104,7 +112,7 @@ def test_streaming_rolling_volume_with_late_rows_and_restart(spark, small_dir, s
                                        max_files_per_trigger=1).awaitTermination()
     # A restart from the same checkpoint finds nothing new and changes nothing.
     stream_alerts.start_rolling_volume(spark, pattern, users, store, checkpoint).awaitTermination()
-    got = sorted((r["txn_id"], r["rolling_30d_sum"]) for r in store.read("high_value_monitored").collect())
+    got = sorted((r["txn_id"], r["rolling_30d_sum"]) for r in stream_alerts.current_alerts(store).collect())
     want = sorted((r["txn_id"], r["rolling_30d_sum"]) for r in monitoring.rule_rolling_volume(txns, users).collect())
     assert got == want
 

@@ -36,7 +36,9 @@ def test_top_n_joined_skips_unknown_keys(spark):
     order = [F.col("t").desc()]
     got = [r["t"] for r in top_n_joined(left, right, "key", order, 7).collect()]
     assert got == list(range(80, 73, -1))
-    assert [r["t"] for r in top_n_joined(left, right, "key", order, 7, max_candidates=3).collect()] == got
+    # Fewer matches than asked for: the whole left side is searched.
+    few = right.where("key = 'k3'")
+    assert [r["t"] for r in top_n_joined(left, few, "key", order, 50).collect()] == list(range(78, 2, -5))
 
 
 def test_first_per_key_is_deterministic(spark):

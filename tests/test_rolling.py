@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.operators.latest import add_latest
 from ledgerlens.operators.rolling import TrailingFeature, add_trailing_features
 
 
@@ -181,3 +183,37 @@ def test_rows_without_key_or_time_stay_with_null_features(spark):
         TrailingFeature("s", timedelta(days=30), F.col("txn_amount")), TrailingFeature("n", timedelta(days=1))])
     assert {r["txn_id"]: (r["s"], r["n"]) for r in out.collect()} == {
         "a": (None, None), "b": (None, None), "c": (Decimal("5.00"), 1)}
+
+
+def test_a_busy_day_of_one_account_is_spread_over_tasks(spark):
+    # 2,400 rows of one account within a day: no group that is sorted together holds more than an hour.
+    start = datetime(2026, 5, 1)
+    rows = [("busy", f"t{i:05d}", start + timedelta(seconds=36 * i), Decimal(1)) for i in range(2400)]
+    df = spark.createDataFrame(rows, "user_id string, txn_id string, txn_timestamp timestamp_ntz, txn_amount decimal(12,2)")
+    spread = add_trailing_features(df, [TrailingFeature("n", timedelta(days=7))]).withColumn("task", F.spark_partition_id())
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        got = spread.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sorted(r.n for r in got) == list(range(1, 2401))
+    sizes = Counter(r.task for r in got)
+    assert len(sizes) > 4 and max(sizes.values()) < 1000
+
+
+def test_leading_windows_and_latest_values_equal_brute_force(spark):
+    rng = random.Random(3)
+    start = datetime(2026, 5, 1)
+    rows = [(rng.choice(["a", "b", None]), f"t{i:03d}", start + timedelta(minutes=30 * rng.randrange(200)), rng.choice([None, i])) for i in range(300)]
+    df = spark.createDataFrame(rows, "user_id string, txn_id string, txn_timestamp timestamp_ntz, v int")
+    ahead = add_trailing_features(df, [TrailingFeature("n", timedelta(hours=5), F.col("v"))], ahead=True)
+    order = [F.col("txn_timestamp"), F.col("txn_id")]
+    latest = add_latest(ahead, F.col("v"), "last", key="user_id", ts="txn_timestamp", order=order)
+    both = add_latest(latest, F.col("v"), "next", key="user_id", ts="txn_timestamp", order=[c.desc() for c in order], ahead=True)
+    got = {r.txn_id: (r.n, r["last"], r["next"]) for r in both.collect()}
+    for user, txn, at, _ in rows:
+        own = sorted((r[2], r[1], r[3]) for r in rows if user is not None and r[0] == user and r[3] is not None)
+        later, earlier = [r for r in own if r[:2] >= (at, txn)], [r for r in own if r[:2] <= (at, txn)]
+        near = [v for t, _, v in later if t < at + timedelta(hours=5)]
+        assert got[txn] == (sum(near) if near else None, earlier[-1][2] if earlier else None, later[0][2] if later else None)

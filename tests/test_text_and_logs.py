@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 from datetime import datetime
 
+import pytest
 
 from ledgerlens import schemas
 from ledgerlens.functions.text import strip_ws, title_case_letter_runs
 from ledgerlens.plans import logs, wrangling
+from ledgerlens.plans.logs import log_summary, parse_logs
 
 
 def py_title(s: str) -> str:
@@ -116,3 +118,16 @@ def test_describe_numeric_interpolates(spark):
     got = {r["statistic"]: r["value"] for r in wrangling.describe_numeric(df, "x").collect()}
     assert got["75%"] == 3.25 and got["25%"] == 1.75 and got["count"] == 4.0
     assert abs(got["std"] - 1.2909944487358056) < 1e-12
+
+
+def test_revenue_of_very_large_and_very_small_amounts(spark):
+    # Made-up log lines with amounts far outside what a shop would see.
+    lines = ["user=ann action=purchase amount=12345678901234567890123456", "user=bob action=purchase amount=5"]
+    top = log_summary(parse_logs(spark.createDataFrame(list(enumerate(lines)), "log_id long, line string"))).first()
+    assert top.top_user == "ann" and top.total_revenue == pytest.approx(1.2345678901234568e25)
+    lines = ["user=ann action=purchase amount=0.0000001", "user=bob action=purchase amount=0.00000049"]
+    top = log_summary(parse_logs(spark.createDataFrame(list(enumerate(lines)), "log_id long, line string"))).first()
+    assert top.top_user == "bob" and top.total_revenue == pytest.approx(5.9e-7)
+    # Equal revenues tie exactly, whatever they are made of; the smaller name wins.
+    lines = ["user=zoe action=purchase amount=0.3"] + [f"user=cy action=purchase amount={a}" for a in ("0.1", "0.2")]
+    assert log_summary(parse_logs(spark.createDataFrame(list(enumerate(lines)), "log_id long, line string"))).first().top_user == "cy"
