@@ -60,6 +60,11 @@ def customer_bureau_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.customer_bureau_summary(load(spark, data_dir)["bureau"])
 
 
+def repayment_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load(spark, data_dir)
+    return credit.repayment_curve(t["application_train"], t["installments_payments"])
+
+
 def default_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load(spark, data_dir)
     return default_model.default_risk_scores(t["application_train"], t["previous_application"], t["bureau"], t["installments_payments"])

@@ -11,7 +11,7 @@ from ledgerlens import schemas
 from ledgerlens.functions.parse import ntz_literal
 from ledgerlens.operators.rolling import TrailingFeature
 from ledgerlens.plans import monitoring as mon
-from ledgerlens.plans import review, tuning
+from ledgerlens.plans import review, sequences, tuning
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import read_table, written
 
@@ -124,6 +124,10 @@ def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.alert_evidence(*load(spark, data_dir))
 
 
+def drained_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.drained_deposits(load(spark, data_dir)[0])
+
+
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.rule_rolling_volume(*load(spark, data_dir))
 

@@ -41,16 +41,17 @@ class TrailingFeature:
     """One trailing aggregate.
 
     ``value`` is summed over the window (NULLs skipped, NULL when the window
-    holds no non-NULL value); with ``value=None`` the rows are counted.
+    holds no non-NULL value); with ``value=None`` the rows are counted. A window of
+    ``None`` reaches back to the key's first row.
     """
 
     name: str
-    window: timedelta
+    window: timedelta | None
     value: Column | None = None
 
 
-def _micros(window: timedelta) -> int:
-    return (window.days * 86_400 + window.seconds) * 1_000_000 + window.microseconds
+def _micros(window: timedelta | None) -> int | None:
+    return None if window is None else (window.days * 86_400 + window.seconds) * 1_000_000 + window.microseconds
 
 
 def _result_type(df: DataFrame, value: Column | None) -> T.DataType:
@@ -86,7 +87,7 @@ def add_trailing_features(
     rows = df.withColumns({"__us": -epoch_micros(F.col(ts)) if ahead else epoch_micros(F.col(ts)), **{
         f"__v{i}": F.lit(None).cast("long") if f.value is None else _summable(df, f.value)
         for i, f in enumerate(features)}}).withColumn("__valid", F.col(key).isNotNull() & F.col("__us").isNotNull())
-    length = gcd(_micros(HOUR), *[_micros(f.window) for f in features])
+    length = gcd(_micros(HOUR), *[_micros(f.window) for f in features if f.window])
 
     sums = []
     for i, f in enumerate(features):
@@ -95,7 +96,8 @@ def add_trailing_features(
     totals = rows.where("__valid").groupBy(key, _slice_start(length).alias("__slice")).agg(*sums)
     opening = []
     for i, f in enumerate(features):
-        reach = Window.partitionBy(key).orderBy("__slice").rangeBetween(-_micros(f.window), -1)
+        reach = Window.partitionBy(key).orderBy("__slice").rangeBetween(
+            -_micros(f.window) if f.window else Window.unboundedPreceding, -1)
         opening += [F.sum(c).over(reach).alias(c) for c in (f"__n{i}", f"__s{i}")]
     opening = totals.select(key, "__slice", *opening)
 
@@ -134,7 +136,7 @@ def _changes(rows: DataFrame, columns: list[str], features: list[TrailingFeature
             fields += [count.cast("long").alias(f"__n{i}"), value.cast(rows.schema[f"__v{i}"].dataType).alias(f"__s{i}")]
         return F.struct(*fields)
 
-    leaving = [event(LEAVES, w) for w in sorted({_micros(f.window) for f in features})]
+    leaving = [event(LEAVES, w) for w in sorted({_micros(f.window) for f in features if f.window})]
     events = rows.select(*columns, "__valid", F.inline(F.array(event(ENTERS, 0), *leaving)))
     enters = F.col("__turn") == ENTERS
     # Most rows count for some features only; what never entered need not leave.

@@ -213,3 +213,35 @@ def customer_risk_features(app: DataFrame, prev: DataFrame, bureau: DataFrame, i
             F.coalesce("avg_payment_delay", F.lit(0.0)).alias("avg_payment_delay"),
         )
     )
+
+
+def repayment_curve(app: DataFrame, inst: DataFrame) -> DataFrame:
+    """How long instalments stay open after their due day, per outcome: a survival curve.
+
+    Returns ``TARGET, days_late, at_risk, settled, still_open_share``, a row for each number of
+    days after which an instalment was settled. An instalment is all its rows, exact
+    repeats once; it is settled on the day its payments reach the amount due. Unpaid
+    ones count as still open until day 0, the day of the current application, and leave
+    the curve there, which is what keeps them from looking like good payers.
+
+    Instalments are counted per customer and duration before they meet the applicants,
+    and the curve itself has one row per day.
+    """
+    keys = ["customer_id", "prev_id", "installment_no"]
+    rows = inst.select(*keys, "due_day", "paid_day", "amount_due", "amount_paid").distinct()
+    whole = Window.partitionBy(*keys)
+    paid = F.when(F.col("paid_day").isNotNull(), F.col("amount_paid"))
+    # A day's total holds all payments of that day, as the frame ends with the day's last row.
+    until = whole.orderBy(F.asc_nulls_last("paid_day")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = rows.select(*keys, "due_day", "paid_day", F.max("amount_due").over(whole).alias("amount"), F.sum(paid).over(until).alias("paid"))
+    settled_day = F.min(F.when(F.col("paid") >= F.col("amount"), F.col("paid_day")))
+    ends = totals.groupBy(*keys).agg(F.min("due_day").alias("due"), settled_day.alias("day"))
+    lasted = F.greatest(F.coalesce("day", F.lit(0)) - F.col("due"), F.lit(0)).cast("int")
+    counts = ends.groupBy("customer_id", lasted.alias("days_late")).agg(
+        F.count("*").alias("ended"), F.count("day").alias("settled"))
+    days = counts.join(app.select("customer_id", TARGET), "customer_id").groupBy(TARGET, "days_late").agg(
+        F.sum("ended").alias("ended"), F.sum("settled").alias("settled"))
+    later = Window.partitionBy(TARGET).orderBy(F.desc("days_late"))
+    curve = days.withColumn("at_risk", F.sum("ended").over(later)).where("settled > 0")
+    left = F.product(1 - F.col("settled") / F.col("at_risk")).over(Window.partitionBy(TARGET).orderBy("days_late"))
+    return curve.select(TARGET, "days_late", "at_risk", "settled", left.alias("still_open_share"))

@@ -54,7 +54,7 @@ def alert_evidence(txns: DataFrame, users: DataFrame, days: int = 30, threshold=
     alert = F.when(F.col("is_alert"), 1)
     counted = add_trailing_features(scored, [TrailingFeature("alert_count", window, alert)], ahead=True)
     # A row without an alert within its window has no count, so a later alert found for it is not used.
-    named = add_latest(counted, F.when(F.col("is_alert"), F.col("txn_id")), "first_alert_id", key="user_id", ts="txn_timestamp",
-                       order=[F.desc("txn_timestamp"), F.desc("txn_id")], ahead=True)
+    named = add_latest(counted, F.when(F.col("is_alert"), F.col("txn_id")), "first_alert_id", key="user_id",
+                       order=[F.desc("txn_timestamp"), F.desc("txn_id")], part=F.date_trunc("hour", "txn_timestamp"), ahead=True)
     return named.where("alert_count > 0").join(users.select("user_id"), "user_id", "left_semi").select(
         *TXN_COLUMNS, "is_alert", "alert_count", "first_alert_id")

@@ -208,9 +208,9 @@ def test_leading_windows_and_latest_values_equal_brute_force(spark):
     rows = [(rng.choice(["a", "b", None]), f"t{i:03d}", start + timedelta(minutes=30 * rng.randrange(200)), rng.choice([None, i])) for i in range(300)]
     df = spark.createDataFrame(rows, "user_id string, txn_id string, txn_timestamp timestamp_ntz, v int")
     ahead = add_trailing_features(df, [TrailingFeature("n", timedelta(hours=5), F.col("v"))], ahead=True)
-    order = [F.col("txn_timestamp"), F.col("txn_id")]
-    latest = add_latest(ahead, F.col("v"), "last", key="user_id", ts="txn_timestamp", order=order)
-    both = add_latest(latest, F.col("v"), "next", key="user_id", ts="txn_timestamp", order=[c.desc() for c in order], ahead=True)
+    order, hour = [F.col("txn_timestamp"), F.col("txn_id")], F.date_trunc("hour", "txn_timestamp")
+    latest = add_latest(ahead, F.col("v"), "last", key="user_id", order=order, part=hour)
+    both = add_latest(latest, F.col("v"), "next", key="user_id", order=[c.desc() for c in order], part=hour, ahead=True)
     got = {r.txn_id: (r.n, r["last"], r["next"]) for r in both.collect()}
     for user, txn, at, _ in rows:
         own = sorted((r[2], r[1], r[3]) for r in rows if user is not None and r[0] == user and r[3] is not None)
