@@ -159,8 +159,33 @@ def _as_date(value: Column) -> Column:
     return F.coalesce(*[F.try_to_timestamp(plain, F.lit(f)) for f in ("yyyy-MM-dd", "dd-MM-yyyy", "MM-dd-yyyy")]).cast("date")
 
 
+def _late_day(day: Column, cycle: Column, key: str) -> Column:
+    """Another day after the 12th of its month, within the same 28 years.
+
+    Days up to the 28th are permuted together, as every month has them; the 29th, 30th and
+    31st among the months that have them, and February 29 among leap years.
+    """
+    month, number = F.month(day), F.dayofmonth(day)
+    leap = (month == 2) & (number == 29)
+    months = F.when(number <= 28, F.sequence(F.lit(1), F.lit(12))).when(leap, F.array(F.lit(2))).when(
+        number == 31, F.array(*map(F.lit, (1, 3, 5, 7, 8, 10, 12)))).otherwise(F.array(*map(F.lit, (1, *range(3, 13)))))
+    days = F.when(number <= 28, 16).otherwise(1)  # the 13th to the 28th, or this day alone
+    step = F.when(leap, 4).otherwise(1)
+    years = F.year(day) - F.year(cycle)
+    place = (F.array_position(months, month) - 1) * days + F.when(number <= 28, number - 13).otherwise(0)
+    halves = permute(F.floor(years / step), place, (28 / step).cast("long"), (F.size(months) * days).cast("long"), key, "late-day")
+    return F.transform(F.array(halves), lambda h: F.make_date(
+        (F.year(cycle) + h["left"] * step + F.when(leap, 3).otherwise(0)).cast("int"),
+        F.get(months, F.floor(h["right"] / days).cast("int")),
+        F.when(number <= 28, h["right"] % days + 13).otherwise(number).cast("int")))[0]
+
+
 def _date(value: Column, key: str) -> Column:
-    """Another day of the same 28 years, written in the same format."""
+    """Another day of the same 28 years, written in the same format.
+
+    A date that can be read day first is taken so. One that can only be month first
+    becomes another such date, so that no two days share a pseudonym.
+    """
     day = _as_date(value)
     cycle = F.make_date(F.year(day) - (F.year(day) - _FIRST_YEAR) % 28, F.lit(1), F.lit(1))
     place = F.datediff(day, cycle)
@@ -171,7 +196,7 @@ def _date(value: Column, key: str) -> Column:
     plain = F.regexp_replace(value, "[./]", "-")
     day_first = F.try_to_timestamp(plain, F.lit("dd-MM-yyyy")).isNotNull()
     mark = F.when(value.contains("/"), "/").otherwise(".")
-    written = F.when(day_first, F.date_format(new, "dd-MM-yyyy")).otherwise(F.date_format(new, "MM-dd-yyyy"))
+    written = F.when(day_first, F.date_format(new, "dd-MM-yyyy")).otherwise(F.date_format(_late_day(day, cycle, key), "MM-dd-yyyy"))
     return F.when(value.rlike(r"^\d{4}-"), F.date_format(new, "yyyy-MM-dd")).otherwise(F.replace(written, F.lit("-"), mark))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -14,29 +15,52 @@ TYPES = {"string": "STRING", "integer": "BIGINT", "number": "(BIGINT|DOUBLE|DECI
          "array": "ARRAY", "object": "OBJECT"}
 
 
+def _value_faults(value: Column, schema: Mapping, path: str) -> Column:
+    """Faults of a variant that stands at ``path`` in the arguments, under its part of the schema."""
+    faults = []
+    kind = F.schema_of_variant(value)
+    if "type" in schema:
+        fits = F.coalesce(kind.rlike("^" + TYPES[schema["type"]]), F.lit(False))
+        faults.append(F.when(~fits, F.array(F.lit(f"type:{path}"))))
+    if "enum" in schema:
+        allowed = [json.dumps(v, sort_keys=True, separators=(",", ":"), ensure_ascii=False) for v in schema["enum"]]
+        faults.append(F.when(~F.coalesce(F.to_json(value), F.lit("null")).isin(allowed), F.array(F.lit(f"enum:{path}"))))
+    if "properties" in schema or "required" in schema:
+        faults.append(F.when(kind.startswith("OBJECT"), _object_faults(value, schema, f"{path}." if path else "")))
+    if "items" in schema:
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        faults.append(F.array_distinct(F.flatten(F.transform(elements, lambda v: _value_faults(v, schema["items"], f"{path}[]")))))
+    return F.flatten(F.array_compact(F.array(F.array().cast("array<string>"), *faults)))
+
+
+def _object_faults(value: Column, schema: Mapping, prefix: str) -> Column:
+    properties, required = schema.get("properties", {}), schema.get("required", [])
+    keys = F.json_object_keys(F.to_json(value))
+    known = F.array(*[F.lit(p) for p in properties]).cast("array<string>")
+    faults = [F.transform(F.array_sort(F.array_except(keys, known)), lambda key: F.concat(F.lit(f"unexpected:{prefix}"), key))]
+    for key in sorted({*properties, *required}):
+        there = F.array_contains(keys, key)
+        if key in required:
+            faults.append(F.when(~there, F.array(F.lit(f"missing:{prefix}{key}"))))
+        if properties.get(key):
+            part = F.try_variant_get(value, f"$['{key}']", "variant")
+            faults.append(F.when(there, _value_faults(part, properties[key], f"{prefix}{key}")))
+    return F.flatten(F.array_compact(F.array(*faults)))
+
+
 def argument_faults(name: Column, arguments: Column, schemas: Mapping[str, Mapping]) -> Column:
     """What is wrong with a call's arguments (JSON text) under its tool's schema; empty if nothing.
 
-    ``schemas`` maps a tool's name to an object schema with ``properties`` (each
-    with a ``type``) and ``required``. Faults are ``unknown_tool``, ``not_an_object``,
-    ``missing:<name>``, ``unexpected:<name>`` and ``type:<name>``.
+    ``schemas`` maps a tool's name to an object schema in JSON Schema's words ``type``, ``enum``,
+    ``properties``, ``required`` and ``items``, nested to any depth. Faults are ``unknown_tool``,
+    ``not_an_object``, and ``missing``, ``unexpected``, ``type`` or ``enum`` with the place after a
+    colon, such as ``type:filter.tags[]``.
     """
-    parsed, keys = F.try_parse_json(arguments), F.json_object_keys(arguments)
+    parsed = F.try_parse_json(arguments)
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     found = F.when(F.lit(False), F.array().cast("array<string>"))
     for tool, schema in schemas.items():
-        properties, required = schema.get("properties", {}), schema.get("required", [])
-        known = F.array(*[F.lit(p) for p in properties]).cast("array<string>")
-        faults = [F.transform(F.array_sort(F.array_except(keys, known)), lambda key: F.concat(F.lit("unexpected:"), key))]
-        for key in sorted({*properties, *required}):
-            there = F.array_contains(keys, key)
-            if key in required:
-                faults.append(F.when(~there, F.array(F.lit(f"missing:{key}"))))
-            if "type" in properties.get(key, {}):
-                actual = F.schema_of_variant(F.try_variant_get(parsed, f"$['{key}']", "variant"))
-                fits = F.coalesce(actual.rlike("^" + TYPES[properties[key]["type"]]), F.lit(False))
-                faults.append(F.when(there & ~fits, F.array(F.lit(f"type:{key}"))))
-        found = found.when((name == tool) & is_object, F.flatten(F.array_compact(F.array(*faults))))
+        found = found.when((name == tool) & is_object, _object_faults(parsed, schema, ""))
         found = found.when(name == tool, F.array(F.lit("not_an_object")))
     return found.otherwise(F.array(F.lit("unknown_tool")))
 
@@ -95,9 +119,8 @@ def format_tool_chats(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Da
     # The number of a row tells it from others with the same id and turn, equal ones included.
     rows = materialize(messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id",
                                        F.monotonically_increasing_id().alias("row")), "messages")
-    rows = rows.withColumns({"null_conv": F.col("conv_id").isNull(), "conv_id": F.coalesce("conv_id", F.lit(0))})
-    conversation = ["null_conv", "conv_id"]
-    rows = rows.withColumn("conv_id", F.struct(*conversation))
+    # Within a struct a null id equals another one, so that joins keep the rows without an id together.
+    rows = rows.withColumn("conv_id", F.struct("conv_id"))
     calls = rows.select("conv_id", "turn", "row", F.posexplode("tool_calls").alias("place", "call")).select(
         "conv_id", "turn", "row", "place", F.col("call.id").alias("call_id"), F.col("call.name").alias("name"),
         F.col("call.arguments").alias("arguments"))
@@ -112,11 +135,11 @@ def format_tool_chats(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Da
         return F.to_json(F.struct(*[fields[name].alias(name) for name in sorted(fields)]), {"ignoreNullFields": "false"})
 
     def call_rows(df: DataFrame, status: Column, at: Column, depth: Column) -> DataFrame:
-        json = record(arguments=F.coalesce(F.try_parse_json("arguments"), F.to_variant_object(F.struct(F.col("arguments").alias("text")))),
+        text = record(arguments=F.coalesce(F.try_parse_json("arguments"), F.to_variant_object(F.struct(F.col("arguments").alias("text")))),
                       id=F.col("call_id"), name=F.col("name"), role=F.lit("call"))
         return df.select("conv_id", at.alias("at"), depth.alias("depth"), "turn", F.lit(1).alias("part"), "place",
                          F.lit("call").alias("kind"), "call_id", status.alias("status"),
-                         argument_faults(F.col("name"), F.col("arguments"), schemas).alias("faults"), json.alias("record"))
+                         argument_faults(F.col("name"), F.col("arguments"), schemas).alias("faults"), text.alias("record"))
 
     def result_rows(df: DataFrame, status: str, at: str, depth: Column, turn: str, place: Column) -> DataFrame:
         return df.select("conv_id", F.col(at).alias("at"), depth.alias("depth"), F.col(turn).alias("turn"), F.lit(2).alias("part"),
@@ -140,4 +163,4 @@ def format_tool_chats(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Da
     later = results.join(linked.select("conv_id", "call_id", F.col("answer.row").alias("answered")), ["conv_id", "call_id"])
     later = result_rows(later.where("row <> answered"), "repeated", "turn", F.lit(0), "turn", F.lit(0))
     out = plain.union(known).union(answered).union(again).union(orphans).union(later)
-    return out.withColumn("conv_id", F.when(~F.col("conv_id.null_conv"), F.col("conv_id.conv_id")))
+    return out.withColumn("conv_id", F.col("conv_id.conv_id"))

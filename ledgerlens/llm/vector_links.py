@@ -20,7 +20,8 @@ from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.tables import materialize, pick
 
 SAMPLE_ROWS = 20_000  # vectors that the codebooks are fitted on, about
-CELLS, SUBSPACES, CODES = 64, 8, 32
+LEAST_CELLS, MOST_CELLS = 64, 512  # in between, as many as the square root of the number of vectors
+SUBSPACES, CODES = 8, 32
 BLOCK_ROWS = 2048  # vectors of a cell, or looking into it, that meet in one task, about
 _SLACK = 1e-6  # for rounding in the distance tests
 
@@ -49,12 +50,12 @@ class Codebooks:
     cuts: np.ndarray
 
     @classmethod
-    def fit(cls, units: np.ndarray, seed: int = 1) -> Codebooks:
+    def fit(cls, units: np.ndarray, cells: int = LEAST_CELLS, seed: int = 1) -> Codebooks:
         rng = np.random.default_rng(seed)
-        cells = _centres(units, CELLS, rng)
-        rest = units - cells[_distances(units, cells).argmin(axis=1)]
+        coarse = _centres(units, cells, rng)
+        rest = units - coarse[_distances(units, coarse).argmin(axis=1)]
         cuts = np.linspace(0, units.shape[1], min(SUBSPACES, units.shape[1]) + 1).astype(int)
-        return cls(cells, [_centres(rest[:, a:b], CODES, rng) for a, b in zip(cuts, cuts[1:])], cuts)
+        return cls(coarse, [_centres(rest[:, a:b], CODES, rng) for a, b in zip(cuts, cuts[1:])], cuts)
 
     def encode(self, units: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
         """Cell, codes and coding error of each vector, and the cells that can hold its neighbours."""
@@ -64,8 +65,9 @@ class Codebooks:
         codes = np.stack([_distances(rest[:, a:b], c).argmin(axis=1)
                           for a, b, c in zip(self.cuts, self.cuts[1:], self.codes)], axis=1)
         coded = np.concatenate([c[codes[:, i]] for i, c in enumerate(self.codes)], axis=1)
-        # A neighbour's own cell is at most two reaches farther away than the nearest one.
-        probes = far <= far.min(axis=1)[:, None] + 2 * reach + _SLACK
+        # A neighbour in another cell lies beyond the plane halfway between the two centres.
+        apart = _distances(self.cells, self.cells)[cell]
+        probes = far ** 2 - far.min(axis=1)[:, None] ** 2 <= 2 * reach * apart + _SLACK
         return cell, codes, np.linalg.norm(rest - coded, axis=1), [np.flatnonzero(row) for row in probes]
 
     def table_distances(self, units: np.ndarray, cell: int, codes: np.ndarray) -> np.ndarray:
@@ -125,12 +127,13 @@ def linked_vectors(vectors: DataFrame, cosine: float, *, id_col: str = "vec_id",
 
 def _links(vectors: DataFrame, cosine: float, reach: float) -> DataFrame:
     """Rows ``a, b, n``: ``n`` links of vector ``a`` in one block, and a vector ``b`` it reaches there."""
-    share = min(1.0, SAMPLE_ROWS / max(1, vectors.count()))
+    count = vectors.count()
+    share = min(1.0, SAMPLE_ROWS / max(1, count))
     sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003).orderBy("id").select("vector")
     units = np.stack(sample.toPandas()["vector"]) if share == 1 or not sample.isEmpty() else None
     if units is None:
         units = np.stack(vectors.limit(CODES).toPandas()["vector"])
-    books = Codebooks.fit(_unit(units))
+    books = Codebooks.fit(_unit(units), min(MOST_CELLS, max(LEAST_CELLS, int(count ** 0.5))))
     kind = vectors.schema["id"].dataType.simpleString()
     label = vectors.schema["label"].dataType.simpleString()
 

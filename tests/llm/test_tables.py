@@ -15,7 +15,7 @@ from ledgerlens.llm.mixture import mix_documents, plan_mixture
 from ledgerlens.llm.score_lists import best_in_block, top_scores
 from ledgerlens.llm.sharding import assign_shards, write_shards
 from ledgerlens.llm.tool_calls import format_tool_chats
-from ledgerlens.llm.vector_links import linked_vectors
+from ledgerlens.llm.vector_links import Codebooks, linked_vectors
 
 DOCUMENTS = "doc_id long, text string, source string"
 
@@ -211,3 +211,30 @@ def test_pipeline_stages(spark, data_root, folder):
         if name != corpus_pipeline.STAGES[-1][0]:
             assert docs.columns == columns
     assert sizes[0] >= sizes[1] >= sizes[2] == sizes[3] <= sizes[4] == sizes[5] and sizes[1] > 0.95 * sizes[0]
+
+
+def test_nested_arguments_and_text_conversation_ids(spark):
+    # Made-up calls; the schema nests objects, lists and allowed values.
+    schemas = {"find": {"properties": {
+        "order": {"enum": ["asc", "desc", 1]}, "tags": {"type": "array", "items": {"type": "string"}},
+        "where": {"type": "object", "properties": {"year": {"type": "integer"}, "place": {"type": "string"}}, "required": ["year"]}}}}
+    cases = [({"order": "asc", "tags": ["a"], "where": {"year": 1}}, []), ({"order": "up"}, ["enum:order"]), ({"order": 1}, []),
+             ({"tags": ["a", 2, 3]}, ["type:tags[]"]), ({"tags": "a"}, ["type:tags"]), ({"tags": []}, []),
+             ({"where": {"place": 5}}, ["missing:where.year", "type:where.place"]), ({"where": {"year": 1, "day": 2}}, ["unexpected:where.day"])]
+    rows = [(f"chat-{i}", 0, "assistant", "", [("c", "find", json.dumps(args))], None) for i, (args, _) in enumerate(cases)]
+    rows += [(None, 0, "assistant", "", [("c", "find", "{}")], None), (None, 1, "tool", "found", None, "c")]
+    df = spark.createDataFrame(rows, "conv_id string, turn int, role string, text string, "
+                                     "tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string")
+    got = format_tool_chats(df, schemas).where("kind = 'call'").collect()
+    assert {r.conv_id: sorted(r.faults) for r in got if r.conv_id} == {f"chat-{i}": faults for i, (_, faults) in enumerate(cases)}
+    assert [r.status for r in got if r.conv_id is None] == ["linked"]
+
+
+def test_cells_far_from_a_vector_are_skipped():
+    rng = np.random.default_rng(5)
+    units = rng.normal(size=(4000, 16)) + 3 * rng.normal(size=(40, 16))[rng.integers(40, size=4000)]
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    cell, _, _, probes = Codebooks.fit(units).encode(units, 0.2)
+    assert np.mean([len(p) for p in probes]) < 16
+    near = units @ units.T >= 1 - 0.2 ** 2 / 2
+    assert all(set(cell[np.flatnonzero(near[i])]) <= set(probes[i]) for i in range(0, 4000, 7))

@@ -220,3 +220,14 @@ def test_digit_permutation_is_one_to_one(spark):
         df = spark.range(10 ** length).select(F.lpad(F.col("id").cast("string"), length, "0").alias("d"))
         got = [r[0] for r in df.select(permute_digits(F.col("d"), "k", "t")).collect()]
         assert len(set(got)) == 10 ** length and all(len(g) == length for g in got)
+
+
+def test_dates_of_one_format_stay_apart(spark):
+    from datetime import date, timedelta
+
+    # Every day of a 28-year cycle in three formats; month first only where the day cannot be a month.
+    days = [date(1985, 1, 1) + timedelta(days=i) for i in range(0, 10227)]
+    texts = [f"{d:%Y-%m-%d}" for d in days] + [f"{d:%d/%m/%Y}" for d in days] + [f"{d:%m/%d/%Y}" for d in days if d.day > 12]
+    df = spark.createDataFrame([(t,) for t in texts], "text string").repartition(8)
+    out = [r.text for r in pseudonymize(df, "secret").collect()]
+    assert len(set(out)) == len(out) == len(set(texts)) and set(out) == set(texts)
