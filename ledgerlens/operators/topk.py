@@ -10,7 +10,6 @@ takes four times as many until n matches appear or the left side is exhausted.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlens.sources.tables import written
 
