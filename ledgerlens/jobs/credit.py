@@ -65,6 +65,15 @@ def repayment_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.repayment_curve(t["application_train"], t["installments_payments"])
 
 
+def arrears_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return credit.arrears_roll_rates(load(spark, data_dir)["installments_payments"])
+
+
+def risk_factor_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load(spark, data_dir)
+    return credit.risk_factor_power(t["application_train"], t["previous_application"], t["bureau"], t["installments_payments"])
+
+
 def default_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load(spark, data_dir)
     return default_model.default_risk_scores(t["application_train"], t["previous_application"], t["bureau"], t["installments_payments"])

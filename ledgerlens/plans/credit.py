@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.quantile import exact_quantiles
+from ledgerlens.operators.ranges import add_total_before
 
 GENDER, INCOME_TYPE, TARGET = "CODE_GENDER", "NAME_INCOME_TYPE", "TARGET"
 TWO_YEARS_DAYS = 730
@@ -215,17 +216,11 @@ def customer_risk_features(app: DataFrame, prev: DataFrame, bureau: DataFrame, i
     )
 
 
-def repayment_curve(app: DataFrame, inst: DataFrame) -> DataFrame:
-    """How long instalments stay open after their due day, per outcome: a survival curve.
-
-    Returns ``TARGET, days_late, at_risk, settled, still_open_share``, a row for each number of
-    days after which an instalment was settled. An instalment is all its rows, exact
-    repeats once; it is settled on the day its payments reach the amount due. Unpaid
-    ones count as still open until day 0, the day of the current application, and leave
-    the curve there, which is what keeps them from looking like good payers.
+def settled_instalments(inst: DataFrame) -> DataFrame:
+    """One row per instalment: its keys, ``due``, and ``day``, on which it was settled, null while it is open.
 
-    Instalments are counted per customer and duration before they meet the applicants,
-    and the curve itself has one row per day.
+    An instalment is all its rows, exact repeats once; it is settled on the day its
+    payments reach the amount due.
     """
     keys = ["customer_id", "prev_id", "installment_no"]
     rows = inst.select(*keys, "due_day", "paid_day", "amount_due", "amount_paid").distinct()
@@ -235,7 +230,21 @@ def repayment_curve(app: DataFrame, inst: DataFrame) -> DataFrame:
     until = whole.orderBy(F.asc_nulls_last("paid_day")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     totals = rows.select(*keys, "due_day", "paid_day", F.max("amount_due").over(whole).alias("amount"), F.sum(paid).over(until).alias("paid"))
     settled_day = F.min(F.when(F.col("paid") >= F.col("amount"), F.col("paid_day")))
-    ends = totals.groupBy(*keys).agg(F.min("due_day").alias("due"), settled_day.alias("day"))
+    return totals.groupBy(*keys).agg(F.min("due_day").alias("due"), settled_day.alias("day"))
+
+
+def repayment_curve(app: DataFrame, inst: DataFrame) -> DataFrame:
+    """How long instalments stay open after their due day, per outcome: a survival curve.
+
+    Returns ``TARGET, days_late, at_risk, settled, still_open_share``, a row for each number of
+    days after which an instalment was settled. Unpaid ones count as still open until
+    day 0, the day of the current application, and leave the curve there, which is
+    what keeps them from looking like good payers.
+
+    Instalments are counted per customer and duration before they meet the applicants,
+    and the curve itself has one row per day.
+    """
+    ends = settled_instalments(inst)
     lasted = F.greatest(F.coalesce("day", F.lit(0)) - F.col("due"), F.lit(0)).cast("int")
     counts = ends.groupBy("customer_id", lasted.alias("days_late")).agg(
         F.count("*").alias("ended"), F.count("day").alias("settled"))
@@ -245,3 +254,71 @@ def repayment_curve(app: DataFrame, inst: DataFrame) -> DataFrame:
     curve = days.withColumn("at_risk", F.sum("ended").over(later)).where("settled > 0")
     left = F.product(1 - F.col("settled") / F.col("at_risk")).over(Window.partitionBy(TARGET).orderBy("days_late"))
     return curve.select(TARGET, "days_late", "at_risk", "settled", left.alias("still_open_share"))
+
+
+REVIEW_STEP = 30  # days between two reviews of the loan book
+
+
+def arrears_roll_rates(inst: DataFrame) -> DataFrame:
+    """How loans move between stages of lateness from one monthly review to the next.
+
+    Returns ``from_stage, to_stage, loan_months, share_pct``. Reviews are on day 0, the day of the
+    current application, and every 30 days before it. A loan takes part from its first
+    due day until all its instalments are settled; then it is ``repaid``. Its stage
+    is the age of its oldest instalment that is due and open.
+
+    Loans and late instalments each list the reviews they touch, and one grouping takes the
+    highest age, so no loan's instalments are compared with each other.
+    """
+    loan = ["customer_id", "prev_id"]
+    ends = settled_instalments(inst)
+
+    def reviews(first: Column, settled: Column) -> Column:
+        """Review days from ``first`` on and before ``settled``; up to day 0 if that is null."""
+        start = F.ceil(first / REVIEW_STEP) * REVIEW_STEP
+        end = F.least(F.coalesce(F.floor((settled - 1) / REVIEW_STEP) * REVIEW_STEP, F.lit(0)), F.lit(0))
+        return F.explode(F.when(start <= end, F.sequence(start, end, F.lit(REVIEW_STEP).cast("long")))).alias("day")
+
+    whole = ends.groupBy(*loan).agg(F.min("due").alias("due"), F.when(F.count("day") == F.count("*"), F.max("day")).alias("day"))
+    seen = whole.select(*loan, reviews(F.col("due"), F.col("day")), F.lit(None).cast("int").alias("due"))
+    late = ends.select(*loan, reviews(F.col("due"), F.col("day")), "due")
+    ages = seen.union(late).groupBy(*loan, "day").agg(F.coalesce(F.max(F.col("day") - F.col("due")), F.lit(0)).alias("age"))
+    stage = F.when(F.col("age") == 0, "current").when(F.col("age") <= 30, "1-30").when(F.col("age") <= 60, "31-60").when(
+        F.col("age") <= 90, "61-90").otherwise("over 90")
+    stages = ages.select(*loan, "day", stage.alias("from_stage"))
+    following = F.lead("from_stage", 1, "repaid").over(Window.partitionBy(*loan).orderBy("day"))
+    moves = stages.withColumn("to_stage", following).where("day < 0").groupBy("from_stage", "to_stage").agg(
+        F.count("*").alias("loan_months"))
+    return moves.withColumn("share_pct", _pct(F.col("loan_months"), F.sum("loan_months").over(Window.partitionBy("from_stage"))))
+
+
+RISK_FACTORS = ["credit_amount", "prev_count", "prev_approved", "prev_credit_total", "active_last_2y", "total_prolongations",
+                "avg_payment_delay", "instability_score"]
+
+
+def risk_factor_power(app: DataFrame, prev: DataFrame, bureau: DataFrame, inst: DataFrame) -> DataFrame:
+    """How well each risk factor alone tells defaulters from other applicants.
+
+    Returns ``feature, applicants, defaulters, auc`` for every factor. ``auc`` is the share of pairs
+    of a defaulter and another applicant in which the defaulter has the larger value,
+    equal values counting half: 0.5 means no power. It is null without such pairs.
+    Applicants without a value are left out of that factor's row.
+
+    Pairs are counted, not formed: each distinct value needs only the number of other
+    applicants below it.
+    """
+    score = 2.0 * F.col("active_last_2y") + 5.0 * F.col("total_prolongations") + 3.0 * F.col("avg_payment_delay")
+    features = customer_risk_features(app, prev, bureau, inst).withColumn("instability_score", score)
+    # Six decimals, so that means that differ only by the order of summation are equal.
+    listed = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.round(c, 6).cast("decimal(30,6)").alias("value"))
+                                 for c in RISK_FACTORS]))
+    values = features.select(TARGET, listed.alias("f")).select(TARGET, "f.*").where("value IS NOT NULL")
+    counts = values.groupBy("feature", "value").agg(
+        F.count("*").alias("applicants"), F.count_if(F.col(TARGET) == 1).alias("defaulters"), F.count_if(F.col(TARGET) == 0).alias("others"))
+    ranked = add_total_before(counts, "others", "below", group="feature", order="value")
+    won = F.sum(F.col("defaulters") * (F.col("below") + F.col("others") / 2))
+    pairs = F.sum("defaulters").cast("double") * F.sum("others")
+    power = ranked.groupBy("feature").agg(F.sum("applicants").alias("applicants"), F.sum("defaulters").alias("defaulters"),
+                                          F.when(pairs > 0, won / pairs).alias("auc"))
+    names = app.sparkSession.createDataFrame([(c,) for c in RISK_FACTORS], "feature string")
+    return names.join(power, "feature", "left").na.fill(0, ["applicants", "defaulters"])
