@@ -15,7 +15,8 @@ DETAILS = ["user_id", "txn_amount", "txn_timestamp", "feature_value"]
 def alert_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Alerts that were ``added``, ``withdrawn`` or ``changed`` between two sets, with both feature values.
 
-    Null equals null. Alerts that are equal in both sets are left out.
+    Null equals null. Alerts that are equal in both sets are left out. Each set must hold an alert
+    of a transaction and rule once, so transaction ids must be unique.
     """
     def side(alerts: DataFrame, name: str) -> DataFrame:
         return alerts.select(*ALERT, F.struct(*DETAILS).alias(name))
