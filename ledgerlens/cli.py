@@ -2,6 +2,7 @@
 
     python -m ledgerlens.cli generate STORE --users 50 --seed 1
     python -m ledgerlens.cli monitor STORE --run-ts 2026-06-01T00:00:00
+    python -m ledgerlens.cli watch STORE 2026-05-31
     python -m ledgerlens.cli load-feeds FEED_DIR STORE
     python -m ledgerlens.cli incremental FEED_DIR STORE
     python -m ledgerlens.cli query DATA_DIR OUT_DIR MODULE.FUNCTION
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from ledgerlens.session import build_session
 from ledgerlens.sources.store import TableStore
@@ -40,6 +41,9 @@ def main(argv: list[str] | None = None) -> None:
     day.add_argument("feed_dir")
     day.add_argument("store")
     day.add_argument("--run-ts", default=None, help="ISO time; defaults to now (UTC)")
+    watch = sub.add_parser("watch", help="report a day's transactions far above what their users usually move")
+    watch.add_argument("store")
+    watch.add_argument("day", type=date.fromisoformat)
     inc = sub.add_parser("incremental", help="append new feed transactions and upsert changed alerts")
     inc.add_argument("feed_dir")
     inc.add_argument("store")
@@ -68,6 +72,9 @@ def main(argv: list[str] | None = None) -> None:
         from ledgerlens.jobs.daily import run_daily
         for line in run_daily(spark, args.feed_dir, TableStore(spark, args.store), run_time(args.run_ts)):
             print(f"{line.table}: received {line.received}, rejected {line.rejected}, inserted {line.inserted}")
+    elif args.command == "watch":
+        from ledgerlens.jobs.watch import run_watch
+        print(f"{run_watch(TableStore(spark, args.store), args.day).count()} unusual transactions")
     elif args.command == "incremental":
         from ledgerlens.jobs.incremental import run_incremental_monitoring
         print(run_incremental_monitoring(spark, args.feed_dir, TableStore(spark, args.store), run_time(args.run_ts)))

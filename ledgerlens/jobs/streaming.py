@@ -13,7 +13,7 @@ from ledgerlens.plans import monitoring
 from ledgerlens.session import fresh_subdir
 from ledgerlens.sources.store import TableStore
 from ledgerlens.sources.tables import read_table, table_path
-from ledgerlens.streaming import alerts, ingest
+from ledgerlens.streaming import alerts, ingest, velocity
 
 
 def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -62,3 +62,13 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                                      f"{root}/_checkpoint")
     query.awaitTermination()
     return ingest.accepted_transactions(store)
+
+
+def stream_velocity_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_subdir(spark, "stream-velocity-cases")
+    store = TableStore(spark, f"{root}/store")
+    users = read_table(spark, data_dir, "users", schemas.USERS)
+    query = velocity.start_velocity_cases(spark, stream_path(spark, data_dir, "transactions"), users, store,
+                                          f"{root}/_checkpoint")
+    query.awaitTermination()
+    return velocity.current_cases(store)
