@@ -25,7 +25,7 @@ from ledgerlens.llm.text_hash import U64, mix, shingle_sets, text_chunks, word_h
 
 BAND_HASHES = 3  # min-hashes in a band; a table key holds two bands
 MISSED = 0.001  # highest chance that a pair exactly at the threshold meets in no table
-GROUP_ROWS = 2000  # documents compared in one task at a time (two blocks of half this size)
+GROUP_ROWS = 2000  # documents compared in one task at a time
 
 
 def band_count(threshold: float) -> int:
@@ -136,39 +136,82 @@ def linked_sets(values: np.ndarray, bounds: np.ndarray, threshold: Fraction) ->
     return component
 
 
+def distances(values: np.ndarray, bounds: np.ndarray, row: int) -> np.ndarray:
+    """Jaccard distance of every set to the set ``row``; no set is empty."""
+    own = values[bounds[row]:bounds[row + 1]]
+    shared = np.add.reduceat(np.isin(values, own), bounds[:-1], dtype=np.int64)
+    return 1 - shared / (len(own) + np.diff(bounds) - shared)
+
+
 def _links(groups: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """Edges ``a, b`` that connect, within each group, exactly the documents linked there.
 
     The ends are structs ``id, text_key``, as several texts may share an id.
+
+    A large group is compared in slices, each with the group's first document
+    (its pivot) in it. Two documents that both turn out to be connected with the pivot need
+    no comparison with each other. What is left are links of the others, across
+    slices. Jaccard distance obeys the triangle inequality, so such a link ends
+    nowhere nearer to the pivot than the nearest of the others less the
+    greatest distance of a link. A group of near copies thus costs its size once.
     """
-    half = GROUP_ROWS // 2
-    sizes = groups.groupBy("pivot").agg(F.ceil(F.count("*") / half).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    # Every pair of blocks of a large group meets in one task; a small group is one block.
-    placed = (groups.join(sizes, "pivot").withColumn("mine", mine)
-              .select("pivot", "id", F.explode(F.transform(
-                  F.sequence(F.lit(0), F.col("blocks") - 1),
-                  lambda other: F.struct(F.least(other, "mine").alias("i"), F.greatest(other, "mine").alias("j"))))
-                  .alias("pair")))
     id_type = groups.schema["id"].dataType
+    schema = T.StructType([T.StructField("pivot", id_type), T.StructField("sliced", T.BooleanType()),
+                           T.StructField("a", id_type), T.StructField("a_text", T.LongType()),
+                           T.StructField("b", id_type), T.StructField("b_text", T.LongType()),
+                           T.StructField("settled", T.BooleanType()), T.StructField("distance", T.DoubleType())])
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        """Every document ``b`` with the first one ``a`` of its component; in slices also its relation to the pivot."""
+        frame = frame.sort_values(["id", "text_key"], ignore_index=True)
         sets = [shingle_sets(*word_hashes(data, bounds), words)
                 for _, _, data, bounds in text_chunks(pa.array(frame["text"], pa.large_string()))]
-        sizes = np.concatenate([np.diff(at) for _, at in sets])
-        component = linked_sets(np.concatenate([values for values, _ in sets]),
-                                np.concatenate(([0], np.cumsum(sizes))), threshold)
-        ids, keys = frame["id"].to_numpy(), frame["text_key"].to_numpy()
-        linked = component != np.arange(len(component))
-        first = component[linked]
-        return pd.DataFrame({"a": ids[first], "a_text": keys[first], "b": ids[linked], "b_text": keys[linked]})
-
-    schema = T.StructType([T.StructField("a", id_type), T.StructField("a_text", T.LongType()),
-                           T.StructField("b", id_type), T.StructField("b_text", T.LongType())])
-    edges = placed.join(texts, "id").groupBy("pivot", "pair").applyInPandas(compare, schema)
+        values = np.concatenate([v for v, _ in sets])
+        bounds = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(at) for _, at in sets]))))
+        component = linked_sets(values, bounds, threshold)
+        ids, keys, sliced = frame["id"].to_numpy(), frame["text_key"].to_numpy(), bool(frame["sliced"].iloc[0])
+        # The pivot has the smallest id of its group, so it is the first row of a slice.
+        found = pd.DataFrame({"pivot": frame["pivot"], "sliced": sliced, "a": ids[component], "a_text": keys[component],
+                              "b": ids, "b_text": keys, "settled": component == 0,
+                              "distance": distances(values, bounds, 0) if sliced else 0.0})
+        return found if sliced else found[component != np.arange(len(component))]
+
+    counts = groups.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("slices"))
+    mine = F.array(F.pmod(F.xxhash64("id"), F.col("slices")).cast("int"))
+    everywhere = F.sequence(F.lit(0), F.col("slices") - 1)
+    sliced = groups.join(counts, "pivot").select(
+        "pivot", "id", (F.col("slices") > 1).alias("sliced"), F.explode(F.when(F.col("id") == F.col("pivot"), everywhere).otherwise(mine)).alias("slice"))
+    first = materialize(sliced.join(texts, "id").groupBy("pivot", "slice").applyInPandas(compare, schema), "slices")
+
+    far = F.when(~F.col("settled"), F.col("distance"))
+    others = (first.where("sliced").groupBy("pivot").agg(F.min(far).alias("nearest"), F.count(far).alias("others"))
+              .where("others > 0"))
+    reach = F.col("nearest") - float(1 - threshold) - 1e-9
+    open_ = materialize(first.where("sliced").join(others, "pivot").where(~F.col("settled") | (F.col("distance") >= reach))
+                        .select("pivot", F.col("b").alias("id"), F.col("b_text").alias("text_key"), "settled").distinct(), "across-slices")
+    second = _pairs_of_blocks(open_).join(texts, ["id", "text_key"]).withColumn("sliced", F.lit(False))
+    edges = first.select("a", "a_text", "b", "b_text").union(
+        second.groupBy("pivot", "pair").applyInPandas(compare, schema).select("a", "a_text", "b", "b_text"))
     return edges.select(*[F.struct(F.col(end).alias("id"), F.col(f"{end}_text").alias("text_key")).alias(end) for end in "ab"])
 
 
+def _pairs_of_blocks(rows: DataFrame) -> DataFrame:
+    """Deal the rows of each ``pivot`` to tasks so that all pairs meet but those of two settled rows.
+
+    Rows that are not settled fill the first blocks, the settled ones the blocks after them.
+    """
+    half = max(1, GROUP_ROWS // 2)
+    sizes = rows.groupBy("pivot").agg(*[F.ceil(F.count(F.when(which, 1)) / half).cast("int").alias(name) for name, which in (
+        ("unsettled_blocks", ~F.col("settled")), ("settled_blocks", F.col("settled")))])
+    spread = F.xxhash64("id", "text_key")
+    block = F.when(F.col("settled"), F.col("unsettled_blocks") + F.pmod(spread, F.greatest("settled_blocks", F.lit(1)))).otherwise(
+        F.pmod(spread, F.col("unsettled_blocks"))).cast("int")
+    last = F.col("unsettled_blocks") + F.when(F.col("settled"), 0).otherwise(F.col("settled_blocks")) - 1
+    return (rows.join(sizes, "pivot").withColumns({"block": block, "last": last})
+            .select("pivot", "id", "text_key", F.explode(F.transform(F.sequence(F.lit(0), F.col("last")), lambda other: F.struct(
+                F.least(other, "block").alias("i"), F.greatest(other, "block").alias("j")))).alias("pair")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, words: int = 5,
                     threshold: Fraction | float = Fraction(4, 5)) -> DataFrame:
     """Find near-duplicate documents: ``id, text_key, n_shingles, component, kept`` for every row.

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import bpe, queries
+from ledgerlens.llm import bpe, minhash, queries
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.language import identify, train_language_model
 from ledgerlens.llm.minhash import near_duplicates
@@ -73,6 +73,21 @@ def test_near_duplicates_match_all_pairs(spark, data_root):
         assert all(r.kept == (r.id == r.component) for r in got)
 
 
+def test_large_groups_lose_no_link_between_slices(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "GROUP_ROWS", 8)
+    rng = random.Random(5)
+    base, texts = [f"w{i}" for i in range(150)], {}
+    for i in range(150):  # near copies at growing distances: some reach the first one only through others
+        edited = list(base)
+        for place in rng.sample(range(len(edited)), rng.randrange(1, 9)):
+            edited[place] = f"edit{rng.randrange(40)}"
+        texts[i] = " ".join(edited)
+    want = plain_components(texts, 3, Fraction(85, 100))
+    assert 1 < len(set(want.values())) < 140
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.id: r.component for r in near_duplicates(docs, words=3, threshold=Fraction(85, 100)).collect()} == want
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = [(None, "same text here"), (4, "same text here"), (4, "same text here"), (2, "SAME text  here"), (9, None)]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
