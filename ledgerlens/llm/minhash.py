@@ -163,18 +163,19 @@ def _links(groups: DataFrame, texts: DataFrame, words: int, threshold: Fraction)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         """Every document ``b`` with the first one ``a`` of its component; in slices also its relation to the pivot."""
-        frame = frame.sort_values(["id", "text_key"], ignore_index=True)
+        sliced = bool(frame["sliced"].iloc[0])
+        if sliced:  # the pivot has the smallest id of its group, so it becomes the first row
+            frame = frame.sort_values(["id", "text_key"], ignore_index=True)
         sets = [shingle_sets(*word_hashes(data, bounds), words)
                 for _, _, data, bounds in text_chunks(pa.array(frame["text"], pa.large_string()))]
         values = np.concatenate([v for v, _ in sets])
         bounds = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(at) for _, at in sets]))))
         component = linked_sets(values, bounds, threshold)
-        ids, keys, sliced = frame["id"].to_numpy(), frame["text_key"].to_numpy(), bool(frame["sliced"].iloc[0])
-        # The pivot has the smallest id of its group, so it is the first row of a slice.
-        found = pd.DataFrame({"pivot": frame["pivot"], "sliced": sliced, "a": ids[component], "a_text": keys[component],
-                              "b": ids, "b_text": keys, "settled": component == 0,
-                              "distance": distances(values, bounds, 0) if sliced else 0.0})
-        return found if sliced else found[component != np.arange(len(component))]
+        told = np.arange(len(component)) if sliced else np.flatnonzero(component != np.arange(len(component)))
+        ids, keys, first = frame["id"].to_numpy(), frame["text_key"].to_numpy(), component[told]
+        return pd.DataFrame({"pivot": frame["pivot"].to_numpy()[told], "sliced": sliced, "a": ids[first], "a_text": keys[first],
+                             "b": ids[told], "b_text": keys[told], "settled": first == 0,
+                             "distance": distances(values, bounds, 0) if sliced else 0.0})
 
     counts = groups.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("slices"))
     mine = F.array(F.pmod(F.xxhash64("id"), F.col("slices")).cast("int"))
