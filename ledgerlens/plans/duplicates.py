@@ -33,11 +33,14 @@ def similar_names(names: DataFrame) -> DataFrame:
     most two characters are taken out of each, so an equality join on what is left finds
     every pair. How many names share a key depends on their length and alphabet, not on
     the number of customers.
+
+    Names look small until they become hundreds of keys each, so the keys are always
+    sorted and merged, never broadcast.
     """
     keyed = names.select("name", F.explode(shortened(F.col("name"))).alias("key"))
     a, b = keyed.withColumnRenamed("name", "name_a"), keyed.withColumnRenamed("name", "name_b")
     distance = F.levenshtein("name_a", "name_b")
-    met = a.join(b, "key").where(F.col("name_a") < F.col("name_b"))
+    met = a.hint("merge").join(b, "key").where(F.col("name_a") < F.col("name_b"))
     return met.select("name_a", "name_b", distance.alias("name_distance")).where(F.col("name_distance") <= MOST_EDITS).distinct()
 
 
@@ -59,10 +62,10 @@ def similar_customers(users: DataFrame, signups: DataFrame) -> DataFrame:
     names = people.select("name").repartition(partitions, "name").distinct()
     same = names.select(F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(0).alias("name_distance"))
     a = people.select(F.col("user_id").alias("id_a"), F.col("name").alias("name_a"), F.col("is_new").alias("new_a"),
-                      F.explode(F.array(*[F.col("user_age") + d for d in (-1, 0, 1)])).alias("age"))
+                      F.array(*[F.col("user_age") + d for d in (-1, 0, 1)]).alias("ages"))
     b = people.select(F.col("user_id").alias("id_b"), F.col("name").alias("name_b"), F.col("is_new").alias("new_b"),
                       F.col("user_age").alias("age"))
-    pairs = same.union(similar_names(names)).join(a, "name_a").join(b, ["name_b", "age"])
+    pairs = same.union(similar_names(names)).join(a, "name_a").withColumn("age", F.explode("ages")).join(b, ["name_b", "age"])
     once = (F.col("name_a") != F.col("name_b")) & (F.col("id_a") != F.col("id_b")) | (F.col("id_a") < F.col("id_b"))
     return pairs.where(once).select(
         F.least("id_a", "id_b").alias("user_id_a"), F.greatest("id_a", "id_b").alias("user_id_b"), "name_distance",

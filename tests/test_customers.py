@@ -99,6 +99,14 @@ def test_similar_customers_are_all_pairs_within_two_edits(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_keys_of_names_are_not_broadcast(spark, scratch):
+    # A few names look small enough to broadcast, but each of them becomes hundreds of keys.
+    spark.createDataFrame([("zoe li",), ("zoe lee",), ("bo neil",)], "name string").write.parquet(f"{scratch}/names")
+    found = duplicates.similar_names(spark.read.parquet(f"{scratch}/names"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("zoe lee", "zoe li", 2)]
+
+
 def test_no_customers_have_no_duplicates(spark):
     none = spark.createDataFrame([], schemas.USERS)
     assert duplicates.similar_customers(none, none).isEmpty()
