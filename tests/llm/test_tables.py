@@ -56,6 +56,15 @@ def test_mixture_meets_its_targets(spark):
     assert plan_mixture(df.where("false")).count() == 0
 
 
+def test_mixture_positions_are_shares_of_the_whole_mixture(spark):
+    # Little of the second source, so that the demands do not even out over time by themselves.
+    rows = [(i, "w " * (1 + i % 5), "b" if i % 20 == 0 else "c" if i % 2 else "a") for i in range(6000)]
+    placed = plan_mixture(spark.createDataFrame(rows, DOCUMENTS)).select("mix.size", F.explode("mix.positions").alias("at")).collect()
+    total = sum(r["size"] for r in placed)
+    for part in (0.1, 0.25, 0.5, 0.75, 0.9):
+        assert sum(r["size"] for r in placed if r["at"] <= part) / total == pytest.approx(part, abs=0.005)
+
+
 def test_mixed_documents_keep_columns(spark):
     df = spark.createDataFrame([(i, "a b c", "s", i) for i in range(50)], DOCUMENTS + ", words int")
     mixed = mix_documents(df)
