@@ -102,16 +102,18 @@ def customer_alert_timeline(alerts: DataFrame) -> DataFrame:
 
     ``rules_hit_so_far`` counts the rules whose first alert for the user comes
     at or before this alert (by time, then transaction id). It is computed
-    without a window per user: the first hit of each (user, rule) is a
-    partial aggregation, each alert then meets at most one row per rule of its
-    user, and the count is aggregated per alert, so a very active account is
-    spread over many tasks. The final ordering is a range-partitioned sort.
+    without a window per user: the first hits of a user are one short row, and
+    the join keeps only these rows in memory while the alerts pass through, so a
+    very active account is never held whole. Equal alerts become one row, which
+    counts every repeat. The final ordering is a range-partitioned sort.
     """
     at = F.struct(F.col("txn_timestamp"), F.col("txn_id"))
-    firsts = alerts.groupBy("user_id", "rule_name").agg(F.min(at).alias("first_hit")).select(
-        "user_id", F.col("rule_name").alias("hit_rule"), "first_hit")
-    paired = alerts.join(firsts, "user_id")
-    counted = paired.groupBy("user_id", "txn_timestamp", "txn_id", "rule_name", "feature_value").agg(
-        F.count_if(F.col("first_hit") <= at).alias("rules_hit_so_far"))
+    firsts = alerts.groupBy("user_id", "rule_name").agg(F.min(at).alias("first_hit")).groupBy("user_id").agg(
+        F.collect_list("first_hit").alias("first_hits"))
+    distinct = alerts.groupBy("user_id", "txn_timestamp", "txn_id", "rule_name", "feature_value").agg(
+        F.count(F.lit(1)).alias("repeats"))
+    hits = F.size(F.filter("first_hits", lambda first: first <= at))
+    counted = distinct.join(firsts.hint("shuffle_hash"), "user_id").withColumn(
+        "rules_hit_so_far", F.col("repeats") * hits)
     return counted.select("user_id", "txn_timestamp", "txn_id", "rule_name", "feature_value",
                           "rules_hit_so_far").orderBy("user_id", "txn_timestamp", "txn_id", "rule_name")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.operators.latest import add_latest
 from ledgerlens.operators.rolling import TrailingFeature, add_trailing_features
+from ledgerlens.plans.review import customer_alert_timeline
 
 
 def brute_force(rows, window, pred=lambda r: True):
@@ -217,3 +218,19 @@ def test_leading_windows_and_latest_values_equal_brute_force(spark):
         later, earlier = [r for r in own if r[:2] >= (at, txn)], [r for r in own if r[:2] <= (at, txn)]
         near = [v for t, _, v in later if t < at + timedelta(hours=5)]
         assert got[txn] == (sum(near) if near else None, earlier[-1][2] if earlier else None, later[0][2] if later else None)
+
+
+def joins_of_large_tables(spark, build) -> str:
+    """The plan of what ``build`` returns, as if no table were small enough to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        return build()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_alerts_of_busy_accounts_are_not_sorted_to_count_rules(spark, small_dir):
+    alerts = spark.read.parquet(f"{small_dir}/transactions.parquet").select(
+        "user_id", "txn_timestamp", "txn_id", F.lit("rule").alias("rule_name"), F.lit(1.0).alias("feature_value"))
+    assert "SortMergeJoin" not in joins_of_large_tables(spark, lambda: customer_alert_timeline(alerts))
