@@ -27,8 +27,9 @@ def affected_rows(stored: DataFrame, new_rows: DataFrame, window: timedelta) ->
     """Stored and new rows of users with new rows, from each user's earliest new time minus ``window``.
 
     Adds ``is_new`` and ``__t0`` (the user's earliest new time). The per-user
-    starting points are one row per affected user, written first so that
-    Spark joins them by their real size.
+    starting points are one row per affected user. They are written once, as both the
+    time bound and the join use them. The join keeps only them in memory: an account
+    with a large share of all rows passes through without being sorted.
     """
     starts = written(new_rows.groupBy("user_id").agg(F.min("txn_timestamp").alias("__t0")), "affected-users")
     # A static lower time bound lets the scan of stored rows skip files, row
@@ -38,7 +39,7 @@ def affected_rows(stored: DataFrame, new_rows: DataFrame, window: timedelta) ->
         stored = stored.where(F.col("txn_timestamp") > ntz_literal(earliest - window))
     both = stored.select(*TXN_COLUMNS).withColumn("is_new", F.lit(False)).unionByName(
         new_rows.select(*TXN_COLUMNS).withColumn("is_new", F.lit(True)))
-    return both.join(starts, "user_id").where(
+    return both.join(starts.hint("shuffle_hash"), "user_id").where(
         F.col("txn_timestamp") > F.col("__t0") - F.make_dt_interval(days=F.lit(window.days),
                                                                      secs=F.lit(window.seconds)))
 
@@ -56,7 +57,7 @@ def changed_alerts(stored: DataFrame, new_rows: DataFrame, users: DataFrame, day
     limit = F.lit(Decimal(str(threshold)))
     changed = F.col("is_new") | ~F.col("stored_sum").eqNullSafe(F.col("rolling_sum"))
     hits = scored.where((F.col("txn_timestamp") >= F.col("__t0")) & changed & (F.col("rolling_sum") >= limit))
-    return hits.join(users.select(*USER_PROFILE), "user_id").select(
+    return hits.join(users.select(*USER_PROFILE).hint("shuffle_hash"), "user_id").select(
         *JOINED_COLUMNS, F.col("rolling_sum").cast(MONEY).alias(f"rolling_{days}d_sum"), "is_new")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schemas
 from ledgerlens.operators.latest import add_latest
 from ledgerlens.operators.rolling import TrailingFeature, add_trailing_features
+from ledgerlens.plans.incremental import changed_alerts
 from ledgerlens.plans.review import customer_alert_timeline
 
 
@@ -234,3 +235,8 @@ def test_alerts_of_busy_accounts_are_not_sorted_to_count_rules(spark, small_dir)
     alerts = spark.read.parquet(f"{small_dir}/transactions.parquet").select(
         "user_id", "txn_timestamp", "txn_id", F.lit("rule").alias("rule_name"), F.lit(1.0).alias("feature_value"))
     assert "SortMergeJoin" not in joins_of_large_tables(spark, lambda: customer_alert_timeline(alerts))
+
+
+def test_rows_of_busy_accounts_are_not_sorted_to_find_changes(spark, small_dir):
+    txns, users = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("transactions", "users"))
+    assert "SortMergeJoin" not in joins_of_large_tables(spark, lambda: changed_alerts(txns, txns.limit(5), users))
