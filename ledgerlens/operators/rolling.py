@@ -110,7 +110,9 @@ def add_trailing_features(
         value = count if f.value is None else F.when(count > 0, F.sum(f"__s{i}").over(running))
         outputs.append(F.when(F.col("__valid"), value).cast(_result_type(df, f.value)).alias(f.name))
     changes = _changes(rows, df.columns, features, length, key, tiebreak)
-    return (changes.unionByName(opening, allowMissingColumns=True).select("*", *outputs)
+    # Rows that come from a join on the key already lie together by key, and Spark would leave them so.
+    slices = changes.unionByName(opening, allowMissingColumns=True).repartition(key, "__slice")
+    return (slices.select("*", *outputs)
             .where(F.col("__turn") == ENTERS).select(*df.columns, *[f.name for f in features]))
 
 

@@ -221,6 +221,22 @@ def test_leading_windows_and_latest_values_equal_brute_force(spark):
         assert got[txn] == (sum(near) if near else None, earlier[-1][2] if earlier else None, later[0][2] if later else None)
 
 
+def test_rows_that_lie_together_by_account_are_spread_over_tasks(spark):
+    start = datetime(2026, 5, 1)
+    rows = [("busy", f"t{i:05d}", start + timedelta(seconds=360 * i), Decimal(1)) for i in range(500)]
+    df = spark.createDataFrame(rows, "user_id string, txn_id string, txn_timestamp timestamp_ntz, txn_amount decimal(12,2)")
+    joined = df.join(df.select("user_id").distinct().hint("merge"), "user_id")
+    spread = add_trailing_features(joined, [TrailingFeature("n", timedelta(days=7))]).withColumn("task", F.spark_partition_id())
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        got = spread.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sorted(r.n for r in got) == list(range(1, 501))
+    assert len({r.task for r in got}) > 1
+
+
 def joins_of_large_tables(spark, build) -> str:
     """The plan of what ``build`` returns, as if no table were small enough to broadcast."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
