@@ -125,8 +125,8 @@ def _changes(rows: DataFrame, columns: list[str], features: list[TrailingFeature
     """Each row where it enters its windows, and once more where it leaves each of them.
 
     Adds ``__us``, ``__turn``, ``__slice`` (its start) and per feature the
-    change in count ``__n`` and sum ``__s``. Only entering rows carry the other
-    ``columns``. Rows without a key or time are spread over made-up slices.
+    change in count ``__n`` and sum ``__s``. Only entering rows carry ``columns`` other
+    than the key; what leaves at one instant needs no order. Rows without a key or time are spread over made-up slices.
     """
     def event(turn: int, window: int) -> Column:
         fields = [F.lit(turn).alias("__turn"), (F.col("__us") + window).alias("__us")]
@@ -147,7 +147,7 @@ def _changes(rows: DataFrame, columns: list[str], features: list[TrailingFeature
         counts = counts | (F.col(f"__n{i}") != 0)
     start = F.when(F.col("__valid"), _slice_start(length)).otherwise(F.xxhash64(tiebreak))
     return events.where(enters | (F.col("__valid") & counts)).select(
-        *[F.col(c) if c in (key, tiebreak) else F.when(enters, F.col(c)).alias(c) for c in columns],
+        *[F.col(c) if c == key else F.when(enters, F.col(c)).alias(c) for c in columns],
         *[c for c in events.columns if c not in columns], start.alias("__slice"))
 
 
