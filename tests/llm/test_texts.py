@@ -123,6 +123,23 @@ def test_a_text_with_more_new_runs_than_are_kept(monkeypatch):
         assert ours.encode_column(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
 
 
+def test_a_word_is_learned_once_whatever_stands_beside_it():
+    ours = bpe.WordTokenizer.from_file(queries.tokenizer_path())
+    ours.encode_column(pa.array(["one, one. (one)", None, "one!\n12 21 one"]).fill_null(""))
+    assert set(ours.runs) == {"one", ",", ".", "(", ")", "!", "1", "2"}
+
+
+def test_runs_are_cut_only_between_words():
+    path = queries.tokenizer_path()
+    ours, library = bpe.WordTokenizer.from_file(path), Tokenizer.from_file(path)
+    rng = random.Random(8)
+    parts = [*"aaStrel''<>|_-.,019 \n\x1c\xa0é×İª½Σ\u0301漢", "'re", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "<|end"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(3000)]
+    want = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert ours.encode_column(pa.array(texts)).to_pylist() == want
+    assert ours.encode_column(pa.array(texts, pa.large_string())[5:]).to_pylist() == want[5:]
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
