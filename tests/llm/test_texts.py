@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from ledgerlens.llm import bpe, minhash, queries
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.language import identify, train_language_model
+from ledgerlens.llm.language import BUCKET_BITS, LanguageModel, identify, train_language_model
 from ledgerlens.llm.minhash import near_duplicates
 from ledgerlens.llm.pseudonyms import pseudonymize
 from ledgerlens.llm.quality import quality_score, train_quality_model
@@ -162,6 +163,18 @@ def test_languages_of_odd_texts(spark):
     assert {r.g.lang for r in df.select(identify(F.col("text"), untrained).alias("g")).collect()} == {"und"}
 
 
+def test_scoring_languages_holds_little_beside_the_texts():
+    texts = pa.array(["the quick brown fox jumps over the lazy dog " * 25] * 2000)
+    model = LanguageModel(["de", "en"], np.zeros((1 << BUCKET_BITS, 2)), np.zeros(2))
+    tracemalloc.start()
+    try:
+        model.logits(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
+
+
 def test_late_parts_of_long_texts_are_learned(spark):
     import pandas as pd
 
